@@ -49,8 +49,17 @@ def distinct_transactions(df: DataFrame) -> DataFrame:
     return df.dropDuplicates(["transaction_id"])
 
 
-def read_card_tx(spark: SparkSession, data_dir: str, distinct: bool = True) -> DataFrame:
+def read_card_tx(spark: SparkSession, data_dir: str, columns: list[str] | None = None,
+                 distinct: bool = True) -> DataFrame:
+    """card_tx under its declared schema, one row per transaction.
+
+    ``columns`` prunes the scan; copies are identical rows, so de-duplicating
+    a projection that keeps transaction_id is the same as de-duplicating rows.
+    """
     df = parquet_scan(spark, table_path(data_dir, "card_tx"), CARD_TX)
+    if columns is not None:
+        keep = ["transaction_id"] + [c for c in columns if c != "transaction_id"]
+        df = df.select(*keep)
     return distinct_transactions(df) if distinct else df
 
 
