@@ -1,5 +1,7 @@
 """Compare a Spark result with a DuckDB result, ignoring row order."""
 
+import datetime
+
 import numpy as np
 import pandas as pd
 
@@ -12,6 +14,8 @@ def _normalise(pdf: pd.DataFrame) -> pd.DataFrame:
             if getattr(col.dt, "tz", None) is not None:
                 col = col.dt.tz_convert("UTC").dt.tz_localize(None)
             out[c] = col.astype("datetime64[us]").astype("int64").where(col.notna(), None)
+        elif col.dtype == object and len(col.dropna()) and isinstance(col.dropna().iloc[0], datetime.date):
+            out[c] = pd.to_datetime(col).astype("datetime64[us]").astype("int64").where(col.notna(), None)
         elif col.dtype == object and len(col.dropna()) and isinstance(col.dropna().iloc[0], (bytes, bytearray)):
             out[c] = col.map(lambda b: None if b is None else bytes(b).hex())
     return out

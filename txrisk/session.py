@@ -36,14 +36,15 @@ def build_session(app_name: str = "txrisk", master: str | None = None,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Raises when the session names none: a job must not guess a local path.
+    When the session names none, jobs fall back to a folder below the
+    session's warehouse directory, which clusters keep on shared storage.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        root = f"{warehouse.rstrip('/')}/_txrisk_checkpoints"
     return root.rstrip("/")
 
 

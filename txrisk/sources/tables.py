@@ -13,9 +13,16 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def use_utc(spark: SparkSession) -> None:
+    """Jobs read and write times in UTC (minutes, days and hours are UTC)."""
+    if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def parquet_scan(spark: SparkSession, path: str,
                  schema: T.StructType | None = None) -> DataFrame:
     """Read a Parquet table, under ``schema`` when given (columns pruned to it)."""
+    use_utc(spark)
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
