@@ -42,3 +42,14 @@ def assert_same(spark_df, duck_rel_or_pdf, keys=None, rtol=1e-9, atol=1e-9, orde
                 f"values differ in {c}: {list(zip(a.values[:5], b.values[:5]))}"
         else:
             assert (a.astype(str).values == b.astype(str).values).all(), f"values differ in {c}"
+
+
+def same_rows(df1, df2) -> bool:
+    """The two Spark frames hold the same multiset of rows."""
+    a, b = _normalise(df1.toPandas()), _normalise(df2.toPandas())
+    if list(a.columns) != list(b.columns) or len(a) != len(b):
+        return False
+    cols = list(a.columns)
+    a = a.sort_values(cols, na_position="first").reset_index(drop=True)
+    b = b.sort_values(cols, na_position="first").reset_index(drop=True)
+    return a.astype(str).equals(b.astype(str))

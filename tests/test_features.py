@@ -1,6 +1,6 @@
 import pytest
 
-from tests.compare import assert_same
+from tests.compare import assert_same, same_rows
 from tests.conftest import sf_dir
 from txrisk.operators.skew import SliceSpec
 from txrisk.plans import features as jobs
@@ -49,7 +49,7 @@ def test_training_feature_job_writes_what_it_returns(spark):
     lazy = jobs.training_feature_table(spark, sf_dir("sf0.001"))
     assert out.columns == lazy.columns
     assert out.count() == lazy.count() == out.select("transaction_id").distinct().count()
-    assert out.exceptAll(lazy).count() == 0
+    assert same_rows(out, lazy)
 
 
 def test_feature_means_by_class_shape(spark):
