@@ -302,3 +302,70 @@ def detector_minute_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return agg.select("window_start", "window_end", "total_transactions", "fraud_count",
                       (F.col("_n_risk") / F.col("total_transactions")).alias("avg_risk_score"),
                       "total_amount", "fraud_amount")
+
+
+# SQL statements of the same results over the raw feed table, for checks.
+# Decoding is the batch decoder's SQL; the kept record of each distinct
+# value is its earliest (msg_ts, msg_partition, msg_offset).
+def _decoded_sql() -> str:
+    from txrisk.plans.feed import DECODE_MESSAGES_SQL
+    return DECODE_MESSAGES_SQL
+
+
+_KEPT = """kept AS (
+  SELECT min({'ts': msg_ts, 'p': msg_partition, 'o': msg_offset}) AS f, count(*) AS copies
+  FROM tx_messages WHERE msg_value IS NOT NULL GROUP BY msg_value)"""
+
+DEDUP_MESSAGES_SQL = f"""
+WITH {_KEPT}
+SELECT f.p AS msg_partition, f.o AS msg_offset, f.ts AS msg_ts, copies FROM kept"""
+
+_EVENTS = f"""dec AS ({_decoded_sql()}), {_KEPT},
+ev AS (SELECT dec.* FROM dec JOIN kept ON dec.msg_partition = kept.f.p AND dec.msg_offset = kept.f.o
+       WHERE dec.user_id IS NOT NULL AND dec.event_ts IS NOT NULL)"""
+
+_WINDOWS = """w AS (
+  SELECT user_id, make_timestamp((epoch_us(event_ts) // 300000000 - k) * 300000000) AS window_start,
+    count(*) AS trans_count_1h, sum(amount) AS sum_amount_1h, avg(amount) AS avg_amount_1h,
+    stddev_samp(amount) AS std_amount_1h
+  FROM ev, range(0, 12) r(k) GROUP BY ALL)"""
+
+SLIDING_VELOCITY_SQL = f"""
+WITH {_EVENTS}, {_WINDOWS}
+SELECT user_id, window_start, window_start + INTERVAL 1 HOUR AS window_end, trans_count_1h, sum_amount_1h,
+  avg_amount_1h, std_amount_1h FROM w"""
+
+_JOINED = f"""{_EVENTS}, {_WINDOWS}, j AS (
+  SELECT ev.msg_partition, ev.msg_offset, ev.transaction_id, ev.user_id, ev.event_ts, ev.amount,
+    w.trans_count_1h, w.sum_amount_1h, w.avg_amount_1h, w.std_amount_1h
+  FROM ev JOIN w ON w.user_id = ev.user_id
+    AND w.window_start + INTERVAL 1 HOUR = make_timestamp((epoch_us(ev.event_ts) // 300000000 + 1) * 300000000))"""
+
+VELOCITY_JOIN_SQL = f"WITH {_JOINED} SELECT * FROM j"
+
+STREAM_VELOCITY_FEATURES_SQL = f"""
+WITH {_JOINED}
+SELECT *, CAST(hour(event_ts) AS INTEGER) AS hour, CAST(dayofweek(event_ts) + 1 AS INTEGER) AS day_of_week,
+  CASE WHEN std_amount_1h > 0 THEN (amount - avg_amount_1h) / std_amount_1h ELSE 0.0 END AS amount_zscore,
+  CASE WHEN trans_count_1h > 10 THEN 1 ELSE 0 END AS high_velocity_flag
+FROM j"""
+
+MULTI_HORIZON_VELOCITY_SQL = f"""
+WITH {_EVENTS}, e AS (SELECT *, epoch_us(event_ts) AS t FROM ev)
+SELECT msg_partition, msg_offset, user_id, event_ts,
+  count(*) OVER m1 AS tx_count_1m, count(*) OVER m5 AS tx_count_5m, count(*) OVER h1 AS tx_count_1h,
+  sum(amount) OVER m1 AS amount_sum_1m, sum(amount) OVER m5 AS amount_sum_5m, sum(amount) OVER h1 AS amount_sum_1h
+FROM e WINDOW
+  m1 AS (PARTITION BY user_id ORDER BY t RANGE BETWEEN 59999999 PRECEDING AND CURRENT ROW),
+  m5 AS (PARTITION BY user_id ORDER BY t RANGE BETWEEN 299999999 PRECEDING AND CURRENT ROW),
+  h1 AS (PARTITION BY user_id ORDER BY t RANGE BETWEEN 3599999999 PRECEDING AND CURRENT ROW)"""
+
+LATE_EVENTS_SQL = f"""
+WITH dec AS ({_decoded_sql()}), r AS (
+  SELECT msg_partition, msg_offset, msg_ts, event_ts,
+    max(event_ts) OVER (ORDER BY msg_ts, msg_partition, msg_offset
+                        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - INTERVAL 1 HOUR AS watermark
+  FROM dec WHERE event_ts IS NOT NULL)
+SELECT msg_partition, msg_offset, msg_ts, event_ts, watermark,
+  (epoch_us(watermark) - epoch_us(event_ts)) / 1e6 AS lateness_s
+FROM r WHERE event_ts < watermark"""
