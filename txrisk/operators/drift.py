@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from txrisk.session import ship_package
+
 
 def psi_kl(base: DataFrame, current: DataFrame, features: list[str], bins: int = 10,
            floor: float = 0.0001) -> DataFrame:
@@ -47,38 +50,56 @@ def psi_kl(base: DataFrame, current: DataFrame, features: list[str], bins: int =
     return res.join(rows, "feature").select("feature", "base_rows", "current_rows", "psi", "kl")
 
 
+def _moments(ref: DataFrame, cols: list[str], mu: np.ndarray) -> tuple[int, np.ndarray]:
+    """Row count and the cross-product matrix of (x - mu) over ``ref``.
+
+    Each task sums its rows' outer products with numpy; Spark adds the
+    d x d partial matrices (one row per task) in a single aggregation.
+    """
+    d = len(cols)
+
+    def partial(batches):
+        n, acc = 0, np.zeros((d, d))
+        for pdf in batches:
+            x = pdf[cols].to_numpy(dtype=float) - mu
+            n += len(x)
+            acc += x.T @ x
+        yield pd.DataFrame({"n": [n], "m": [acc.ravel().tolist()]})
+
+    parts = ref.select(*cols).mapInPandas(partial, "n long, m array<double>")
+    cells = (parts.select(F.posexplode(F.array_insert("m", 1, F.col("n").cast("double"))))
+             .groupBy("pos").agg(F.sum("col").alias("v")).collect())
+    flat = np.zeros(d * d + 1)
+    for r in cells:
+        flat[r["pos"]] = r["v"]
+    return int(round(flat[0])), flat[1:].reshape(d, d)
+
+
 def mahalanobis_distance(df: DataFrame, cols: list[str], reference: DataFrame) -> DataFrame:
     """sqrt((x - mu)' S^-1 (x - mu)) with mu and S (sample covariance) from
     ``reference``; rows with a missing component are left out.
 
-    Mean and covariance are one distributed aggregation (numerically stable
-    co-moments); the d x d inverse is taken on the driver and applied as a
-    column expression through its Cholesky factor, so scoring stays in the JVM.
+    The mean is one aggregation; the centred cross-products are summed per
+    task and merged by Spark (two passes, numerically stable). The d x d
+    inverse is taken on the driver and applied to Arrow batches as one
+    matrix product per batch.
     """
     complete = F.lit(True)
     for c in cols:
         complete = complete & F.col(c).isNotNull()
     ref = reference.filter(complete)
-    d = len(cols)
-    aggs = [F.avg(c).alias(f"m{i}") for i, c in enumerate(cols)]
-    aggs += [F.covar_samp(cols[i], cols[j]).alias(f"c{i}_{j}") for i in range(d) for j in range(i, d)]
-    row = ref.agg(*aggs).first()
-    mu = np.array([row[f"m{i}"] for i in range(d)], dtype=float)
-    cov = np.zeros((d, d))
-    for i in range(d):
-        for j in range(i, d):
-            cov[i, j] = cov[j, i] = row[f"c{i}_{j}"]
-    precision = np.linalg.inv(cov)
+    means = ref.agg(*[F.avg(c).alias(c) for c in cols]).first()
+    mu = np.array([means[c] for c in cols], dtype=float)
+    n, cross = _moments(ref, cols, mu)
+    precision = np.linalg.inv(cross / (n - 1))
     chol = np.linalg.cholesky((precision + precision.T) / 2.0)
-    centred = [F.col(c) - F.lit(float(mu[i])) for i, c in enumerate(cols)]
-    terms = []
-    for k in range(d):
-        y = None
-        for i in range(k, d):
-            part = F.lit(float(chol[i, k])) * centred[i]
-            y = part if y is None else y + part
-        terms.append(y * y)
-    total = terms[0]
-    for t in terms[1:]:
-        total = total + t
-    return df.filter(complete).select("transaction_id", F.col("label").cast("int"), F.sqrt(total).alias("distance"))
+    ship_package(df.sparkSession)
+
+    def score(batches):
+        for pdf in batches:
+            y = (pdf[cols].to_numpy(dtype=float) - mu) @ chol
+            yield pd.DataFrame({"transaction_id": pdf["transaction_id"], "label": pdf["label"].astype("int32"),
+                                "distance": np.sqrt((y * y).sum(axis=1))})
+
+    rows = df.filter(complete).select("transaction_id", "label", *cols)
+    return rows.mapInPandas(score, "transaction_id string, label int, distance double")

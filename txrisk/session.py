@@ -55,3 +55,35 @@ def job_folder(spark: SparkSession, name: str, run_id: str | None = None) -> str
     """
     run_id = run_id or uuid.uuid4().hex[:12]
     return f"{checkpoint_root(spark)}/txrisk/{name}/{run_id}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``txrisk`` importable in Python workers (as ``--py-files`` would).
+
+    Jobs whose tasks run Python (grouped pandas functions, streaming state)
+    call this once per application; the zip is built from the installed
+    package and distributed by Spark.
+    """
+    import os
+    import tempfile
+    import zipfile
+
+    import txrisk
+
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(txrisk.__file__))
+    root = os.path.dirname(package_dir)
+    path = os.path.join(tempfile.mkdtemp(prefix="txrisk-pyfiles-"), "txrisk.zip")
+    with zipfile.ZipFile(path, "w") as z:
+        for dirpath, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(dirpath, name)
+                    z.write(full, os.path.relpath(full, root))
+    sc.addPyFile(path)
+    _SHIPPED.add(sc.applicationId)
