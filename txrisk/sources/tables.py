@@ -98,3 +98,13 @@ def read_scored_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 def flagged(probability: str = "fraud_probability", threshold: float = 0.7):
     """Alert rule: a score strictly above the threshold."""
     return F.col(probability) > F.lit(threshold)
+
+
+def materialize(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to ``path`` (Parquet, replacing it) and read it back.
+
+    Cuts lineage for results that later steps read several times; the path
+    should lie in the shared checkpoint folder.
+    """
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)

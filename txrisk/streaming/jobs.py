@@ -293,7 +293,9 @@ def stream_detector_job(spark: SparkSession, data_dir: str, model_path: str | No
 
 
 def detector_minute_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The detector's per-minute statistics, combined from its micro-batches."""
+    """The detector's per-minute statistics, combined from its micro-batches
+    (runs the detector replay first if it has not run)."""
+    stream_detector_job(spark, data_dir)
     parts = spark.read.parquet(f"{replay_folder(spark, data_dir)}/detector/minute_partials")
     agg = parts.groupBy("window_start", "window_end").agg(
         F.sum("total_transactions").alias("total_transactions"), F.sum("fraud_count").alias("fraud_count"),
