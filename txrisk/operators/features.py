@@ -86,19 +86,21 @@ def stateless_training_columns(df: DataFrame) -> DataFrame:
     })
 
 
-def training_features(df: DataFrame, spec: SliceSpec = SliceSpec()) -> DataFrame:
-    """The training feature table: card rows plus 18 derived columns."""
-    hist = per_card_history(df, spec, recent_short_gap_rows=5, profile_rows=5)
+def training_features(df: DataFrame, spec: SliceSpec = SliceSpec(), dedupe: bool = False) -> DataFrame:
+    """The training feature table: card rows plus 18 derived columns.
+    With ``dedupe``, identical copies in ``df`` count once."""
+    hist = per_card_history(df, spec, recent_short_gap_rows=5, profile_rows=5, dedupe=dedupe)
     out = stateless_training_columns(hist).withColumns(interaction_columns())
     return out.select(*TRAINING_COLUMNS)
 
 
 def behaviour_features(df: DataFrame, spec: SliceSpec = SliceSpec(),
-                       lookbacks=LOOKBACKS, short_gap_hours=SHORT_GAP_HOURS) -> DataFrame:
+                       lookbacks=LOOKBACKS, short_gap_hours=SHORT_GAP_HOURS,
+                       dedupe: bool = False) -> DataFrame:
     """The library's behaviour profile: gaps, lifetime short-gap counts,
     rolling statistics over several lookbacks, time flags and amount bands."""
     hist = per_card_history(df, spec, short_gap_hours=tuple(short_gap_hours),
-                            lookbacks=tuple(lookbacks))
+                            lookbacks=tuple(lookbacks), dedupe=dedupe)
     parts = relative_time_columns("time_s")
     out = hist.withColumns({
         "hour_of_day": parts["hour_of_day"],

@@ -14,7 +14,8 @@ window function over that order, computed in one pass over partitions
   slice that holds t - h. No slice ever needs more than its own rows plus the
   bounded context.
 
-The input must hold one row per transaction.
+Inputs hold one row per transaction, or identical copies that the history
+pass removes inside its single shuffle (``dedupe``).
 """
 
 from __future__ import annotations
@@ -36,18 +37,23 @@ def history_window(spec: SliceSpec):
     return Window.partitionBy(spec.key, SLICE).orderBy(*_order(spec))
 
 
-def with_context(df: DataFrame, spec: SliceSpec, k: int) -> DataFrame:
+def with_context(df: DataFrame, spec: SliceSpec, k: int, dedupe: bool = False) -> DataFrame:
     """Rows of ``df`` (``_ctx`` false) plus, for each slice of a hot key, the
-    key's last ``k`` rows before that slice (``_ctx`` true).
+    key's last ``k`` rows before that slice (``_ctx`` true), hash-partitioned
+    by (key, slice).
 
-    ``df`` must carry ``_slice``. Tail rows are found with a row_number <= k
-    filter, which Spark limits per group before the shuffle.
+    ``df`` must carry ``_slice``. Tail rows are found with a rank <= k filter,
+    which Spark limits per group before the shuffle. With ``dedupe``, rows
+    with equal (key, tiebreak) are copies: they are removed inside the
+    (key, slice) partitioning, so the input is shuffled only once.
     """
     cols = df.columns
     hot = df.filter(F.col(SLICE) > 0)
     by_slice_desc = Window.partitionBy(spec.key, SLICE).orderBy(
         F.col(spec.time).desc(), F.col(spec.tiebreak).desc())
-    tails = hot.withColumn("_r", F.row_number().over(by_slice_desc)).filter(F.col("_r") <= k)
+    tails = hot.withColumn("_r", F.dense_rank().over(by_slice_desc)).filter(F.col("_r") <= k)
+    if dedupe:
+        tails = tails.dropDuplicates([spec.key, SLICE, spec.tiebreak])
     # Position of each tail row among all of the key's tail rows (bounded: k per slice).
     tails = tails.withColumn(
         "_idx", F.row_number().over(Window.partitionBy(spec.key).orderBy(SLICE, *_order(spec))))
@@ -60,7 +66,10 @@ def with_context(df: DataFrame, spec: SliceSpec, k: int) -> DataFrame:
                              F.col("_prev_last"))).alias("_idx"))
     ctx = wanted.join(tails.drop(SLICE, "_r"), [spec.key, "_idx"], "inner")
     ctx = ctx.select(*cols).withColumn(CTX, F.lit(True))
-    return df.withColumn(CTX, F.lit(False)).unionByName(ctx)
+    rows = df.withColumn(CTX, F.lit(False)).unionByName(ctx).repartition(spec.key, SLICE)
+    if dedupe:
+        rows = rows.dropDuplicates([spec.key, SLICE, spec.tiebreak, CTX])
+    return rows
 
 
 def _carried_totals(rows: DataFrame, spec: SliceSpec, names: list[str]) -> DataFrame:
@@ -89,8 +98,13 @@ def per_card_history(
     lookbacks: tuple[int, ...] = (),
     percentile_rows: int | None = None,
     sentinel: int = GAP_SENTINEL,
+    dedupe: bool = False,
 ) -> DataFrame:
-    """Add history features to one-row-per-transaction ``df``.
+    """Add history features to the transactions in ``df``.
+
+    ``df`` holds one row per transaction, or, with ``dedupe``, may hold
+    identical copies (equal key and tiebreak), which then count once; the
+    copies are removed within the single shuffle by (key, slice).
 
     Always adds ``prev_trans_time`` and ``time_since_last_trans`` (``sentinel``
     on a card's first row). Optional groups:
@@ -116,7 +130,7 @@ def per_card_history(
     k = max(frames) + 1
 
     sliced = assign_slices(df, spec)
-    rows = with_context(sliced, spec, k)
+    rows = with_context(sliced, spec, k, dedupe)
     w = history_window(spec)
     t = F.col(spec.time)
     a = F.col(amount)

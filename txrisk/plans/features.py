@@ -29,8 +29,8 @@ _GAPS = """g AS (
 
 def inter_arrival_gaps(spark: SparkSession, data_dir: str, spec: SliceSpec = SliceSpec()) -> DataFrame:
     """Seconds since each card's previous transaction (999999 on its first)."""
-    tx = read_card_tx(spark, data_dir, HISTORY_KEYS)
-    return per_card_history(tx, spec)
+    tx = read_card_tx(spark, data_dir, HISTORY_KEYS, distinct=False)
+    return per_card_history(tx, spec, dedupe=True)
 
 
 INTER_ARRIVAL_GAPS_SQL = f"""
@@ -40,8 +40,8 @@ SELECT transaction_id, user_id, time_s, prev_trans_time, time_since_last_trans F
 
 def cumulative_short_gaps(spark: SparkSession, data_dir: str, spec: SliceSpec = SliceSpec()) -> DataFrame:
     """Lifetime running count of a card's rows with gap <= 1, 6, 24 hours."""
-    tx = read_card_tx(spark, data_dir, HISTORY_KEYS)
-    out = per_card_history(tx, spec, short_gap_hours=feat.SHORT_GAP_HOURS)
+    tx = read_card_tx(spark, data_dir, HISTORY_KEYS, distinct=False)
+    out = per_card_history(tx, spec, short_gap_hours=feat.SHORT_GAP_HOURS, dedupe=True)
     return out.select(*HISTORY_KEYS, *[f"trans_in_last_{h}h" for h in feat.SHORT_GAP_HOURS])
 
 
@@ -57,8 +57,8 @@ FROM g WINDOW c AS (PARTITION BY user_id ORDER BY time_s
 
 def recent_short_gaps(spark: SparkSession, data_dir: str, spec: SliceSpec = SliceSpec()) -> DataFrame:
     """How many of the previous five rows followed their predecessor within an hour."""
-    tx = read_card_tx(spark, data_dir, HISTORY_KEYS)
-    out = per_card_history(tx, spec, recent_short_gap_rows=5)
+    tx = read_card_tx(spark, data_dir, HISTORY_KEYS, distinct=False)
+    out = per_card_history(tx, spec, recent_short_gap_rows=5, dedupe=True)
     return out.select(*HISTORY_KEYS, "trans_in_last_hour")
 
 
@@ -73,8 +73,8 @@ FROM g"""
 
 def rolling_amount_stats(spark: SparkSession, data_dir: str, spec: SliceSpec = SliceSpec()) -> DataFrame:
     """Mean, deviation, maximum and z-score over the previous 5, 10, 30 amounts."""
-    tx = read_card_tx(spark, data_dir, HISTORY_KEYS + ["amount"])
-    out = per_card_history(tx, spec, lookbacks=feat.LOOKBACKS)
+    tx = read_card_tx(spark, data_dir, HISTORY_KEYS + ["amount"], distinct=False)
+    out = per_card_history(tx, spec, lookbacks=feat.LOOKBACKS, dedupe=True)
     stats = [f"{s}_{n}" for n in feat.LOOKBACKS for s in
              ("mean_amount_last", "std_amount_last", "max_amount_last", "amount_zscore")]
     return out.select("transaction_id", "user_id", "amount", *stats)
@@ -103,8 +103,8 @@ FROM r"""
 
 def rolling_profile_zscore(spark: SparkSession, data_dir: str, spec: SliceSpec = SliceSpec()) -> DataFrame:
     """Profile of the previous five amounts and the current amount's z-score."""
-    tx = read_card_tx(spark, data_dir, HISTORY_KEYS + ["amount"])
-    out = per_card_history(tx, spec, profile_rows=5)
+    tx = read_card_tx(spark, data_dir, HISTORY_KEYS + ["amount"], distinct=False)
+    out = per_card_history(tx, spec, profile_rows=5, dedupe=True)
     return out.select("transaction_id", "user_id", "amount", "rolling_mean_amount",
                       "rolling_std_amount", "rolling_count_trans", "amount_zscore")
 
@@ -147,8 +147,8 @@ FROM tx WINDOW
 
 def rolling_percentiles(spark: SparkSession, data_dir: str, spec: SliceSpec = SliceSpec()) -> DataFrame:
     """Median and 95th percentile of the previous 30 amounts."""
-    tx = read_card_tx(spark, data_dir, HISTORY_KEYS + ["amount"])
-    out = per_card_history(tx, spec, percentile_rows=30)
+    tx = read_card_tx(spark, data_dir, HISTORY_KEYS + ["amount"], distinct=False)
+    out = per_card_history(tx, spec, percentile_rows=30, dedupe=True)
     return out.select("transaction_id", "user_id", "p50_amount_last_30", "p95_amount_last_30")
 
 
@@ -201,7 +201,7 @@ FROM tx"""
 
 def pca_risk_proxies(spark: SparkSession, data_dir: str, spec: SliceSpec = SliceSpec()) -> DataFrame:
     """Component risk proxies, component magnitude and interaction features."""
-    out = feat.training_features(read_card_tx(spark, data_dir), spec)
+    out = feat.training_features(read_card_tx(spark, data_dir, distinct=False), spec, dedupe=True)
     return out.select("transaction_id", "merchant_risk_score", "location_risk_score",
                       "pca_magnitude", "amount_velocity_interaction", "risk_time_interaction")
 
@@ -239,8 +239,8 @@ FROM t"""
 def deviation_by_label(spark: SparkSession, data_dir: str, spec: SliceSpec = SliceSpec()) -> DataFrame:
     """Do frauds deviate more from the card's recent spending? Mean gap,
     mean rolling mean and mean z-score per label."""
-    tx = read_card_tx(spark, data_dir, HISTORY_KEYS + ["amount", "label"])
-    hist = per_card_history(tx, spec, profile_rows=5)
+    tx = read_card_tx(spark, data_dir, HISTORY_KEYS + ["amount", "label"], distinct=False)
+    hist = per_card_history(tx, spec, profile_rows=5, dedupe=True)
     return feat.deviation_by_label(hist)
 
 
@@ -253,7 +253,7 @@ FROM p GROUP BY label"""
 
 def training_feature_table(spark: SparkSession, data_dir: str, spec: SliceSpec = SliceSpec()) -> DataFrame:
     """The training feature table as a lazy DataFrame (not written)."""
-    return feat.training_features(read_card_tx(spark, data_dir), spec)
+    return feat.training_features(read_card_tx(spark, data_dir, distinct=False), spec, dedupe=True)
 
 
 def training_feature_job(spark: SparkSession, data_dir: str, output: str | None = None,
@@ -279,7 +279,7 @@ def feature_means_by_class(spark: SparkSession, data_dir: str, spec: SliceSpec =
 
 def behaviour_feature_job(spark: SparkSession, data_dir: str, spec: SliceSpec = SliceSpec()) -> DataFrame:
     """The library behaviour profile for every transaction."""
-    return feat.behaviour_features(read_card_tx(spark, data_dir), spec)
+    return feat.behaviour_features(read_card_tx(spark, data_dir, distinct=False), spec, dedupe=True)
 
 
 def pseudo_user_id(spark: SparkSession, data_dir: str, buckets: int = 1000) -> DataFrame:
