@@ -92,3 +92,15 @@ def test_detector_alerts_are_distinct_and_above_threshold(spark):
     assert spark.read.text(f"{folder}/alert_log").count() == n
     stats = jobs.detector_minute_stats(spark, sf_dir())
     assert stats.agg(F.sum("fraud_count")).first()[0] == n
+
+
+def test_detector_restart_adds_no_alerts(spark):
+    first = jobs.stream_detector_job(spark, sf_dir()).count()
+    folder = f"{jobs.replay_folder(spark, sf_dir())}/detector"
+    # Start the detector again from its checkpoint: committed batches are not replayed.
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(f"{folder}/_DONE")
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, False)
+    again = jobs.stream_detector_job(spark, sf_dir())
+    assert again.count() == first
+    assert again.select("transaction_id", "user_id", "event_ts").distinct().count() == first

@@ -11,6 +11,7 @@ next to it and reused by later jobs over the same data folder.
 from __future__ import annotations
 
 import hashlib
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
@@ -135,6 +136,10 @@ def model_training_job(spark: SparkSession, data_dir: str) -> DataFrame:
     summary_path = f"{folder}/summary"
     if _exists(spark, f"{summary_path}/_SUCCESS"):
         return spark.read.parquet(summary_path)
+    prepared_inputs(spark, data_dir, folder)
+    # The three fits are independent Spark jobs: submit them together.
+    with ThreadPoolExecutor(max_workers=len(ml.MODEL_NAMES)) as pool:
+        list(pool.map(lambda name: trained_model(spark, data_dir, name, folder), ml.MODEL_NAMES))
     scored = None
     for name in ml.MODEL_NAMES:
         s = _test_scores(spark, data_dir, name).withColumn("model_name", F.lit(name))
