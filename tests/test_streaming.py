@@ -104,3 +104,20 @@ def test_detector_restart_adds_no_alerts(spark):
     again = jobs.stream_detector_job(spark, sf_dir())
     assert again.count() == first
     assert again.select("transaction_id", "user_id", "event_ts").distinct().count() == first
+
+
+def test_all_windows_join_counts(spark):
+    """Three made-up events of one card at 10:02, 10:03 and 10:05 fall in 12, 12 and 13 windows."""
+    import datetime as dt
+    from txrisk.streaming import pipelines as pl
+    t = [dt.datetime(2026, 3, 2, 10, m) for m in (2, 3, 5)]
+    ev = spark.createDataFrame([(0, i, f"T{i}", 7, t[i], a) for i, a in enumerate((10.0, 30.0, 50.0))],
+                               "msg_partition int, msg_offset long, transaction_id string, user_id long, "
+                               "event_ts timestamp, amount double")
+    win = ev.groupBy("user_id", F.window("event_ts", "1 hour", "5 minutes").alias("w")).agg(
+        F.count(F.lit(1)).alias("trans_count_1h"), F.sum("amount").alias("sum_amount_1h"),
+        F.avg("amount").alias("avg_amount_1h"), F.stddev_samp("amount").alias("std_amount_1h")).select(
+        "user_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+        "trans_count_1h", "sum_amount_1h", "avg_amount_1h", "std_amount_1h")
+    assert win.count() == 13
+    assert pl.velocity_join_all_windows(ev, win).count() == 37

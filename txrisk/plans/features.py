@@ -294,3 +294,10 @@ def pseudo_user_id(spark: SparkSession, data_dir: str, buckets: int = 1000) -> D
         "transaction_id", "user_id",
         pseudo_user_id_col(["v1", "v2", "v3"], buckets).alias("pseudo_user_id"),
         pseudo_user_id_col(["v1", "v2", "v3"], buckets, method="md5").alias("pseudo_user_id_md5"))
+
+
+def feature_preview(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
+    """The label and the nine headline training features of the first ``n``
+    transactions by id (a bounded preview; Spark keeps a top-n per task)."""
+    table = training_feature_table(spark, data_dir)
+    return table.select("transaction_id", "label", *feat.HEADLINE_FEATURES).orderBy("transaction_id").limit(n)
