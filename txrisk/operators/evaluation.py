@@ -170,7 +170,8 @@ def score_density(scored: DataFrame, bins: int = 50, score: str = "fraud_probabi
     raw = F.least(F.greatest(F.floor((F.col("_x") - F.col("lo")) / F.col("w")) + 1, F.lit(1)), F.lit(bins))
     b = F.when((raw > 1) & (F.col("_x") < F.col("lo") + (raw - 1) * F.col("w")), raw - 1).otherwise(raw)
     b = F.when((b < bins) & (F.col("_x") >= F.col("lo") + b * F.col("w")), b + 1).otherwise(b)
-    counts = (x.join(rng, [group, "label"]).withColumn("bin", b.cast("int"))
+    # One row per (model, label) on the small side: broadcast.
+    counts = (x.join(F.broadcast(rng), [group, "label"]).withColumn("bin", b.cast("int"))
               .groupBy(group, "label", "bin").agg(F.count(F.lit(1)).alias("tx_count")))
     grid = rng.withColumn("bin", F.explode(F.sequence(F.lit(1), F.lit(bins))))
     out = grid.join(counts, [group, "label", "bin"], "left").withColumn(

@@ -63,7 +63,8 @@ def flow_series(scored: DataFrame, minutes: int = 60, threshold: float = ALERT_T
     grid = last.select(MODEL, F.explode(F.sequence(
         F.col("_end") - F.make_interval(mins=F.lit(minutes - 1)), F.col("_end"),
         F.expr("INTERVAL 1 MINUTE"))).alias("minute_start"))
-    recent = scored.join(last, MODEL).filter(
+    # One row per model on the small side: broadcast.
+    recent = scored.join(F.broadcast(last), MODEL).filter(
         F.col("ts") >= F.col("_end") - F.make_interval(mins=F.lit(minutes - 1)))
     counts = recent.groupBy(MODEL, F.date_trunc("minute", "ts").alias("minute_start")).agg(
         F.count(F.lit(1)).alias("transactions"), F.count_if(hit).alias("frauds"))

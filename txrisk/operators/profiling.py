@@ -94,13 +94,14 @@ def amount_box_stats(df: DataFrame) -> DataFrame:
     q = exact_quantiles(df, ["label"], "amount", [0.25, 0.5, 0.75], ["q1", "median", "q3"])
     q = q.withColumn("iqr", F.col("q3") - F.col("q1"))
     x = df.select("label", "amount").filter(F.col("amount").isNotNull())
-    j = x.join(q, "label", "inner")
+    # One row per label on the small side: broadcast, so no label-keyed shuffle.
+    j = x.join(F.broadcast(q), "label", "inner")
     low_fence = F.col("q1") - F.lit(1.5) * F.col("iqr")
     high_fence = F.col("q3") + F.lit(1.5) * F.col("iqr")
     whiskers = j.groupBy("label").agg(
         F.min(F.when(F.col("amount") >= low_fence, F.col("amount"))).alias("lower_whisker"),
         F.max(F.when(F.col("amount") <= high_fence, F.col("amount"))).alias("upper_whisker"))
-    j2 = j.join(whiskers, "label")
+    j2 = j.join(F.broadcast(whiskers), "label")
     outliers = j2.groupBy("label").agg(F.sum(F.when(
         (F.col("amount") < F.col("lower_whisker")) | (F.col("amount") > F.col("upper_whisker")), 1
     ).otherwise(0)).cast("long").alias("outlier_count"))
