@@ -91,7 +91,7 @@ def label_correlations(df: DataFrame, cols: list[str]) -> DataFrame:
 def amount_box_stats(df: DataFrame) -> DataFrame:
     """Per label: exact interpolated quartiles, IQR, whiskers at the furthest
     amounts within 1.5 IQR of the quartiles, and the outlier count."""
-    q = exact_quantiles(df, ["label"], "amount", [0.25, 0.5, 0.75], ["q1", "median", "q3"])
+    q = exact_quantiles(df, ["label"], "amount", [0.25, 0.5, 0.75], ["q1", "median", "q3"], few_groups=True)
     q = q.withColumn("iqr", F.col("q3") - F.col("q1"))
     x = df.select("label", "amount").filter(F.col("amount").isNotNull())
     # One row per label on the small side: broadcast, so no label-keyed shuffle.

@@ -24,12 +24,17 @@ from pyspark.sql import functions as F
 
 
 def exact_quantiles(df: DataFrame, group_cols: list[str], value: str, probs: list[float],
-                    names: list[str] | None = None, accuracy: int = 1_000_000) -> DataFrame:
+                    names: list[str] | None = None, accuracy: int = 1_000_000,
+                    few_groups: bool = False) -> DataFrame:
     """One row per group with at least one non-null ``value``: group columns,
-    ``n`` and one column per probability (named by ``names``)."""
+    ``n`` and one column per probability (named by ``names``).
+
+    ``few_groups`` declares the group count small and bounded (e.g. class
+    labels); the per-group bracket table is then broadcast to the value rows
+    instead of shuffling them on a low-cardinality key."""
     names = names or [f"q{int(round(p * 1000))}" for p in probs]
     if not group_cols:
-        one = exact_quantiles(df.withColumn("_all", F.lit(0)), ["_all"], value, probs, names, accuracy)
+        one = exact_quantiles(df.withColumn("_all", F.lit(0)), ["_all"], value, probs, names, accuracy, True)
         return one.drop("_all")
     vals = df.select(*group_cols, F.col(value).cast("double").alias("_x")).filter(
         F.col("_x").isNotNull())
@@ -55,7 +60,7 @@ def exact_quantiles(df: DataFrame, group_cols: list[str], value: str, probs: lis
             for j in range(len(probs))])).alias("t"))
     targets = targets.select(*group_cols, "n", "t.*")
     # Rows below each bracket, and the distinct values inside it with counts.
-    joined = vals.join(targets, group_cols, "inner")
+    joined = vals.join(F.broadcast(targets) if few_groups else targets, group_cols, "inner")
     below = joined.groupBy(*group_cols, "j").agg(
         F.sum(F.when(F.col("_x") < F.col("lo"), 1).otherwise(0)).alias("below"))
     inside = (joined.filter((F.col("_x") >= F.col("lo")) & (F.col("_x") <= F.col("hi")))
