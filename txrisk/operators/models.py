@@ -69,7 +69,8 @@ def score(model: PipelineModel, rows: DataFrame, keep=("transaction_id", "label"
 
 
 def save(model: PipelineModel, path: str) -> None:
-    model.write().overwrite().save(path)
+    """Save a fitted pipeline to a new path."""
+    model.write().save(path)
 
 
 def load(path: str) -> PipelineModel:

@@ -258,11 +258,13 @@ def training_feature_table(spark: SparkSession, data_dir: str, spec: SliceSpec =
 
 def training_feature_job(spark: SparkSession, data_dir: str, output: str | None = None,
                          spec: SliceSpec = SliceSpec()) -> DataFrame:
-    """Build the training feature table, write it as Parquet (replacing any
-    earlier output) with the per-class means of the headline features as a
-    side output, and return the table as written.
+    """Build the training feature table, write it as Parquet with the
+    per-class means of the headline features as a side output, and return
+    the table as written.
 
-    ``output`` defaults to a fresh folder below ``spark.checkpoint.dir``.
+    Each run writes to a new folder (``output``, which must not exist yet,
+    or by default a fresh folder below ``spark.checkpoint.dir``), so a run
+    never mixes with earlier output and removes nothing.
     """
     output = output or job_folder(spark, "training_features")
     table = training_feature_table(spark, data_dir, spec)

@@ -90,7 +90,7 @@ def prepared_inputs(spark: SparkSession, data_dir: str, folder: str | None = Non
         train = smp.class_weights(rows.filter(F.col("split") == "train"))
         test = rows.filter(F.col("split") == "test").withColumn("weight", F.lit(None).cast("double"))
         train.select(*cols, "weight").unionByName(test.select(*cols, "weight")).write.mode(
-            "overwrite").parquet(path)
+            "errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -145,7 +145,7 @@ def model_training_job(spark: SparkSession, data_dir: str) -> DataFrame:
         s = _test_scores(spark, data_dir, name).withColumn("model_name", F.lit(name))
         scored = s if scored is None else scored.unionByName(s)
     # Written once: the metrics, the choice of model and the sweep all read it.
-    scored.write.mode("overwrite").parquet(f"{folder}/test_scores")
+    scored.write.mode("errorifexists").parquet(f"{folder}/test_scores")
     scored = spark.read.parquet(f"{folder}/test_scores")
     table = ev.score_table(scored)
     metrics = (ev.roc_auc(table).join(ev.average_precision(table), "model_name")
@@ -153,11 +153,11 @@ def model_training_job(spark: SparkSession, data_dir: str) -> DataFrame:
     best_name = ev.best_model(ev.roc_auc(table)).first()["model_name"]
     threshold = ev.optimal_threshold(ev.threshold_sweep(scored.filter(F.col("model_name") == best_name)))
     threshold.select("model_name", "threshold", "cost", F.lit(">=").alias("comparison")).coalesce(1).write.mode(
-        "overwrite").json(f"{folder}/threshold")
+        "errorifexists").json(f"{folder}/threshold")
     out = metrics.join(threshold.select("model_name", "threshold"), "model_name", "left").select(
         "model_name", "test_rows", "roc_auc", "average_precision",
         (F.col("model_name") == F.lit(best_name)).alias("is_best"), "threshold")
-    out.coalesce(1).write.mode("overwrite").parquet(summary_path)
+    out.coalesce(1).write.mode("errorifexists").parquet(summary_path)
     return spark.read.parquet(summary_path)
 
 

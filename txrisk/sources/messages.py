@@ -85,7 +85,7 @@ def encode_messages(tx: DataFrame) -> DataFrame:
 
 def write_message_files(messages: DataFrame, path: str) -> None:
     """Publish messages to a folder of text files, one JSON message per line."""
-    messages.select(F.col("msg_value").cast("string").alias("value")).write.mode("overwrite").text(path)
+    messages.select(F.col("msg_value").cast("string").alias("value")).write.mode("errorifexists").text(path)
 
 
 def publish_to_kafka(messages: DataFrame, bootstrap_servers: str, topic: str = "transactions") -> None:

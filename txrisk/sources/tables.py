@@ -43,9 +43,11 @@ def csv_scan(spark: SparkSession, path: str,
     return reader.schema(schema).csv(path)
 
 
-def parquet_sink(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Write a table as Parquet, replacing any earlier output at ``path``."""
-    writer = df.write.mode("overwrite")
+def parquet_sink(df: DataFrame, path: str, partition_by: list[str] | None = None,
+                 mode: str = "errorifexists") -> None:
+    """Write a table as Parquet. By default the path must not exist yet, so
+    no earlier data is ever removed; jobs write to a new folder per run."""
+    writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -101,10 +103,10 @@ def flagged(probability: str = "fraud_probability", threshold: float = 0.7):
 
 
 def materialize(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` to ``path`` (Parquet, replacing it) and read it back.
+    """Write ``df`` to a new ``path`` (Parquet) and read it back.
 
     Cuts lineage for results that later steps read several times; the path
-    should lie in the shared checkpoint folder.
+    should be a new folder in the shared checkpoint folder.
     """
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
