@@ -188,7 +188,9 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH, group_rows: int = GRO
     """
     ship_package(texts.sparkSession)
     found = written(texts.mapInArrow(_find_anchors(length), "row bigint, anchor bigint, digest bigint, at int, low int, high int"), "anchors")
-    again = found.groupBy("anchor").agg(F.count("*").alias("n"), (F.min("digest") != F.max("digest")).alias("mixed")).where("n > 1")
+    # written, so that the join deals both sides out anew and Spark can split a frequent anchor
+    again = written(found.groupBy("anchor").agg(
+        F.count("*").alias("n"), (F.min("digest") != F.max("digest")).alias("mixed")).where("n > 1"), "anchors-again")
     members = written(found.join(again.drop("n"), "anchor"), "repeated-anchors")
     spans = members.where("not mixed").select("row", "low", "high")
 
