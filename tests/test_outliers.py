@@ -1,37 +1,10 @@
-import numpy as np
-from pyspark.sql import functions as F
-
 from tests.conftest import sf_dir
 from txrisk.plans import outliers
 
 
-def test_smote_neighbours_are_near_and_rows_interpolate(spark):
-    out = outliers.smote_oversample(spark, sf_dir()).toPandas()
-    from txrisk.operators import models as ml
-    from txrisk.plans.features import training_feature_table
-    frauds = ml.scaled_input_matrix(ml.complete_inputs(training_feature_table(spark, sf_dir()))).filter(
-        F.col("label") == 1).toPandas()
-    vec = {r.transaction_id: np.array(r.features) for r in frauds.itertuples()}
-    assert len(out) == len(frauds) and out.source_id.is_unique
-    hits = 0
-    for r in out.itertuples():
-        x, y = vec[r.source_id], vec[r.neighbour_id]
-        assert np.allclose(np.array(r.features), x + r.u * (y - x))
-        assert 0 <= r.u <= 1 and r.label == 1 and r.neighbour_id != r.source_id
-        d = sorted((np.linalg.norm(vec[o] - x), o) for o in vec if o != r.source_id)
-        hits += r.neighbour_id in {o for _, o in d[:5]}
-    assert hits >= 0.95 * len(out)
-
-
 def test_isolation_forest_scores(spark):
     out = outliers.isolation_forest_scores(spark, sf_dir()).toPandas()
     assert out.transaction_id.is_unique
     assert ((out.anomaly_score > 0) & (out.anomaly_score <= 1)).all()
     # Frauds are shifted away from normal rows, so they isolate sooner on average.
     assert out[out.label == 1].anomaly_score.mean() > out[out.label == 0].anomaly_score.mean()
-
-
-def test_local_outlier_factor(spark):
-    out = outliers.local_outlier_factor(spark, sf_dir()).toPandas()
-    assert out.transaction_id.is_unique and (out.neighbours == 10).all()
-    assert (out.lof > 0).all() and abs(out.lof.median() - 1) < 0.5

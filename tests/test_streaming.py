@@ -86,7 +86,7 @@ def test_detector_alerts_are_distinct_and_above_threshold(spark):
     n = alerts.count()
     assert alerts.filter((F.col("fraud_probability") <= 0.7) | (F.col("fraud_probability") > 1)).count() == 0
     assert alerts.select("transaction_id", "user_id", "event_ts").distinct().count() == n
-    folder = f"{jobs.replay_folder(spark, sf_dir())}/detector"
+    folder = jobs.detector_folder(spark, sf_dir())
     csv = spark.read.option("header", "true").csv(f"{folder}/alert_files")
     assert csv.count() == n
     assert spark.read.text(f"{folder}/alert_log").count() == n
@@ -96,7 +96,7 @@ def test_detector_alerts_are_distinct_and_above_threshold(spark):
 
 def test_detector_restart_adds_no_alerts(spark):
     first = jobs.stream_detector_job(spark, sf_dir()).count()
-    folder = f"{jobs.replay_folder(spark, sf_dir())}/detector"
+    folder = jobs.detector_folder(spark, sf_dir())
     # Start the detector again from its checkpoint: committed batches are not replayed.
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(f"{folder}/_DONE")

@@ -1,10 +1,9 @@
-"""Unsupervised anomaly scores: isolation forest and local outlier factor.
+"""Unsupervised anomaly scores by isolation forest.
 
 Isolation forest (Liu, Ting and Zhou, 2008): each tree is grown in its own
 task from a small hash-chosen sample (``sample_size`` rows), the fitted
 trees (at most ``trees * 2 * sample_size`` nodes) are broadcast, and every
-row is scored in Arrow batches. Local outlier factor (Breunig et al., 2000)
-is computed with joins over an approximate k-nearest-neighbour table.
+row is scored in Arrow batches.
 """
 
 from __future__ import annotations
@@ -18,9 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from txrisk.functions.hashing import uniform01
-from txrisk.operators.neighbours import approx_knn
 from txrisk.session import ship_package
-from txrisk.sources.tables import materialize
 
 EULER = 0.5772156649015329
 
@@ -122,25 +119,3 @@ def isolation_forest(df: DataFrame, id_col: str, cols: list[str], trees: int = 1
     out_schema = T.StructType(df.select(id_col, *keep).schema.fields + [
         T.StructField("mean_path_length", T.DoubleType()), T.StructField("anomaly_score", T.DoubleType())])
     return df.select(id_col, *keep, *cols).mapInPandas(score, out_schema)
-
-
-def local_outlier_factor(df: DataFrame, id_col: str, vec_col: str, k: int = 10,
-                         neighbours_path: str | None = None, **knn_args) -> DataFrame:
-    """LOF of each row among its k (approximate) nearest neighbours.
-
-    k-distance, reachability distances, local reachability density and the
-    ratio of densities are joins and grouped means over the neighbour table,
-    which is written to ``neighbours_path`` first when given (it is read
-    four times).
-    """
-    knn = approx_knn(df, id_col, vec_col, k, **knn_args)
-    if neighbours_path:
-        knn = materialize(knn, neighbours_path)
-    kdist = knn.groupBy("id").agg(F.max("distance").alias("k_distance"))
-    reach = knn.join(kdist.withColumnRenamed("id", "neighbour_id"), "neighbour_id").withColumn(
-        "reach", F.greatest("distance", "k_distance"))
-    lrd = reach.groupBy("id").agg((1.0 / F.greatest(F.avg("reach"), F.lit(1e-12))).alias("lrd"))
-    ratio = (knn.join(lrd.withColumnRenamed("id", "neighbour_id").withColumnRenamed("lrd", "lrd_o"), "neighbour_id")
-             .join(lrd, "id").groupBy("id").agg(F.avg(F.col("lrd_o") / F.col("lrd")).alias("lof"),
-                                                 F.count(F.lit(1)).alias("neighbours")))
-    return ratio.join(kdist, "id").withColumnRenamed("id", id_col)

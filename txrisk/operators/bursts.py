@@ -33,7 +33,7 @@ def with_run_start(df: DataFrame, gap_seconds: float = 2.0, key: str = "user_id"
                  .agg(F.max("_start").alias("_m")))
     before = Window.partitionBy(key).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     carried = per_slice.select(key, SLICE, F.max("_m").over(before).alias("_carry"))
-    rows = rows.filter(~F.col(CTX)).join(F.broadcast(carried), [key, SLICE], "left")
+    rows = rows.filter(~F.col(CTX)).join(carried, [key, SLICE], "left")
     start = F.greatest(F.col("_run"), F.col("_carry"))
     return rows.select(*cols, start.alias("run_start_us"))
 

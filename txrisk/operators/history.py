@@ -180,7 +180,7 @@ def per_card_history(
         c for c in new if not c.startswith("_run")]
     if short_gap_hours:
         offsets = _carried_totals(rows, spec, [f"_hit{h}" for h in short_gap_hours])
-        rows = rows.filter(~F.col(CTX)).join(F.broadcast(offsets), [spec.key, SLICE], "left")
+        rows = rows.filter(~F.col(CTX)).join(offsets, [spec.key, SLICE], "left")
         rows = rows.withColumns({
             f"trans_in_last_{h}h": (F.col(f"_run{h}") + F.coalesce(F.col(f"_off__hit{h}"), F.lit(0))).cast("long")
             for h in short_gap_hours})
@@ -196,12 +196,13 @@ def _cumulative(rows: DataFrame, spec: SliceSpec, value_names: list[str]) -> Dat
     running = Window.partitionBy(spec.key, SLICE).orderBy(spec.time).rangeBetween(
         Window.unboundedPreceding, Window.currentRow)
     rows = rows.withColumns({f"_cum_{n}": F.sum(n).over(running) for n in value_names})
-    per_slice = (rows.filter((F.col(SLICE) > 0) & F.col("_real"))
+    # every slice that holds a row or a probe needs its carried total
+    per_slice = (rows.filter(F.col(SLICE) > 0)
                  .groupBy(spec.key, SLICE).agg(*[F.sum(n).alias(n) for n in value_names]))
     before = Window.partitionBy(spec.key).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_slice.select(spec.key, SLICE, *[
         F.sum(n).over(before).alias(f"_off_{n}") for n in value_names])
-    rows = rows.join(F.broadcast(offsets), [spec.key, SLICE], "left")
+    rows = rows.join(offsets, [spec.key, SLICE], "left")
     return rows.withColumns({
         f"_cum_{n}": F.coalesce(F.col(f"_cum_{n}"), F.lit(0)) + F.coalesce(F.col(f"_off_{n}"), F.lit(0))
         for n in value_names})
@@ -213,7 +214,7 @@ def trailing_window_totals(
     horizons: dict[str, int],
     amount: str = "amount",
     id_col: str | None = None,
-    amount_scale: int = 2,
+    amount_scale: int = 10,
 ) -> DataFrame:
     """For each row at time t and each horizon h: count of the key's rows
     with time in (t - h, t] and the sum of their non-null amounts (null if

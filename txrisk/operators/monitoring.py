@@ -189,9 +189,9 @@ def review_status(risk_pct: Column) -> Column:
 
 
 def recent_alerts(parsed: DataFrame, k: int = 10) -> DataFrame:
-    """The ``k`` latest distinct alerts (ties by transaction id) with a review
+    """The ``k`` latest alerts (ties by transaction id) with a review
     status. Spark keeps a top-k per partition, so only k rows per task move."""
-    top = parsed.dropDuplicates().orderBy(F.col("alert_time").desc(), F.col("transaction_id").asc()).limit(k)
+    top = parsed.orderBy(F.col("alert_time").desc(), F.col("transaction_id").asc()).limit(k)
     rank = F.row_number().over(Window.orderBy(F.col("alert_time").desc(), F.col("transaction_id").asc()))
     return top.select(rank.cast("int").alias("rank"), "alert_time", "transaction_id", "risk_pct",
                       review_status(F.col("risk_pct")).alias("status"))

@@ -32,7 +32,7 @@ def user_baseline(tx: DataFrame) -> DataFrame:
 
 def normalised_segment(segment) -> F.Column:
     """Trimmed, lower-case segment; 'unknown' when missing."""
-    return F.coalesce(F.lower(F.trim(segment)), F.lit("unknown"))
+    return F.coalesce(F.lower(F.regexp_replace(segment, r"^\s+|\s+$", "")), F.lit("unknown"))
 
 
 def peer_group_zscore(tx: DataFrame, holders: DataFrame) -> DataFrame:

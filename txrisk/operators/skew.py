@@ -8,9 +8,9 @@ whole history stays together) and 1, 2, ... for consecutive time slices of a
 hot key, each holding about ``rows_per_slice`` rows. Rows at the same time
 always share a slice, so RANGE frames over time stay exact inside a slice.
 
-The hot-key table is bounded by construction: at most ``max_hot_keys`` rows
-(keys with more than ``rows_per_slice`` rows, largest first). Keys past that
-cap are handled exactly, just without splitting.
+The hot-key table has one row per ``rows_per_slice`` input rows at most. Spark
+broadcasts it when it measures it small, and otherwise joins by key and splits
+skewed partitions.
 """
 
 from __future__ import annotations
@@ -32,21 +32,18 @@ class SliceSpec:
     tiebreak: makes the order total among rows at equal time.
     rows_per_slice: target rows per slice of a hot key; keys with more rows
         than this are split.
-    max_hot_keys: bound on the broadcast table of hot keys.
     """
 
     key: str = "user_id"
     time: str = "time_s"
     tiebreak: str = "transaction_id"
     rows_per_slice: int = 1_000_000
-    max_hot_keys: int = 10_000
 
 
 def hot_keys(df: DataFrame, spec: SliceSpec) -> DataFrame:
     """Keys with more than ``rows_per_slice`` rows, with their slice width.
 
-    Columns: key, _t0 (first time), _width (time units per slice). At most
-    ``max_hot_keys`` rows, so it is safe to broadcast.
+    Columns: key, _t0 (first time), _width (time units per slice).
     """
     counts = (
         df.groupBy(spec.key)
@@ -54,8 +51,6 @@ def hot_keys(df: DataFrame, spec: SliceSpec) -> DataFrame:
              F.min(spec.time).alias("_t0"),
              F.max(spec.time).alias("_t1"))
         .filter(F.col("_n") > F.lit(spec.rows_per_slice))
-        .orderBy(F.col("_n").desc(), F.col(spec.key))
-        .limit(spec.max_hot_keys)
     )
     span = F.col("_t1") - F.col("_t0") + F.lit(1)
     width = F.greatest(F.lit(1), F.ceil(span * F.lit(spec.rows_per_slice) / F.col("_n")))
@@ -69,8 +64,8 @@ def slice_of(time_col, t0_col, width_col):
 
 
 def assign_slices(df: DataFrame, spec: SliceSpec, keep_bounds: bool = False) -> DataFrame:
-    """Add ``_slice`` (0 for ordinary keys). Broadcast join on the bounded hot-key table."""
-    hot = F.broadcast(hot_keys(df, spec))
+    """Add ``_slice`` (0 for ordinary keys). """
+    hot = hot_keys(df, spec)
     joined = df.join(hot, spec.key, "left")
     out = joined.withColumn(
         SLICE,

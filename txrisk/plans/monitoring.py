@@ -208,12 +208,13 @@ SELECT alert_time, transaction_id, risk_pct, risk_pct / 100 AS risk FROM a"""
 
 def recent_alerts(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ten latest distinct alerts of the log with their review status."""
-    parsed = parse_alert_lines(read_table(spark, data_dir, "alert_log")).drop("risk")
+    lines = read_table(spark, data_dir, "alert_log").dropDuplicates(["line"])
+    parsed = parse_alert_lines(lines).drop("risk")
     return mon.recent_alerts(parsed, k)
 
 
 RECENT_ALERTS_SQL = f"""
-WITH {_PARSE}, d AS (SELECT DISTINCT * FROM a)
+WITH {_PARSE.replace("FROM alert_log", "FROM (SELECT DISTINCT line FROM alert_log)")}, d AS (SELECT * FROM a)
 SELECT CAST(row_number() OVER (ORDER BY alert_time DESC, transaction_id) AS INTEGER) AS rank,
   alert_time, transaction_id, risk_pct,
   CASE WHEN risk_pct >= 90 THEN 'Blocked' WHEN risk_pct >= 80 THEN 'Under Review' ELSE 'Flagged' END AS status

@@ -1,16 +1,13 @@
-"""Unsupervised outlier scores and synthetic minority oversampling over the
-model inputs."""
+"""Unsupervised outlier scores over the model inputs."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txrisk.functions.hashing import uniform01
 from txrisk.operators import anomaly
 from txrisk.operators import models as ml
 from txrisk.operators.features import MODEL_INPUTS
-from txrisk.operators.neighbours import approx_knn
 from txrisk.plans.features import training_feature_table
 from txrisk.session import job_folder
 from txrisk.sources.tables import materialize
@@ -27,34 +24,3 @@ def isolation_forest_scores(spark: SparkSession, data_dir: str, trees: int = 100
         "transaction_id", "label", *[F.col(c).cast("double").alias(c) for c in MODEL_INPUTS]),
         f"{job_folder(spark, 'isolation_forest')}/inputs")
     return anomaly.isolation_forest(rows, "transaction_id", list(MODEL_INPUTS), trees, sample_size)
-
-
-def local_outlier_factor(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    """Local outlier factor of each transaction among its k nearest neighbours
-    on the scaled model inputs."""
-    folder = job_folder(spark, "local_outlier_factor")
-    matrix = materialize(ml.scaled_input_matrix(_complete_rows(spark, data_dir)), f"{folder}/matrix")
-    lof = anomaly.local_outlier_factor(matrix, "transaction_id", "features", k,
-                                       neighbours_path=f"{folder}/neighbours")
-    return lof.join(matrix.select("transaction_id", "label"), "transaction_id").select(
-        "transaction_id", "label", "lof", "k_distance", "neighbours")
-
-
-def smote_oversample(spark: SparkSession, data_dir: str, k: int = 5, seed: int = 42) -> DataFrame:
-    """One synthetic fraud row per fraud row: x + u (y - x), y one of x's k
-    nearest other fraud rows on the scaled model inputs, u uniform in [0, 1]
-    drawn from the transaction id."""
-    folder = job_folder(spark, "smote_oversample")
-    frauds = materialize(ml.scaled_input_matrix(_complete_rows(spark, data_dir)).filter(F.col("label") == 1),
-                         f"{folder}/frauds")
-    knn = materialize(approx_knn(frauds, "transaction_id", "features", k), f"{folder}/neighbours")
-    avail = knn.groupBy("id").agg(F.max("rank").alias("_n"))
-    pick = F.floor(uniform01(F.col("id"), f"smote-pick-{seed}") * F.col("_n")).cast("int") + 1
-    chosen = knn.join(avail, "id").filter(F.col("rank") == pick).select(
-        F.col("id").alias("source_id"), "neighbour_id")
-    x = frauds.select(F.col("transaction_id").alias("source_id"), F.col("features").alias("_x"))
-    y = frauds.select(F.col("transaction_id").alias("neighbour_id"), F.col("features").alias("_y"))
-    j = chosen.join(x, "source_id").join(y, "neighbour_id").withColumn(
-        "u", uniform01(F.col("source_id"), f"smote-u-{seed}"))
-    synth = F.zip_with("_x", "_y", lambda a, b: a + F.col("u") * (b - a))
-    return j.select("source_id", "neighbour_id", "u", F.lit(1).alias("label"), synth.alias("features"))

@@ -10,7 +10,6 @@ next to it and reused by later jobs over the same data folder.
 
 from __future__ import annotations
 
-import hashlib
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -26,7 +25,7 @@ from txrisk.operators.features import MODEL_INPUTS
 from txrisk.operators.quantiles import exact_quantiles
 from txrisk.plans.features import training_feature_table
 from txrisk.session import job_folder
-from txrisk.sources.tables import read_card_tx
+from txrisk.sources.tables import input_tag, published, read_card_tx
 
 SEED = 42
 _TX = "tx AS (SELECT DISTINCT * FROM card_tx)"
@@ -69,39 +68,35 @@ def model_input_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return ml.scaled_input_matrix(ml.complete_inputs(training_feature_table(spark, data_dir)))
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def models_folder(spark: SparkSession, data_dir: str) -> str:
-    tag = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16]
-    return job_folder(spark, "models", run_id=tag)
+    """Where the models fitted to the present state of the extract are kept."""
+    return job_folder(spark, "models", run_id=input_tag(spark, data_dir, "card_tx"))
 
 
 def prepared_inputs(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The written model input table: inputs, label, split and training-split weights."""
     folder = folder or models_folder(spark, data_dir)
-    path = f"{folder}/model_input"
-    if not _exists(spark, f"{path}/_SUCCESS"):
+
+    def write(path: str) -> None:
         rows = model_input_rows(spark, data_dir)
         cols = ["transaction_id", "label", "split", *MODEL_INPUTS]
         train = smp.class_weights(rows.filter(F.col("split") == "train"))
         test = rows.filter(F.col("split") == "test").withColumn("weight", F.lit(None).cast("double"))
         train.select(*cols, "weight").unionByName(test.select(*cols, "weight")).write.mode(
             "errorifexists").parquet(path)
-    return spark.read.parquet(path)
+
+    return spark.read.parquet(published(spark, f"{folder}/model_input", write))
 
 
 def trained_model(spark: SparkSession, data_dir: str, name: str, folder: str | None = None):
     """Fit ``name`` on the weighted training split once, save it, and load it."""
     folder = folder or models_folder(spark, data_dir)
-    path = f"{folder}/{name}"
-    if not _exists(spark, f"{path}/metadata"):
+
+    def write(path: str) -> None:
         train = prepared_inputs(spark, data_dir, folder).filter(F.col("split") == "train")
         ml.save(ml.fit(train, name, SEED), path)
-    return ml.load(path)
+
+    return ml.load(published(spark, f"{folder}/{name}", write))
 
 
 def _test_scores(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -133,9 +128,15 @@ def model_training_job(spark: SparkSession, data_dir: str) -> DataFrame:
     comparison, flag when score >= threshold) below the models folder.
     """
     folder = models_folder(spark, data_dir)
-    summary_path = f"{folder}/summary"
-    if _exists(spark, f"{summary_path}/_SUCCESS"):
-        return spark.read.parquet(summary_path)
+    return spark.read.parquet(f"{_comparison(spark, data_dir, folder)}/summary")
+
+
+def _comparison(spark: SparkSession, data_dir: str, folder: str) -> str:
+    return published(spark, f"{folder}/comparison", lambda output: _compare(spark, data_dir, folder, output))
+
+
+def _compare(spark: SparkSession, data_dir: str, folder: str, output: str) -> None:
+    """Fit and compare the models; write test_scores, threshold and summary below ``output``."""
     prepared_inputs(spark, data_dir, folder)
     # The three fits are independent Spark jobs: submit them together.
     with ThreadPoolExecutor(max_workers=len(ml.MODEL_NAMES)) as pool:
@@ -145,20 +146,19 @@ def model_training_job(spark: SparkSession, data_dir: str) -> DataFrame:
         s = _test_scores(spark, data_dir, name).withColumn("model_name", F.lit(name))
         scored = s if scored is None else scored.unionByName(s)
     # Written once: the metrics, the choice of model and the sweep all read it.
-    scored.write.mode("errorifexists").parquet(f"{folder}/test_scores")
-    scored = spark.read.parquet(f"{folder}/test_scores")
+    scored.write.mode("errorifexists").parquet(f"{output}/test_scores")
+    scored = spark.read.parquet(f"{output}/test_scores")
     table = ev.score_table(scored)
     metrics = (ev.roc_auc(table).join(ev.average_precision(table), "model_name")
                .join(scored.groupBy("model_name").agg(F.count(F.lit(1)).alias("test_rows")), "model_name"))
     best_name = ev.best_model(ev.roc_auc(table)).first()["model_name"]
     threshold = ev.optimal_threshold(ev.threshold_sweep(scored.filter(F.col("model_name") == best_name)))
     threshold.select("model_name", "threshold", "cost", F.lit(">=").alias("comparison")).coalesce(1).write.mode(
-        "errorifexists").json(f"{folder}/threshold")
+        "errorifexists").json(f"{output}/threshold")
     out = metrics.join(threshold.select("model_name", "threshold"), "model_name", "left").select(
         "model_name", "test_rows", "roc_auc", "average_precision",
         (F.col("model_name") == F.lit(best_name)).alias("is_best"), "threshold")
-    out.coalesce(1).write.mode("errorifexists").parquet(summary_path)
-    return spark.read.parquet(summary_path)
+    out.coalesce(1).write.mode("errorifexists").parquet(f"{output}/summary")
 
 
 def best_model_name(spark: SparkSession, data_dir: str) -> str:
@@ -167,8 +167,8 @@ def best_model_name(spark: SparkSession, data_dir: str) -> str:
 
 
 def saved_threshold(spark: SparkSession, data_dir: str) -> float:
-    model_training_job(spark, data_dir)
-    return float(spark.read.json(f"{models_folder(spark, data_dir)}/threshold").first()["threshold"])
+    folder = models_folder(spark, data_dir)
+    return float(spark.read.json(f"{_comparison(spark, data_dir, folder)}/threshold").first()["threshold"])
 
 
 def score_transactions(spark: SparkSession, data_dir: str) -> DataFrame:

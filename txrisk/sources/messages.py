@@ -16,7 +16,7 @@ from txrisk.schema import V_COLS
 
 _INTEGER_KIND = r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL\(\d+,0\))$"
 _NUMBER_KIND = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(\d+,\d+\))$"
-_ISO_TIMESTAMP = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?Z?$"
+_ISO_TIMESTAMP = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?Z?$"
 
 DECODED_FIELDS = ["transaction_id", "user_id", "event_ts", "amount"] + V_COLS
 
@@ -39,16 +39,19 @@ def _number(j: Column, field: str) -> Column:
 
 def iso_utc_timestamp(text: Column) -> Column:
     """ISO-8601 date-time text, with or without a trailing Z, read as UTC;
-    anything else gives null. Independent of the session time zone."""
-    bare = F.regexp_replace(text, "Z$", "")
+    anything else gives null; digits beyond microseconds are cut. Independent of the session time zone."""
+    bare = F.regexp_replace(F.regexp_replace(text, "Z$", ""), r"(\.\d{6})\d+$", "$1")
     return F.when(text.rlike(_ISO_TIMESTAMP), F.try_to_timestamp(F.concat(bare, F.lit("Z"))))
 
 
 def decode_value(value: Column) -> dict[str, Column]:
     """Typed columns of one message value (binary or string), plus is_corrupt."""
-    j = F.try_parse_json(value.cast("string"))
-    is_object = F.coalesce(F.schema_of_variant(j).startswith("OBJECT"), F.lit(False))
-    obj = F.when(is_object, j)
+    # in brackets, text after the object is a second element or an error
+    j = F.try_parse_json(F.concat(F.lit("["), value.cast("string"), F.lit("]")))
+    first = F.try_variant_get(j, "$[0]", "variant")
+    is_object = F.coalesce(F.schema_of_variant(first).startswith("OBJECT")
+                           & F.try_variant_get(j, "$[1]", "variant").isNull(), F.lit(False))
+    obj = F.when(is_object, first)
     cols = {
         "transaction_id": _string(obj, "transaction_id"),
         "user_id": _integer(obj, "user_id"),

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -102,6 +105,32 @@ def flagged(probability: str = "fraud_probability", threshold: float = 0.7):
     return F.col(probability) > F.lit(threshold)
 
 
+def input_tag(spark: SparkSession, data_dir: str, *names: str) -> str:
+    """A name that changes with the tables' files: their paths, sizes and write times."""
+    files = [table_path(data_dir, n) for n in names]
+    seen = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(files)
+            .select("path", "length", "modificationTime"))
+    row = seen.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("path", "length", F.unix_micros("modificationTime")))).first()
+    return f"{row[0]}-{(row[1] or 0) & (1 << 64) - 1:016x}"
+
+
+def published(spark: SparkSession, path: str, write: Callable[[str], None]) -> str:
+    """The folder of a finished result below ``path``; ``write`` fills a new one if there is none.
+
+    A result counts once its name stands in ``_done``, which is written last,
+    so an interrupted attempt is left aside and made anew.
+    """
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    done = jvm.org.apache.hadoop.fs.Path(f"{path}/_done")
+    store = done.getFileSystem(conf)
+    names = sorted(f.getPath().getName() for f in store.listStatus(done)) if store.exists(done) else []
+    if not names:
+        names = [uuid.uuid4().hex]
+        write(f"{path}/{names[0]}")
+        store.create(jvm.org.apache.hadoop.fs.Path(f"{path}/_done/{names[0]}"), False).close()
+    return f"{path}/{names[0]}"
+
+
 def materialize(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` to a new ``path`` (Parquet) and read it back.
 

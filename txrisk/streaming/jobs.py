@@ -32,8 +32,9 @@ from txrisk.operators.monitoring import alert_log_lines, minute_stats
 from txrisk.operators.skew import SliceSpec
 from txrisk.schema import FEED
 from txrisk.session import job_folder
+from txrisk.plans.training import best_model_name, models_folder, trained_model
 from txrisk.sources.messages import decode_messages
-from txrisk.sources.tables import read_table, use_utc
+from txrisk.sources.tables import input_tag, read_table, use_utc
 from txrisk.streaming import pipelines as pl
 from txrisk.streaming.feed import (
     REPLAY_LATENESS, ensure_folder, feed_stream, path_exists, table_stream, with_control,
@@ -45,8 +46,8 @@ ALERT_THRESHOLD = 0.7
 
 
 def replay_folder(spark: SparkSession, data_dir: str) -> str:
-    tag = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16]
-    return job_folder(spark, "replay", run_id=tag)
+    """Where a replay of the present state of the feed keeps its stages."""
+    return job_folder(spark, "replay", run_id=input_tag(spark, data_dir, "tx_messages"))
 
 
 def _mark_done(spark: SparkSession, path: str) -> None:
@@ -181,7 +182,7 @@ def multi_horizon_velocity(spark: SparkSession, data_dir: str,
         F.unix_micros("event_ts").alias("_t_us"),
         F.concat_ws(":", F.col("msg_partition").cast("string"), F.col("msg_offset").cast("string")).alias("_eid"))
     horizons = {"1m": 60_000_000, "5m": 300_000_000, "1h": 3_600_000_000}
-    out = trailing_window_totals(ev, spec, horizons, amount="amount", id_col="_eid", amount_scale=6)
+    out = trailing_window_totals(ev, spec, horizons, amount="amount", id_col="_eid")
     return out.select("msg_partition", "msg_offset", "user_id", "event_ts",
                       *[f"tx_count_{h}" for h in horizons], *[F.col(f"amount_sum_{h}") for h in horizons])
 
@@ -260,6 +261,14 @@ def _alert_sinks(folder: str, threshold: float):
     return sink
 
 
+def detector_folder(spark: SparkSession, data_dir: str, model_path: str | None = None,
+                    threshold: float = ALERT_THRESHOLD) -> str:
+    """Where the detector keeps its outputs for this feed, model and threshold."""
+    model = model_path or models_folder(spark, data_dir)
+    tag = hashlib.sha256(f"{model} {threshold!r}".encode()).hexdigest()[:16]
+    return f"{replay_folder(spark, data_dir)}/detector-{tag}"
+
+
 def stream_detector_job(spark: SparkSession, data_dir: str, model_path: str | None = None,
                         threshold: float = ALERT_THRESHOLD) -> DataFrame:
     """Score the feed with the best saved model and deliver alerts.
@@ -270,9 +279,7 @@ def stream_detector_job(spark: SparkSession, data_dir: str, model_path: str | No
     :func:`detector_minute_stats` combines into the current table.
     Returns every alert: one row per distinct message scored above the threshold.
     """
-    from txrisk.plans.training import best_model_name, trained_model
-
-    folder = f"{replay_folder(spark, data_dir)}/detector"
+    folder = detector_folder(spark, data_dir, model_path, threshold)
     if model_path is None:
         model = trained_model(spark, data_dir, best_model_name(spark, data_dir))
     else:
@@ -296,7 +303,7 @@ def detector_minute_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The detector's per-minute statistics, combined from its micro-batches
     (runs the detector replay first if it has not run)."""
     stream_detector_job(spark, data_dir)
-    parts = spark.read.parquet(f"{replay_folder(spark, data_dir)}/detector/minute_partials")
+    parts = spark.read.parquet(f"{detector_folder(spark, data_dir)}/minute_partials")
     agg = parts.groupBy("window_start", "window_end").agg(
         F.sum("total_transactions").alias("total_transactions"), F.sum("fraud_count").alias("fraud_count"),
         F.sum("_n_risk").alias("_n_risk"), F.sum("total_amount").alias("total_amount"),
