@@ -48,14 +48,12 @@ def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(uri if "://" in uri or uri.startswith("file:") else f"file://{uri}")
 
 
-def with_revisits(pages: DataFrame, min_bytes: int = MIN_REVISIT_BYTES) -> DataFrame:
-    """Add payload, payload_digest, and refers_to (null for responses)."""
-    html = F.coalesce(F.col("html"), F.lit("")).cast("binary")
-    pages = pages.select(F.col("page_id").cast("long"), "url", html.alias("payload"), F.sha1(html).alias("payload_digest"))
-    latest = (pages.where(F.octet_length("payload") >= min_bytes).groupBy("payload_digest")
-              .agg(F.max("page_id").alias("latest"), F.count("*").alias("copies")).where("copies > 1").drop("copies"))
-    refers = F.when(F.col("latest") != F.col("page_id"), F.col("latest"))
-    return pages.join(latest, "payload_digest", "left").withColumn("refers_to", refers).drop("latest")
+def find_revisits(records: DataFrame, min_bytes: int = MIN_REVISIT_BYTES) -> DataFrame:
+    """(page_id, payload_digest, refers_to) of the pages whose payload a page with a larger id has."""
+    sized = records.where(F.octet_length("payload") >= min_bytes).select("page_id", "payload_digest")
+    latest = (sized.groupBy("payload_digest").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("copies"))
+              .where("copies > 1").drop("copies"))
+    return sized.join(latest, "payload_digest").where("page_id < refers_to").distinct()
 
 
 def boundaries(pages: DataFrame, shards: int) -> list[int]:
@@ -94,7 +92,7 @@ def _write_shards(folder: str, file_bytes: int, date: str):
         import uuid
 
         store, root = open_folder(folder)
-        attempt, current, out = uuid.uuid4().hex, None, None
+        attempt, current, out, about = uuid.uuid4().hex, None, None, None
         done: list[tuple] = []
 
         def close() -> None:
@@ -104,8 +102,15 @@ def _write_shards(folder: str, file_bytes: int, date: str):
                 done.append((shard, part, name, f"pages-{shard:05d}-{part:05d}.warc.gz", records, size, sha1.hexdigest()))
                 out = None
 
+        refers: dict[str, int] = {}
         for batch in batches:
-            for row in zip(*(c.to_pylist() for c in batch.columns)):
+            for shard_id, page_id, is_page, url, payload, digest, refers_to in zip(*(c.to_pylist() for c in batch.columns)):
+                if page_id != about:
+                    refers, about = {}, page_id
+                if not is_page:  # stands before the page that it is about
+                    refers[digest] = refers_to
+                    continue
+                row = (shard_id, page_id, url, payload, digest, refers.get(digest))
                 if row[0] != current:
                     close()
                     current, part = row[0], -1
@@ -151,9 +156,14 @@ def write_archives(pages: DataFrame, folder: str, shards: int, file_bytes: int =
     def shard_of(ids: pd.Series) -> pd.Series:
         return pd.Series(np.searchsorted(cuts, ids.fillna(-1 << 62).astype("int64"), side="right")).astype("int32")
 
-    records = (with_revisits(pages).withColumn("shard", shard_of("page_id")).repartition(shards, "shard")
-               .sortWithinPartitions("shard", "page_id", "url", "payload_digest")
-               .select("shard", "page_id", "url", "payload", "payload_digest", "refers_to"))
+    html = F.coalesce(F.col("html"), F.lit("")).cast("binary")
+    payloads = pages.select(F.col("page_id").cast("long"), F.lit(True).alias("is_page"), "url", html.alias("payload"),
+                            F.sha1(html).alias("payload_digest"))
+    # revisits travel as short rows of their own, so payloads are shuffled once
+    revisits = find_revisits(payloads).withColumn("is_page", F.lit(False))
+    records = (payloads.unionByName(revisits, allowMissingColumns=True).withColumn("shard", shard_of("page_id"))
+               .repartition(shards, "shard").sortWithinPartitions("shard", "page_id", "is_page", "url", "payload_digest")
+               .select("shard", "page_id", "is_page", "url", "payload", "payload_digest", "refers_to"))
     reports = written(records.mapInArrow(_write_shards(folder, file_bytes, date), MANIFEST), "warc-reports")
     reports.repartition(shards, "file").mapInArrow(_move_into_place(folder), MANIFEST) \
         .write.parquet(f"{folder}/_manifest")
@@ -209,7 +219,7 @@ def _read_files(folder: str):
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     """The records of a published folder, each checked against its digest."""
     files = spark.read.parquet(f"{folder}/_manifest").select("file")
-    return files.repartition("file").mapInArrow(_read_files(folder), RECORDS)
+    return files.repartition(max(1, files.count())).mapInArrow(_read_files(folder), RECORDS)
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
