@@ -58,6 +58,10 @@ def test_near_duplicates_of_odd_texts(spark):
     groups = [(r.doc_id, r.component_id) for r in simhash.near_duplicates(docs).collect()]
     assert sorted(groups) == [(3, 3), (4, 4), (5, 3), (5, 3), (6, 4), (7, 7), (8, 4), (9, 3)]
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
+    nameless = docs.selectExpr("nullif(doc_id, 7) doc_id", "text").where("doc_id is null or doc_id in (3, 5)")
+    again = nameless.unionByName(nameless.where("doc_id = 3").selectExpr("cast(null as long) doc_id", "text"))
+    found = sorted((r.doc_id or 0, r.component_id or 0) for r in simhash.near_duplicates(again).collect())
+    assert found == [(0, 0), (0, 3), (3, 3), (5, 3), (5, 3)]
 
 
 def without_repeats(texts, length):
@@ -104,6 +108,16 @@ def test_a_repeated_passage_stays_once(spark):
     assert substring_dedup.remove_repeats(docs.limit(0)).count() == 0
 
 
+def test_texts_without_an_id_lose_only_their_own_passages(spark):
+    rng = np.random.default_rng(14)
+    text = lambda n: " ".join(invented_words(rng, n))
+    passage, own, first = text(60), text(150), text(90)
+    rows = [(None, f"{text(40)} {passage}"), (-1, own), (4, passage), (None, first), (None, None)]
+    found = substring_dedup.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    texts = {r.text for r in found}
+    assert len(found) == 5 and {own, passage, first, None} < texts and rows[0][1] not in texts
+
+
 def test_chunk_borders_move_with_the_text():
     rng = np.random.default_rng(6)
     text = " ".join(invented_words(rng, 500)).encode()
@@ -137,6 +151,10 @@ def test_edited_copies_of_items_are_leaks(spark):
     scores = {r.doc_id: r.score for r in found}
     assert scores[0] == 1 and 0.7 < scores[1] < 1
     assert next(r.last_word for r in found if r.doc_id == 0) == 159
+    shared = [(None, items[0][1]), (5, items[3][1]), (5, items[4][1]), (5, items[4][1])]
+    found = decontaminate.find_leaks(spark.createDataFrame([*docs, (None, docs[0][1])], "doc_id long, text string"),
+                                     spark.createDataFrame(shared, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(0, None), (None, None), (7, 5)} and len(found) == 3
 
 
 def test_alignment_matches_a_plain_version():

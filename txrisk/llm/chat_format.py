@@ -11,7 +11,8 @@ backslash code that ``parse_turns`` reverses, so any text survives unchanged.
 
 Defined results: null texts and roles count as empty; a reply whose parent is
 missing starts a tree of its own; a path that runs into a cycle of parents has
-no root and is left out; equal scores are ranked by leaf id.
+no root and is left out; equal scores are ranked by leaf id; messages without a
+tree id belong to no conversation and are left out.
 """
 
 from __future__ import annotations

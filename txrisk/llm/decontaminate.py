@@ -13,7 +13,8 @@ most ``BLOCK_WORDS`` words, which bounds what each task holds.
 
 Words are compared in lower case without surrounding punctuation. Defined
 results: null, empty and wordless texts match nothing; items of fewer words
-than a seed are one seed; repeated items and documents each report their pairs once.
+than a seed are one seed; repeated items and documents each report their pairs once;
+different items that share an id, or have none, are all sought and reported under it.
 """
 
 from __future__ import annotations
@@ -137,8 +138,8 @@ def _score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 part = []
             part.append(i)
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), batch.column("item_id"), pa.array(score),
-             pa.array(batch.column("start").to_numpy() + end)], names=["doc_id", "item_id", "score", "last_word"])
+            [batch.column("doc_id"), batch.column("number"), pa.array(score),
+             pa.array(batch.column("start").to_numpy() + end)], names=["doc_id", "number", "score", "last_word"])
 
 
 def _item_blocks(items: DataFrame) -> Iterator[list[tuple[int, list[str]]]]:
@@ -164,25 +165,26 @@ def _matches(docs: DataFrame, block: list[tuple[int, list[str]]], min_score: flo
         seen[row["word"]] = row["n"]
     total = max(seen.sum(), 1.0)
     rows, lengths = [], set()
-    for item_id, words in block:
+    for item, (_, words) in enumerate(block):
         ids = np.array([vocabulary[w] for w in words], dtype=np.int32)
         length = min(SEED_WORDS, len(ids))
         by_chance = np.array([total * np.prod(np.maximum(seen[ids[k:k + length]], 1) / total)
                               for k in range(len(ids) - length + 1)])
         rare = by_chance <= max(1.0, by_chance.min())
         lengths.add(length)
-        rows += [(item_id, ids.tolist(), int(s)) for s in np.unique(sequences(ids, length)[rare]).view(np.int64)]
+        rows += [(item, ids.tolist(), int(s)) for s in np.unique(sequences(ids, length)[rare]).view(np.int64)]
     seeds = np.unique(np.array([r[2] for r in rows], dtype=np.int64).view(np.uint64))
     reach = max(len(words) for _, words in block)
     found = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         _passages(vocabulary, seeds, sorted(lengths), reach),
         "doc_id bigint, start bigint, passage array<int>, seeds array<bigint>")
-    table = spark.createDataFrame(rows, "item_id bigint, item array<int>, seed bigint")
+    table = spark.createDataFrame(rows, "number bigint, item array<int>, seed bigint")
+    names = spark.createDataFrame([(k, item_id) for k, (item_id, _) in enumerate(block)], "number bigint, item_id bigint")
     pairs = (written(found, "seeded-passages").withColumn("seed", F.explode("seeds")).drop("seeds")
-             .join(table.select("item_id", "seed"), "seed").drop("seed").dropDuplicates(["doc_id", "start", "item_id"])
-             .join(table.select("item_id", "item").dropDuplicates(["item_id"]), "item_id"))
-    scored = pairs.mapInArrow(_score, "doc_id bigint, item_id bigint, score double, last_word bigint")
-    best = scored.where(F.col("score") >= min_score).groupBy("doc_id", "item_id").agg(
+             .join(table.select("number", "seed"), "seed").drop("seed").dropDuplicates(["doc_id", "start", "passage", "number"])
+             .join(table.select("number", "item").dropDuplicates(["number"]), "number"))
+    scored = pairs.mapInArrow(_score, "doc_id bigint, number bigint, score double, last_word bigint")
+    best = scored.where(F.col("score") >= min_score).join(names, "number").groupBy("doc_id", "item_id").agg(
         F.max(F.struct("score", "last_word")).alias("best"))
     return written(best.select("doc_id", "item_id", "best.score", "best.last_word"), "leaks")
 

@@ -16,7 +16,8 @@ forest), never all pairs.
 
 Equal fingerprints are one entry, so exact copies cost nothing here. Defined
 results: null, empty and blank texts have fingerprint zero and are linked like
-any others; repeated rows share a component; ids are compared as integers.
+any others; repeated rows share a component; ids are compared as integers; a row
+without an id takes the component of an equal fingerprint, if one has an id.
 """
 
 from __future__ import annotations
@@ -204,7 +205,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
     """
     prints = written(fingerprints(docs, shingle_words), "fingerprints")
     classes = written(prints.groupBy("bits").agg(F.min("doc_id").alias("doc_id")), "fingerprint-classes")
-    groups = connected_components(near_links(classes, max_bits))
+    groups = connected_components(near_links(classes.where("doc_id is not null"), max_bits))
     named = classes.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "bits", F.coalesce("component", "doc_id").alias("component_id"))
     return prints.join(named, "bits").select("doc_id", "bits", "component_id")

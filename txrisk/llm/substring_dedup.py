@@ -7,7 +7,8 @@ stays. A later one goes if it lies in a run of repeated chunks of ``MIN_RUN``
 bytes or more, which spares short common lines.
 
 Defined results: a null text stays null, an empty one empty; texts without a
-repeated passage are returned unchanged; positions count characters; of
+repeated passage are returned unchanged; positions count characters; texts
+without an id come after all others; of
 repeated rows with one doc_id none is earlier than the other, so what they
 share stays unless an earlier document has it.
 """
@@ -18,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txrisk.llm.common import read_texts, written
@@ -26,6 +27,8 @@ from txrisk.session import ship_package
 
 MIN_CHUNK, MAX_CHUNK, CUT_BITS = 12, 256, 5
 MIN_RUN = 120
+#: Texts without an id are told apart by numbers from here on.
+NO_ID = 1 << 62
 #: One random 16-bit number a byte value, the same in every task.
 GEAR = np.random.default_rng(20).integers(0, 1 << 16, 256).astype(np.uint16)
 
@@ -85,7 +88,7 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             starts = [0, *ends[:-1]]
             digests = np.array([xxh3_64_intdigest(raw[a:b]) for a, b in zip(starts, ends)], dtype=np.uint64).view(np.int64)
             characters = np.append(0, np.cumsum((data & 0xC0) != 0x80, dtype=np.int32))
-            parts.append((np.full(len(ends), doc_id if doc_id is not None else -1), digests,
+            parts.append((np.full(len(ends), doc_id), digests,
                           characters[starts], characters[ends]))
             held += len(ends)
             if held > 200_000:
@@ -101,10 +104,18 @@ def _chunk_rows(parts: list[tuple]) -> pa.RecordBatch:
                                       names=["doc_id", "digest", "start", "end"])
 
 
+def _place() -> Column:
+    """A text's place in the order of documents."""
+    return F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text").bitwiseAND(NO_ID - 1) + NO_ID)
+
+
 def repeated_spans(docs: DataFrame, min_run: int = MIN_RUN) -> DataFrame:
-    """(doc_id, spans): the repeated passages of each document that has any, as sorted (start, end)."""
+    """(doc_id, spans): the repeated passages of each document that has any, as sorted (start, end).
+
+    ``doc_id`` is the document's place in the order: its id, or a number past all ids.
+    """
     ship_package(docs.sparkSession)
-    chunks = written(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+    chunks = written(docs.select(_place().alias("doc_id"), "text").mapInArrow(
         _chunks, "doc_id bigint, digest bigint, start int, end int"), "chunks")
     firsts = (chunks.groupBy("digest").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("copies"))
               .where("copies > 1").drop("copies"))
@@ -125,7 +136,7 @@ def remove_repeats(docs: DataFrame, min_run: int = MIN_RUN) -> DataFrame:
     whole = F.struct(F.lit(0).alias("start"), F.lit(0).alias("end"))
     kept = F.transform(F.concat(F.array(whole), cut), lambda s, i: F.substring(
         text, s["end"] + 1, F.coalesce(F.get(cut, i)["start"], F.length(text)) - s["end"]))
-    joined = docs.join(spans, F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)) == F.col("__id"), "left")
+    joined = docs.join(spans, _place() == F.col("__id"), "left")
     others = [c for c in docs.columns if c not in ("text", "removed_spans")]
     return joined.select(*others, F.when(cut.isNull(), text).otherwise(F.array_join(kept, "")).alias("text"),
                          cut.alias("removed_spans"))
