@@ -12,6 +12,8 @@ CASES = [
     (ex.time_histogram, ex.TIME_HISTOGRAM_SQL, ["label", "bin"]),
     (ex.label_correlations, ex.LABEL_CORRELATIONS_SQL, ["feature"]),
     (ex.amount_box_stats, ex.AMOUNT_BOX_STATS_SQL, ["label"]),
+    (ev.calibration_curve, ev.CALIBRATION_CURVE_SQL, ["model_name", "bin"]),
+    (ev.model_ab_test, ev.MODEL_AB_TEST_SQL, ["model_a", "model_b"]),
     (ev.confusion_matrix, ev.CONFUSION_MATRIX_SQL, ["model_name"]),
     (ev.classification_report, ev.CLASSIFICATION_REPORT_SQL, ["model_name", "row_name"]),
     (ev.roc_curve, ev.ROC_CURVE_SQL, ["model_name", "threshold"]),

@@ -241,3 +241,29 @@ def voting_ensemble(scores: DataFrame, models=KNOWN_MODELS) -> DataFrame:
     return agg.select(
         "transaction_id", F.col("label").cast("int"), "ensemble_probability",
         F.when(F.col("ensemble_probability") > 0.5, 1.0).otherwise(0.0).alias("ensemble_prediction"))
+
+
+def calibration_curve(scores: DataFrame, bins: int = 10, group: str = MODEL) -> DataFrame:
+    """Mean score and observed fraud rate per score bin, with each model's calibration error."""
+    # comparing with every border avoids rounding in score * bins
+    at = sum((F.when(F.col("fraud_probability") >= b / bins, 1).otherwise(0) for b in range(1, bins)), F.lit(0))
+    curve = scores.groupBy(group, at.cast("int").alias("bin")).agg(
+        F.count(F.lit(1)).alias("tx_count"), F.avg("fraud_probability").alias("mean_probability"),
+        F.avg((F.col("label") == 1).cast("int")).alias("fraud_rate"))
+    per_model = Window.partitionBy(group)  # at most ``bins`` rows
+    gap = F.col("tx_count") * F.abs(F.col("mean_probability") - F.col("fraud_rate"))
+    return curve.withColumn("calibration_error", F.sum(gap).over(per_model) / F.sum("tx_count").over(per_model))
+
+
+def model_ab_test(scores: DataFrame, cost_fn: int = 100, cost_fp: int = 1, z: float = 1.96) -> DataFrame:
+    """Costs of every two models on the transactions both scored, and the winner if the difference is not chance."""
+    cost = (F.when((F.col("label") == 1) & (F.col("prediction") == 0.0), cost_fn)
+            .when((F.col("label") == 0) & (F.col("prediction") == 1.0), cost_fp).otherwise(0))
+    costs = scores.select("transaction_id", F.col(MODEL).alias("model_a"), cost.alias("a"))
+    pairs = costs.join(costs.withColumnsRenamed({"model_a": "model_b", "a": "b"}), "transaction_id").where("model_a < model_b")
+    diff = F.col("a") - F.col("b")
+    out = pairs.groupBy("model_a", "model_b").agg(
+        F.count(F.lit(1)).alias("transactions"), F.sum("a").alias("cost_a"), F.sum("b").alias("cost_b"),
+        F.avg(diff).alias("mean_diff"), (F.stddev_samp(diff) / F.sqrt(F.count(F.lit(1)))).alias("std_error"))
+    clear = F.abs("mean_diff") > z * F.col("std_error")
+    return out.withColumn("winner", F.when(clear, F.when(F.col("mean_diff") < 0, F.col("model_a")).otherwise(F.col("model_b"))))

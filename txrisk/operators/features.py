@@ -6,7 +6,7 @@ stateless columns, so each costs one shuffle of the transactions by card.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from txrisk.functions.amounts import amount_bin, high_amount_flag, very_low_amount_flag
@@ -112,6 +112,24 @@ def behaviour_features(df: DataFrame, spec: SliceSpec = SliceSpec(),
     return out.select(*BEHAVIOUR_COLUMNS)
 
 
+def history_snapshot(history: DataFrame, rows: int = 5) -> DataFrame:
+    """Per card, its last ``rows`` rows of ``history`` and the features that they give its next transaction.
+
+    A card's last rows are first sought per day, so no task sorts a card's whole history.
+    """
+    last = [F.desc("time_s"), F.desc("transaction_id")]
+    day = history.withColumn("_day", F.floor(F.col("time_s") / 86_400))
+    for part in (["user_id", "_day"], ["user_id"]):
+        day = day.withColumn("_r", F.row_number().over(Window.partitionBy(*part).orderBy(*last))).where(F.col("_r") <= rows)
+    listed = F.sort_array(F.collect_list(F.struct("_r", "amount", "time_since_last_trans"))).alias("_rows")
+    return day.groupBy("user_id").agg(
+        F.max("time_s").alias("last_time_s"), listed, F.avg("amount").alias("next_mean_amount"),
+        F.stddev_samp("amount").alias("next_std_amount"), F.count(F.lit(1)).alias("next_count"),
+        F.count_if(F.col("time_since_last_trans") < 3600).alias("next_short_gaps")).select(
+        "user_id", "last_time_s", F.col("_rows.amount").alias("recent_amounts"), F.col("_rows.time_since_last_trans").alias("recent_gaps"),
+        "next_mean_amount", "next_std_amount", "next_count", "next_short_gaps")
+
+
 def means_by_label(df: DataFrame, features: list[str], label: str = "label") -> DataFrame:
     """Mean of each feature per class, one feature per row (mean_normal, mean_fraud).
 

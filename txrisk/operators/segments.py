@@ -46,19 +46,26 @@ def peer_group_zscore(tx: DataFrame, holders: DataFrame) -> DataFrame:
     return out.select("transaction_id", "user_id", "segment", "peer_mean", "peer_std", z.alias("peer_zscore"))
 
 
-def merchant_risk(tx: DataFrame, prior_rate: float = 0.01, prior_weight: float = 100.0) -> DataFrame:
-    """Smoothed merchant fraud rate from earlier UTC days only.
+def earlier_fraud_rate(tx: DataFrame, key: str, prior_rate: float = 0.01, prior_weight: float = 100.0) -> DataFrame:
+    """Add tx_before, fraud_before and the smoothed fraud rate ``risk`` of ``key`` on earlier UTC days.
 
-    Counts are aggregated per (merchant, day) first; the running totals over
-    earlier days run on that small table and are joined back by (merchant, day).
+    Counts are aggregated per (key, day) first; the running totals over
+    earlier days run on that small table and are joined back by (key, day).
+    Rows without a key are left out.
     """
-    t = tx.filter(F.col("merchant_id").isNotNull()).withColumn("_day", F.to_date("ts"))
-    daily = t.groupBy("merchant_id", "_day").agg(
+    t = tx.filter(F.col(key).isNotNull()).withColumn("_day", F.to_date("ts"))
+    daily = t.groupBy(key, "_day").agg(
         F.count(F.lit(1)).alias("_n"), F.count_if(F.col("label") == 1).alias("_f"))
-    earlier = Window.partitionBy("merchant_id").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
-    daily = daily.select("merchant_id", "_day",
+    earlier = Window.partitionBy(key).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    daily = daily.select(key, "_day",
                          F.coalesce(F.sum("_n").over(earlier), F.lit(0)).cast("long").alias("tx_before"),
                          F.coalesce(F.sum("_f").over(earlier), F.lit(0)).cast("long").alias("fraud_before"))
-    out = t.join(daily, ["merchant_id", "_day"])
+    out = t.join(daily, [key, "_day"])
     risk = (F.col("fraud_before") + F.lit(prior_rate * prior_weight)) / (F.col("tx_before") + F.lit(prior_weight))
-    return out.select("transaction_id", "merchant_id", "tx_before", "fraud_before", risk.alias("merchant_risk"))
+    return out.withColumn("risk", risk).drop("_day")
+
+
+def merchant_risk(tx: DataFrame) -> DataFrame:
+    """Smoothed fraud rate of each transaction's merchant."""
+    return earlier_fraud_rate(tx, "merchant_id").select(
+        "transaction_id", "merchant_id", "tx_before", "fraud_before", F.col("risk").alias("merchant_risk"))

@@ -186,3 +186,33 @@ SELECT transaction_id, CAST(min(label) AS INTEGER) AS label, avg(fraud_probabili
   CASE WHEN avg(fraud_probability) > 0.5 THEN 1.0 ELSE 0.0 END AS ensemble_prediction
 FROM s WHERE model_name IN ('logistic_regression', 'random_forest', 'gradient_boosted_trees')
 GROUP BY transaction_id HAVING count(DISTINCT model_name) = 3"""
+
+
+def calibration_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Do predicted probabilities match observed fraud rates?"""
+    return ev.calibration_curve(_scores(spark, data_dir))
+
+
+CALIBRATION_CURVE_SQL = f"""
+WITH {_S}, c AS (
+  SELECT model_name, CAST((SELECT count(*) FROM range(1, 10) r(b) WHERE b / 10.0::DOUBLE <= fraud_probability) AS INTEGER) AS bin,
+    fraud_probability, label FROM s),
+g AS (SELECT model_name, bin, count(*) AS tx_count, avg(fraud_probability) AS mean_probability,
+        avg(CASE WHEN label = 1 THEN 1.0 ELSE 0.0 END) AS fraud_rate FROM c GROUP BY ALL)
+SELECT *, sum(tx_count * abs(mean_probability - fraud_rate)) OVER m / sum(tx_count) OVER m AS calibration_error
+FROM g WINDOW m AS (PARTITION BY model_name)"""
+
+
+def model_ab_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Is one of two models really cheaper on the transactions both scored?"""
+    return ev.model_ab_test(_scores(spark, data_dir))
+
+
+MODEL_AB_TEST_SQL = f"""
+WITH {_S}, c AS (
+  SELECT transaction_id, model_name, CASE WHEN label = 1 AND prediction = 0 THEN 100 WHEN label = 0 AND prediction = 1 THEN 1 ELSE 0 END AS cost
+  FROM s),
+p AS (SELECT a.model_name AS model_a, b.model_name AS model_b, count(*) AS transactions, sum(a.cost) AS cost_a, sum(b.cost) AS cost_b,
+        avg(a.cost - b.cost) AS mean_diff, stddev_samp(a.cost - b.cost) / sqrt(count(*)) AS std_error
+      FROM c a JOIN c b ON a.transaction_id = b.transaction_id AND a.model_name < b.model_name GROUP BY ALL)
+SELECT *, CASE WHEN abs(mean_diff) > 1.96 * std_error THEN CASE WHEN cost_a < cost_b THEN model_a ELSE model_b END END AS winner FROM p"""

@@ -14,8 +14,9 @@ from txrisk.functions.hashing import pseudo_user_id as pseudo_user_id_col
 from txrisk.operators import features as feat
 from txrisk.operators.history import per_card_history, trailing_window_totals
 from txrisk.operators.skew import SliceSpec
+from txrisk.schema import V_COLS
 from txrisk.session import job_folder
-from txrisk.sources.tables import parquet_sink, read_card_tx
+from txrisk.sources.tables import csv_scan, parquet_sink, read_card_tx
 
 HISTORY_KEYS = ["transaction_id", "user_id", "time_s"]
 
@@ -266,14 +267,49 @@ def training_feature_job(spark: SparkSession, data_dir: str, output: str | None
     or by default a fresh folder below ``spark.checkpoint.dir``), so a run
     never mixes with earlier output and removes nothing.
     """
-    output = output or job_folder(spark, "training_features")
-    table = training_feature_table(spark, data_dir, spec)
+    return _write_features(training_feature_table(spark, data_dir, spec), output or job_folder(spark, "training_features"))
+
+
+def _write_features(table: DataFrame, output: str) -> DataFrame:
+    spark = table.sparkSession
     parquet_sink(table, f"{output}/features")
     written = spark.read.parquet(f"{output}/features")
     parquet_sink(feat.means_by_label(written, feat.HEADLINE_FEATURES).coalesce(1), f"{output}/class_means")
     return written
 
 
+CSV_EXTRACT = ", ".join(["Time decimal(20,3)", *(f"{c.upper()} double" for c in V_COLS), "Amount double", "Class int"])
+
+
+def csv_feature_table(spark: SparkSession, extract: str, output: str | None = None, spec: SliceSpec = SliceSpec()) -> DataFrame:
+    """The training feature table of a CSV extract (Time, V1..V28, Amount, Class) without card ids.
+
+    Lines with equal V1..V3 count as one card. A card's lines are ordered by
+    time, then by their values; equal lines are separate transactions. Writes
+    and returns as :func:`training_feature_job` does.
+    """
+    lines = csv_scan(spark, extract, CSV_EXTRACT).select(
+        F.col("Time").cast("long").alias("time_s"), *[F.col(c.upper()).alias(c) for c in V_COLS],
+        F.col("Amount").alias("amount"), F.col("Class").alias("label"))
+    cards = lines.withColumns({
+        "user_id": pseudo_user_id_col(["v1", "v2", "v3"]), "transaction_id": F.struct(*V_COLS, "amount", "label"),
+        "merchant_id": F.lit(None).cast("long"), "ts": F.lit(None).cast("timestamp")})
+    table = feat.training_features(cards, spec).drop("transaction_id", "merchant_id", "ts")
+    return _write_features(table, output or job_folder(spark, "csv_features"))
+
+
+def card_history_snapshot(spark: SparkSession, data_dir: str, output: str | None = None, spec: SliceSpec = SliceSpec()) -> DataFrame:
+    """Each card's last five rows and the history features that its next transaction will get.
+
+    Written to a new folder, by default below ``spark.checkpoint.dir``, from
+    which live scoring can start.
+    """
+    tx = read_card_tx(spark, data_dir, HISTORY_KEYS + ["amount"], distinct=False)
+    output = output or f"{job_folder(spark, 'card_history')}/snapshot"
+    parquet_sink(feat.history_snapshot(per_card_history(tx, spec, dedupe=True)), output)
+    return spark.read.parquet(output)
+
+
 def feature_means_by_class(spark: SparkSession, data_dir: str, spec: SliceSpec = SliceSpec()) -> DataFrame:
     """Mean of the nine headline training features per class, one feature per row."""
     return feat.means_by_label(training_feature_table(spark, data_dir, spec), feat.HEADLINE_FEATURES)

@@ -47,6 +47,11 @@ def train_test_split(spark: SparkSession, data_dir: str, seed: int = SEED) -> Da
     return smp.train_test_split(tx, seed=seed).select("transaction_id", "label", "split")
 
 
+def stratified_split(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
+    """Reproducible random split with the same fraud share in both parts."""
+    return smp.stratified_split(read_card_tx(spark, data_dir, ["label"]), seed=seed).select("transaction_id", "label", "split")
+
+
 def split_fraud_rate(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     return smp.split_fraud_rate(smp.train_test_split(read_card_tx(spark, data_dir, ["label"]), seed=seed))
 

@@ -65,6 +65,16 @@ MERCHANTS = T.StructType(
 
 ALERT_LOG = T.StructType([T.StructField("line", T.StringType())])
 
+FEED_LABELS = T.StructType(
+    [
+        T.StructField("label_id", T.LongType()),
+        T.StructField("transaction_id", T.StringType()),
+        T.StructField("user_id", T.LongType()),
+        T.StructField("label", T.IntegerType()),
+        T.StructField("labelled_at", T.TimestampType()),
+    ]
+)
+
 # JSON payload of one feed message. Numbers are declared as strings so that
 # the decoder can tell a JSON number from a JSON string (see sources.messages).
 MESSAGE_FIELDS = ["transaction_id", "user_id", "timestamp", "amount"] + [
@@ -78,4 +88,6 @@ TABLE_SCHEMAS = {
     "cardholders": CARDHOLDERS,
     "merchants": MERCHANTS,
     "alert_log": ALERT_LOG,
+    "detector_log": ALERT_LOG,
+    "feed_labels": FEED_LABELS,
 }

@@ -72,6 +72,12 @@ def decode_messages(feed: DataFrame) -> DataFrame:
                        *[cols[c].alias(c) for c in DECODED_FIELDS], cols["is_corrupt"].alias("is_corrupt"))
 
 
+def first_records(feed: DataFrame) -> DataFrame:
+    """The earliest record of each distinct message value; producer retries go."""
+    first = F.min(F.struct("msg_ts", "msg_partition", "msg_offset")).alias("first")
+    return feed.where("msg_value is not null").groupBy("msg_value").agg(first).select("first.*", "msg_value")
+
+
 def encode_messages(tx: DataFrame) -> DataFrame:
     """Feed messages for replay: key = user id digits, value = UTF-8 JSON with
     transaction_id, user_id, timestamp (UTC, six fractional digits, no zone),
