@@ -47,12 +47,13 @@ def test_fraud_quartiles_within_rank_error(spark, duck):
         assert min(abs(r - p * n) for r in ranks) <= max(1, 0.01 * n)
 
 
-def test_exact_quantiles_against_sorted_values(spark):
+@pytest.mark.parametrize("ranges", [1, 30_000])
+def test_exact_quantiles_against_sorted_values(spark, ranges):
     from txrisk.operators.quantiles import exact_quantiles
-    # Group 0 is large enough for the sketch bracket, group 1 is ranked whole.
     rows = [(g, float(v)) for g in (0, 1) for v in ([5, 1, 3, 3, 3, 9, 2] if g else range(1000))]
-    rows += [(1, None)]
+    rows += [(1, None), (2, -3.0), (2, 2.0), (2, -1.5), (2, 0.0)]
     df = spark.createDataFrame(rows, "g int, x double")
-    out = {r.g: r for r in exact_quantiles(df, ["g"], "x", [0.0, 0.25, 0.5, 0.95, 1.0], accuracy=10).collect()}
+    out = {r.g: r for r in exact_quantiles(df, ["g"], "x", [0.0, 0.25, 0.5, 0.95, 1.0], ranges=ranges).collect()}
     assert out[0].n == 1000 and out[0].q250 == pytest.approx(249.75) and out[0].q950 == pytest.approx(949.05)
     assert out[1].n == 7 and out[1].q0 == 1 and out[1].q500 == 3 and out[1].q1000 == 9
+    assert (out[2].q0, out[2].q500, out[2].q1000) == (-3, -0.75, 2)

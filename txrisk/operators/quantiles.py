@@ -1,80 +1,53 @@
 """Exact quantiles without gathering a group into one task.
 
 Spark's exact ``percentile`` keeps every value of a group in one buffer, so
-the normal class (almost all rows) would sit in one task. Here:
-
-1. a mergeable sketch (``percentile_approx``, rank error <= n / accuracy)
-   brackets each needed order statistic between two values;
-2. one distributed count finds how many values lie below each bracket;
-3. only the values inside the brackets (about 10 n / accuracy rows per
-   statistic, plus ties that collapse into one row with a count) are
-   ranked exactly.
-
-Groups of at most ``10 * accuracy`` rows skip the sketch and are ranked
-whole (their size is bounded); above that the sketch's rank error (n /
-accuracy >= 10 ranks) is far inside the bracket margin (5 n / accuracy).
+the normal class (almost all rows) would sit in one task. Here equal values
+are counted first and fall into narrow ranges of values. Running totals over
+the ranges tell which of them hold the wanted ranks, and only the values of
+those ranges are ranked.
 
 Quantiles use linear interpolation at 0-based position p * (n - 1).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+#: Ranges per e-fold of 1 + |value|: each spans about 1 / 30,000 of its values' size.
+RANGES = 30_000
+
+
+def _range_of(value: Column, ranges: int) -> Column:
+    """The number of a value's range; rises with the value, NaN last."""
+    at = F.floor(F.signum(value) * F.log1p(F.abs(value)) * ranges)
+    return F.when(F.isnan(value), F.lit((1 << 63) - 1)).otherwise(at)
+
 
 def exact_quantiles(df: DataFrame, group_cols: list[str], value: str, probs: list[float],
-                    names: list[str] | None = None, accuracy: int = 1_000_000,
-                    few_groups: bool = False) -> DataFrame:
+                    names: list[str] | None = None, ranges: int = RANGES) -> DataFrame:
     """One row per group with at least one non-null ``value``: group columns,
-    ``n`` and one column per probability (named by ``names``).
-
-    ``few_groups`` declares the group count small and bounded (e.g. class
-    labels); the per-group bracket table is then broadcast to the value rows
-    instead of shuffling them on a low-cardinality key."""
+    ``n`` and one column per probability (named by ``names``)."""
     names = names or [f"q{int(round(p * 1000))}" for p in probs]
     if not group_cols:
-        one = exact_quantiles(df.withColumn("_all", F.lit(0)), ["_all"], value, probs, names, accuracy, True)
-        return one.drop("_all")
-    vals = df.select(*group_cols, F.col(value).cast("double").alias("_x")).filter(
-        F.col("_x").isNotNull())
-    margin = 5.0 / accuracy
-    # For each probability the two order statistics needed by interpolation.
-    edges = sorted({min(1.0, max(0.0, p + d)) for p in probs for d in (-margin, margin)})
-    stats = vals.groupBy(*group_cols).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx("_x", edges, accuracy).alias("_edges"))
-    pos = [F.lit(p) * (F.col("n") - 1) for p in probs]
-    small = F.col("n") <= F.lit(10 * accuracy)
-
-    def edge(p):
-        return F.col("_edges")[edges.index(min(1.0, max(0.0, p)))]
-
-    targets = stats.select(
-        *group_cols, "n", "_edges",
-        F.explode(F.array(*[
-            F.struct(F.lit(j).alias("j"), F.floor(pos[j]).cast("long").alias("r_lo"),
-                     F.ceil(pos[j]).cast("long").alias("r_hi"), (pos[j] - F.floor(pos[j])).alias("frac"),
-                     F.when(small, F.lit(float("-inf"))).otherwise(edge(probs[j] - margin)).alias("lo"),
-                     F.when(small, F.lit(float("inf"))).otherwise(edge(probs[j] + margin)).alias("hi"))
-            for j in range(len(probs))])).alias("t"))
-    targets = targets.select(*group_cols, "n", "t.*")
-    # Rows below each bracket, and the distinct values inside it with counts.
-    joined = vals.join(F.broadcast(targets) if few_groups else targets, group_cols, "inner")
-    below = joined.groupBy(*group_cols, "j").agg(
-        F.sum(F.when(F.col("_x") < F.col("lo"), 1).otherwise(0)).alias("below"))
-    inside = (joined.filter((F.col("_x") >= F.col("lo")) & (F.col("_x") <= F.col("hi")))
-              .groupBy(*group_cols, "j", "_x").agg(F.count(F.lit(1)).alias("c")))
-    w = Window.partitionBy(*group_cols, "j").orderBy("_x")
-    ranked = inside.join(below, group_cols + ["j"], "inner").withColumn(
-        "_last", F.col("below") + F.sum("c").over(w.rowsBetween(Window.unboundedPreceding, 0)) - 1)
-    ranked = ranked.withColumn("_first", F.col("_last") - F.col("c") + 1)
-    picked = ranked.join(targets.select(*group_cols, "j", "r_lo", "r_hi", "frac"), group_cols + ["j"])
-    lo_val = F.min(F.when((F.col("_first") <= F.col("r_lo")) & (F.col("_last") >= F.col("r_lo")), F.col("_x")))
-    hi_val = F.min(F.when((F.col("_first") <= F.col("r_hi")) & (F.col("_last") >= F.col("r_hi")), F.col("_x")))
-    per_j = picked.groupBy(*group_cols, "j").agg(
-        lo_val.alias("x_lo"), hi_val.alias("x_hi"), F.first("frac").alias("frac"))
-    per_j = per_j.withColumn("q", F.col("x_lo") + (F.col("x_hi") - F.col("x_lo")) * F.col("frac"))
-    wide = per_j.groupBy(*group_cols).pivot("j", list(range(len(probs)))).agg(F.first("q"))
-    out = stats.select(*group_cols, "n").join(wide, group_cols, "inner")
-    return out.select(*group_cols, "n", *[F.col(str(j)).alias(names[j]) for j in range(len(probs))])
+        return exact_quantiles(df.withColumn("_all", F.lit(0)), ["_all"], value, probs, names, ranges).drop("_all")
+    values = df.select(*group_cols, F.col(value).cast("double").alias("_x")).where("_x is not null")
+    counts = values.groupBy(*group_cols, _range_of(F.col("_x"), ranges).alias("_range"), "_x").agg(F.count(F.lit(1)).alias("_c"))
+
+    group = Window.partitionBy(*group_cols)
+    sizes = counts.groupBy(*group_cols, "_range").agg(F.sum("_c").alias("_size")).select(
+        *group_cols, "_range", "_size", F.sum("_size").over(group).alias("n"),
+        (F.sum("_size").over(group.orderBy("_range").rowsBetween(Window.unboundedPreceding, 0)) - F.col("_size")).alias("_before"))
+    # interpolation needs the values at the ranks below and above each position
+    positions = [F.lit(p) * (F.col("n") - 1) for p in probs]
+    ranks = [rank for at in positions for rank in (F.floor(at), F.ceil(at))]
+    holds = F.exists(F.array(*ranks), lambda r: (r >= F.col("_before")) & (r < F.col("_before") + F.col("_size")))
+
+    in_range = Window.partitionBy(*group_cols, "_range").orderBy("_x").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = (counts.join(sizes.where(holds), [*group_cols, "_range"])
+              .withColumn("_end", F.col("_before") + F.sum("_c").over(in_range)))
+    at_rank = lambda r: F.max(F.when((r >= F.col("_end") - F.col("_c")) & (r < F.col("_end")), F.col("_x")))
+    found = ranked.groupBy(*group_cols, "n").agg(*[at_rank(r).alias(f"_v{k}") for k, r in enumerate(ranks)])
+    return found.select(*group_cols, "n", *[
+        (F.col(f"_v{2 * j}") + (F.col(f"_v{2 * j + 1}") - F.col(f"_v{2 * j}")) * (at - F.floor(at))).alias(name)
+        for j, (at, name) in enumerate(zip(positions, names))])

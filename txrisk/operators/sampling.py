@@ -17,14 +17,17 @@ def _class_counts(df: DataFrame) -> DataFrame:
     return df.groupBy("label").agg(F.count(F.lit(1)).alias("_class_n"))
 
 
-def class_weights(df: DataFrame, weight_col: str = "weight") -> DataFrame:
-    """weight = N / (2 * rows of the same label): each class carries half the weight."""
+def label_weights(df: DataFrame, weight_col: str = "weight") -> DataFrame:
+    """Per label, N / (2 * rows of the label): each class carries half the weight."""
     counts = _class_counts(df)
     total = counts.agg(F.sum("_class_n").alias("_all"))
-    w = counts.crossJoin(total).select(
+    return counts.crossJoin(total).select(
         "label", (F.col("_all") / (F.lit(2.0) * F.col("_class_n"))).alias(weight_col))
-    # One row per label value: a bounded table.
-    return df.join(F.broadcast(w), "label", "left")
+
+
+def class_weights(df: DataFrame, weight_col: str = "weight") -> DataFrame:
+    """Add each row's class weight."""
+    return df.join(F.broadcast(label_weights(df, weight_col)), "label", "left")  # one row per label value
 
 
 def train_test_split(df: DataFrame, train_share: float = 0.8, seed: int = 42,

@@ -41,7 +41,7 @@ def peer_group_zscore(tx: DataFrame, holders: DataFrame) -> DataFrame:
     t = tx.join(seg, "user_id", "left").withColumn("segment", F.coalesce("segment", F.lit("unknown")))
     stats = t.groupBy("segment").agg(F.avg("amount").alias("peer_mean"),
                                      F.stddev_samp("amount").alias("peer_std"))
-    out = t.join(stats, "segment")
+    out = t.join(F.broadcast(stats), "segment")  # one row per peer group
     z = F.when(F.col("peer_std") > 0, (F.col("amount") - F.col("peer_mean")) / F.col("peer_std")).otherwise(F.lit(0.0))
     return out.select("transaction_id", "user_id", "segment", "peer_mean", "peer_std", z.alias("peer_zscore"))
 

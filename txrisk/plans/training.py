@@ -83,14 +83,14 @@ def prepared_inputs(spark: SparkSession, data_dir: str, folder: str | None = Non
     folder = folder or models_folder(spark, data_dir)
 
     def write(path: str) -> None:
-        rows = model_input_rows(spark, data_dir)
-        cols = ["transaction_id", "label", "split", *MODEL_INPUTS]
-        train = smp.class_weights(rows.filter(F.col("split") == "train"))
-        test = rows.filter(F.col("split") == "test").withColumn("weight", F.lit(None).cast("double"))
-        train.select(*cols, "weight").unionByName(test.select(*cols, "weight")).write.mode(
-            "errorifexists").parquet(path)
-
-    return spark.read.parquet(published(spark, f"{folder}/model_input", write))
+        model_input_rows(spark, data_dir).select(*columns).write.parquet(f"{path}/rows")
+        train = spark.read.parquet(f"{path}/rows").filter(F.col("split") == "train")
+        smp.label_weights(train).withColumn("split", F.lit("train")).write.parquet(f"{path}/weights")
+
+    columns = ["transaction_id", "label", "split", *MODEL_INPUTS]
+    path = published(spark, f"{folder}/model_input", write)
+    weights = F.broadcast(spark.read.parquet(f"{path}/weights"))  # one row per label
+    return spark.read.parquet(f"{path}/rows").join(weights, ["label", "split"], "left").select(*columns, "weight")
 
 
 def trained_model(spark: SparkSession, data_dir: str, name: str, folder: str | None = None):
