@@ -7,6 +7,7 @@ from tests.conftest import sf_dir
 from txrisk.streaming import jobs
 
 CASES = [
+    (jobs.feed_ingest_job, jobs.FEED_INGEST_JOB_SQL, ["msg_partition", "msg_offset"]),
     (jobs.dedup_messages, jobs.DEDUP_MESSAGES_SQL, ["msg_partition", "msg_offset"]),
     (jobs.sliding_velocity, jobs.SLIDING_VELOCITY_SQL, ["user_id", "window_start"]),
     (jobs.velocity_join, jobs.VELOCITY_JOIN_SQL, ["msg_partition", "msg_offset"]),
@@ -23,6 +24,16 @@ def test_matches_sql(spark, duck, duck_odd, folder, job, sql, keys):
     assert_same(job(spark, sf_dir(folder)), con.sql(sql), keys=keys, rtol=1e-9, atol=1e-6)
 
 
+def test_ingest_puts_each_record_in_one_place(spark, tmp_path):
+    out = str(tmp_path / "feed")
+    counts = {r["status"]: r["count"] for r in jobs.feed_ingest_job(spark, sf_dir(), out).groupBy("status").count().collect()}
+    clean, aside = spark.read.parquet(f"{out}/clean"), spark.read.parquet(f"{out}/quarantine")
+    assert set(counts) == {"clean", "corrupt", "incomplete", "retry"}
+    assert clean.count() == counts["clean"] and aside.count() == counts["corrupt"] + counts["incomplete"]
+    assert clean.join(aside, ["msg_partition", "msg_offset"]).isEmpty()
+    assert clean.where("day != to_date(event_ts)").isEmpty()
+
+
 def test_stage_rerun_adds_nothing(spark):
     first = jobs.sliding_velocity(spark, sf_dir()).count()
     folder = jobs.replay_folder(spark, sf_dir())

@@ -33,8 +33,8 @@ from txrisk.operators.skew import SliceSpec
 from txrisk.schema import FEED
 from txrisk.session import job_folder
 from txrisk.plans.training import best_model_name, models_folder, trained_model
-from txrisk.sources.messages import decode_messages
-from txrisk.sources.tables import input_tag, read_table, use_utc
+from txrisk.sources.messages import DECODED_FIELDS, decode_messages, decode_value
+from txrisk.sources.tables import input_tag, materialize, parquet_sink, read_table, use_utc
 from txrisk.streaming import pipelines as pl
 from txrisk.streaming.feed import (
     REPLAY_LATENESS, ensure_folder, feed_stream, path_exists, table_stream, with_control,
@@ -103,6 +103,31 @@ def dedup_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return unique_messages_table(spark, data_dir).select("msg_partition", "msg_offset", "msg_ts", "copies")
 
 
+def feed_ingest_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Land the feed in a clean typed table, each message once, and set unusable records aside.
+
+    Every record gets a status: ``corrupt`` (not a JSON object), ``retry`` (an
+    earlier record has its value), ``incomplete`` (no id, card, time or amount)
+    or ``clean``. Writes ``clean``, in folders by UTC day of the event, and
+    ``quarantine``, with the raw key and value of corrupt and incomplete records,
+    below ``output``, a new folder. Returns all records with their status.
+    """
+    output = output or job_folder(spark, "feed_ingest")
+    position = ["msg_partition", "msg_offset"]
+    first = unique_messages_table(spark, data_dir).select(*position, F.lit(True).alias("first"))
+    needed = ["transaction_id", "user_id", "event_ts", "amount"]
+    incomplete = F.exists(F.array(*[F.col(c).isNull() for c in needed]), lambda missing: missing)
+    status = (F.when(F.col("is_corrupt"), "corrupt").when(F.col("first").isNull(), "retry")
+              .when(incomplete, "incomplete").otherwise("clean"))
+    records = read_table(spark, data_dir, "tx_messages").drop("topic").withColumns(decode_value(F.col("msg_value")))
+    records = materialize(records.join(first, position, "left").withColumn("status", status), f"{output}/records")
+    clean = records.where("status = 'clean'").select(*position, "msg_ts", *DECODED_FIELDS, F.to_date("event_ts").alias("day"))
+    parquet_sink(clean, f"{output}/clean", ["day"])
+    parquet_sink(records.where("status in ('corrupt', 'incomplete')").select(*position, "msg_ts", "status", "msg_key", "msg_value"),
+                 f"{output}/quarantine")
+    return records.select(*position, "msg_ts", "status", *needed)
+
+
 def sliding_velocity_table(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = replay_folder(spark, data_dir)
     events, schema = _events_stream(spark, data_dir)
@@ -329,6 +354,13 @@ DEDUP_MESSAGES_SQL = f"""
 WITH {_KEPT}
 SELECT f.p AS msg_partition, f.o AS msg_offset, f.ts AS msg_ts, copies FROM kept"""
 
+FEED_INGEST_JOB_SQL = f"""
+WITH dec AS ({_decoded_sql()}), {_KEPT}
+SELECT msg_partition, msg_offset, msg_ts, CASE WHEN is_corrupt THEN 'corrupt' WHEN f IS NULL THEN 'retry'
+    WHEN transaction_id IS NULL OR user_id IS NULL OR event_ts IS NULL OR amount IS NULL THEN 'incomplete' ELSE 'clean' END AS status,
+  transaction_id, user_id, event_ts, amount
+FROM dec LEFT JOIN kept ON msg_partition = kept.f.p AND msg_offset = kept.f.o"""
+
 _EVENTS = f"""dec AS ({_decoded_sql()}), {_KEPT},
 ev AS (SELECT dec.* FROM dec JOIN kept ON dec.msg_partition = kept.f.p AND dec.msg_offset = kept.f.o
        WHERE dec.user_id IS NOT NULL AND dec.event_ts IS NOT NULL)"""
