@@ -23,7 +23,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from txrisk.operators.skew import SLICE, SliceSpec, assign_slices, slice_of
+from txrisk.operators.skew import SLICE, SliceSpec, assign_slices
 
 CTX = "_ctx"
 GAP_SENTINEL = 999999
@@ -228,42 +228,29 @@ def trailing_window_totals(
     id_col = id_col or spec.tiebreak
     cols = df.columns
     dec = f"decimal(38,{amount_scale})"
-    sliced = assign_slices(df, spec, keep_bounds=True)
-    real = sliced.select(
-        spec.key, SLICE, spec.time, F.col(id_col).alias("_id"), F.lit(True).alias("_real"),
-        F.lit(None).cast("string").alias("_h"),
-        F.lit(1).alias("_one"),
-        F.when(F.col(amount).isNotNull(), 1).otherwise(0).alias("_has"),
-        F.col(amount).cast(dec).alias("_amt"))
-    probes = []
-    for suffix, length in horizons.items():
-        p = F.col(spec.time) - F.lit(length)
-        probes.append(sliced.select(
-            spec.key,
-            F.when(F.col("_t0").isNull(), F.lit(0)).otherwise(
-                slice_of(p, F.col("_t0"), F.col("_width"))).alias(SLICE),
-            p.alias(spec.time), F.col(id_col).alias("_id"), F.lit(False).alias("_real"),
-            F.lit(suffix).alias("_h"),
-            F.lit(0).alias("_one"), F.lit(0).alias("_has"), F.lit(None).cast(dec).alias("_amt")))
-    allrows = real
-    for p in probes:
-        allrows = allrows.unionByName(p)
-    # A probe before a hot key's first slice has no earlier rows: C = 0.
-    allrows = allrows.filter(F.col(SLICE).isNotNull())
-    cum = _cumulative(allrows, spec, ["_one", "_has", "_amt"])
-    at = cum.select("_id", "_real", "_h", "_cum__one", "_cum__has", "_cum__amt")
-    now = at.filter(F.col("_real")).select(
-        "_id", F.col("_cum__one").alias("_c"), F.col("_cum__has").alias("_n"),
-        F.col("_cum__amt").alias("_s"))
-    earlier = at.filter(~F.col("_real")).groupBy("_id").pivot("_h", list(horizons)).agg(
-        F.first("_cum__one").alias("c"), F.first("_cum__has").alias("n"), F.first("_cum__amt").alias("s"))
-    out = df.join(now, df[id_col] == now["_id"], "inner").drop("_id")
-    out = out.join(earlier, out[id_col] == earlier["_id"], "left").drop("_id")
-    res = {}
+    # One point per row, and one per horizon at the time where its window opens.
+    points = F.array(F.struct(F.lit("").alias("h"), F.col(spec.time).alias("t")), *[
+        F.struct(F.lit(suffix).alias("h"), (F.col(spec.time) - F.lit(length)).alias("t"))
+        for suffix, length in horizons.items()])
+    own = F.col("_p.h") == ""
+    rows = df.select(spec.key, F.col(id_col).alias("_id"), F.col(amount).cast(dec).alias("_a"),
+                     F.struct(*cols).alias("_row"), F.explode(points).alias("_p")).select(
+        spec.key, "_id", F.col("_p.h").alias("_h"), F.col("_p.t").alias(spec.time),
+        F.when(own, F.col("_row")).alias("_row"),
+        F.when(own, 1).otherwise(0).alias("_one"),
+        F.when(own & F.col("_a").isNotNull(), 1).otherwise(0).alias("_has"),
+        F.when(own, F.col("_a")).alias("_amt"))
+    # A point before a hot key's first row has no earlier rows: its totals are 0.
+    rows = assign_slices(rows, spec, df).filter(F.col(SLICE).isNotNull())
+    cum = _cumulative(rows, spec, ["_one", "_has", "_amt"])
+
+    def at(h: str, name: str) -> Column:
+        return F.coalesce(F.max(F.when(F.col("_h") == h, F.col(f"_cum_{name}"))), F.lit(0))
+
+    totals = []
     for suffix in horizons:
-        c0 = F.coalesce(F.col(f"{suffix}_c"), F.lit(0))
-        n0 = F.coalesce(F.col(f"{suffix}_n"), F.lit(0))
-        s0 = F.coalesce(F.col(f"{suffix}_s"), F.lit(0).cast(dec))
-        res[f"tx_count_{suffix}"] = (F.col("_c") - c0).cast("long")
-        res[f"amount_sum_{suffix}"] = F.when(F.col("_n") - n0 > 0, (F.col("_s") - s0).cast("double"))
-    return out.withColumns(res).select(*cols, *res.keys())
+        totals += [(at("", "_one") - at(suffix, "_one")).cast("long").alias(f"tx_count_{suffix}"),
+                   F.when(at("", "_has") > at(suffix, "_has"), (at("", "_amt") - at(suffix, "_amt")).cast("double"))
+                   .alias(f"amount_sum_{suffix}")]
+    out = cum.groupBy("_id").agg(F.first("_row", ignorenulls=True).alias("_row"), *totals)
+    return out.select("_row.*", *[f"{c}_{suffix}" for suffix in horizons for c in ("tx_count", "amount_sum")])

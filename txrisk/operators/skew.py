@@ -4,20 +4,21 @@ Per-card history features are window functions partitioned by card. One
 corporate card can hold a large share of all rows, so a plain
 ``Window.partitionBy("user_id")`` would sort that share in a single task.
 ``assign_slices`` gives every row a ``_slice``: 0 for ordinary keys (their
-whole history stays together) and 1, 2, ... for consecutive time slices of a
-hot key, each holding about ``rows_per_slice`` rows. Rows at the same time
-always share a slice, so RANGE frames over time stay exact inside a slice.
-
-The hot-key table has one row per ``rows_per_slice`` input rows at most. Spark
-broadcasts it when it measures it small, and otherwise joins by key and splits
-skewed partitions.
+whole history stays together) and rising positive numbers for consecutive
+time slices of a hot key, cut so that none holds more than ``rows_per_slice``
+rows plus those of one instant. Rows at the same time always share a slice,
+so RANGE frames over time stay exact inside a slice.
+
+The tables of hot keys and cuts have about one row per ``rows_per_slice``
+input rows. Spark broadcasts them when it measures them small, and otherwise
+joins by key and splits skewed partitions.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 SLICE = "_slice"
@@ -30,8 +31,8 @@ class SliceSpec:
     key: the entity whose history is ordered (a card).
     time: an integral, ascending event-time column (seconds or microseconds).
     tiebreak: makes the order total among rows at equal time.
-    rows_per_slice: target rows per slice of a hot key; keys with more rows
-        than this are split.
+    rows_per_slice: most rows in a slice of a hot key, short of the rows of its
+        last instant; keys with more rows than this are split.
     """
 
     key: str = "user_id"
@@ -41,10 +42,8 @@ class SliceSpec:
 
 
 def hot_keys(df: DataFrame, spec: SliceSpec) -> DataFrame:
-    """Keys with more than ``rows_per_slice`` rows, with their slice width.
-
-    Columns: key, _t0 (first time), _width (time units per slice).
-    """
+    """Keys with more than ``rows_per_slice`` rows: first time (_t0) and the
+    width of equal time spans that hold ``rows_per_slice`` rows on average (_width)."""
     counts = (
         df.groupBy(spec.key)
         .agg(F.count(F.lit(1)).alias("_n"),
@@ -52,23 +51,41 @@ def hot_keys(df: DataFrame, spec: SliceSpec) -> DataFrame:
              F.max(spec.time).alias("_t1"))
         .filter(F.col("_n") > F.lit(spec.rows_per_slice))
     )
-    span = F.col("_t1") - F.col("_t0") + F.lit(1)
-    width = F.greatest(F.lit(1), F.ceil(span * F.lit(spec.rows_per_slice) / F.col("_n")))
+    span = (F.col("_t1") - F.col("_t0") + F.lit(1)).cast("double")
+    width = F.greatest(F.lit(1), F.ceil(span / (F.col("_n") / F.lit(spec.rows_per_slice))))
     return counts.select(spec.key, "_t0", width.cast("long").alias("_width"))
 
 
-def slice_of(time_col, t0_col, width_col):
-    """1-based slice index of a time within a hot key; null before its start."""
-    return F.when(time_col >= t0_col,
-                  F.floor((time_col - t0_col) / width_col) + F.lit(1)).cast("long")
+def _span(spec: SliceSpec):
+    return F.floor((F.col(spec.time) - F.col("_t0")) / F.col("_width")).cast("long")
 
 
-def assign_slices(df: DataFrame, spec: SliceSpec, keep_bounds: bool = False) -> DataFrame:
-    """Add ``_slice`` (0 for ordinary keys). """
-    hot = hot_keys(df, spec)
-    joined = df.join(hot, spec.key, "left")
-    out = joined.withColumn(
-        SLICE,
-        F.coalesce(slice_of(F.col(spec.time), F.col("_t0"), F.col("_width")), F.lit(0)).cast("long"),
-    )
-    return out if keep_bounds else out.drop("_t0", "_width")
+def busy_spans(df: DataFrame, hot: DataFrame, spec: SliceSpec) -> DataFrame:
+    """Further cuts (_cuts, times) inside the spans of hot keys that hold more
+    than ``rows_per_slice`` rows. Works on one count per key and time."""
+    times = (df.select(spec.key, spec.time).join(hot, spec.key)
+             .groupBy(spec.key, _span(spec).alias("_span"), spec.time).agg(F.count(F.lit(1)).alias("_n")))
+    earlier = Window.partitionBy(spec.key, "_span").orderBy(spec.time).rowsBetween(Window.unboundedPreceding, -1)
+    piece = F.floor(F.sum("_n").over(earlier) / F.lit(spec.rows_per_slice))
+    cuts = times.withColumn("_piece", piece).filter(F.col("_piece") > 0).groupBy(spec.key, "_span", "_piece").agg(
+        F.min(spec.time).alias("_cut"))
+    return cuts.groupBy(spec.key, "_span").agg(F.collect_list("_cut").alias("_cuts"))
+
+
+def assign_slices(df: DataFrame, spec: SliceSpec, rows: DataFrame | None = None) -> DataFrame:
+    """Add ``_slice`` to ``df``: 0 for ordinary keys, else 1 + the start of the
+    row's slice, counted from the key's first time.
+
+    ``rows`` holds the rows that the slices are balanced over, where ``df``
+    has other points in time as well; a point before a hot key's first row
+    gets a null slice.
+    """
+    rows = df if rows is None else rows
+    hot = hot_keys(rows, spec)
+    out = df.join(hot, spec.key, "left").withColumn("_span", _span(spec))
+    out = out.join(busy_spans(rows, hot, spec), [spec.key, "_span"], "left")
+    t = F.col(spec.time)
+    start = F.greatest(F.col("_t0") + F.col("_span") * F.col("_width"),
+                       F.array_max(F.filter("_cuts", lambda cut: cut <= t)))
+    slice_ = F.when(F.col("_t0").isNull(), 0).when(t >= F.col("_t0"), start - F.col("_t0") + 1)
+    return out.select(*df.columns, slice_.cast("long").alias(SLICE))
