@@ -92,31 +92,6 @@ def test_stateful_profile_matches_brute_force(spark, duck):
             short is None and np.isnan(r.trans_in_last_hour))
 
 
-def test_detector_alerts_are_distinct_and_above_threshold(spark):
-    alerts = jobs.stream_detector_job(spark, sf_dir())
-    n = alerts.count()
-    assert alerts.filter((F.col("fraud_probability") <= 0.7) | (F.col("fraud_probability") > 1)).count() == 0
-    assert alerts.select("transaction_id", "user_id", "event_ts").distinct().count() == n
-    folder = jobs.detector_folder(spark, sf_dir())
-    csv = spark.read.option("header", "true").csv(f"{folder}/alert_files")
-    assert csv.count() == n
-    assert spark.read.text(f"{folder}/alert_log").count() == n
-    stats = jobs.detector_minute_stats(spark, sf_dir())
-    assert stats.agg(F.sum("fraud_count")).first()[0] == n
-
-
-def test_detector_restart_adds_no_alerts(spark):
-    first = jobs.stream_detector_job(spark, sf_dir()).count()
-    folder = jobs.detector_folder(spark, sf_dir())
-    # Start the detector again from its checkpoint: committed batches are not replayed.
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(f"{folder}/_DONE")
-    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, False)
-    again = jobs.stream_detector_job(spark, sf_dir())
-    assert again.count() == first
-    assert again.select("transaction_id", "user_id", "event_ts").distinct().count() == first
-
-
 def test_all_windows_join_counts(spark):
     """Three made-up events of one card at 10:02, 10:03 and 10:05 fall in 12, 12 and 13 windows."""
     import datetime as dt

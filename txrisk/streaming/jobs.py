@@ -7,7 +7,9 @@ written by exactly-once file sinks, each with its own checkpoint:
                            |                               |
                            +----------(stream-stream join)-+--> velocity join
                            +--(hourly percentiles)
-                           +--(per-card state)--> history profile --> scores, alerts
+                           +--(per-card state)--> history profile
+
+The detector (:mod:`txrisk.streaming.detector`) reads the feed itself.
 
 A replay runs each stage with ``availableNow`` and then adds the
 end-of-input marker, so every window and retry session is emitted once,
@@ -23,12 +25,9 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from txrisk.functions.amounts import high_amount_flag, very_low_amount_flag
-from txrisk.functions.components import proxy_columns
-from txrisk.functions.timeparts import day_of_week, hour_of_day, unusual_hour_flag
 from txrisk.operators import models as ml
 from txrisk.operators.history import trailing_window_totals
-from txrisk.operators.monitoring import alert_log_lines, minute_stats
+from txrisk.operators.monitoring import ALERT_THRESHOLD
 from txrisk.operators.skew import SliceSpec
 from txrisk.schema import FEED
 from txrisk.session import job_folder
@@ -36,13 +35,12 @@ from txrisk.plans.training import best_model_name, models_folder, trained_model
 from txrisk.sources.messages import DECODED_FIELDS, decode_messages, decode_value
 from txrisk.sources.tables import input_tag, materialize, parquet_sink, read_table, use_utc
 from txrisk.streaming import pipelines as pl
+from txrisk.streaming.detector import Detector, start_detector
 from txrisk.streaming.feed import (
     REPLAY_LATENESS, ensure_folder, feed_stream, path_exists, table_stream, with_control,
     write_end_marker)
 from txrisk.streaming.profile import stateful_profile
-
-DATA_ORIGIN = "2026-03-02 00:00:00"
-ALERT_THRESHOLD = 0.7
+from txrisk.streaming.sinks import ALERT_COLUMNS
 
 
 def replay_folder(spark: SparkSession, data_dir: str) -> str:
@@ -186,7 +184,7 @@ def stateful_user_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     keep = ["msg_partition", "msg_offset", "msg_ts", "user_id", "event_ts", "amount"]
 
     def build(ctl):
-        return stateful_profile(pl.usable(events).select(*keep), arrival_lateness=REPLAY_LATENESS)
+        return stateful_profile(pl.usable(events).select(*keep), lateness=REPLAY_LATENESS)
 
     out = run_stage(spark, folder, "profile", build)
     return out.select("msg_partition", "msg_offset", "user_id", "event_ts", "is_late", "prev_event_ts",
@@ -237,105 +235,50 @@ def late_events(spark: SparkSession, data_dir: str, delay_seconds: int = 3600,
                       ((F.unix_micros("watermark") - F.unix_micros("event_ts")) / F.lit(1e6)).alias("lateness_s"))
 
 
-def model_inputs_from_profile(df: DataFrame, origin: str = DATA_ORIGIN) -> DataFrame:
-    """The 45 model inputs for streamed events: history from the state store
-    (missing history as 0, flagged ``cold_start``) and the stateless columns
-    of the training features, with time counted from the data set's origin."""
-    t = F.floor((F.unix_micros("event_ts") - F.unix_micros(F.to_timestamp(F.lit(origin)))) / F.lit(1e6))
-    hour = hour_of_day(t)
-    out = df.withColumns({
-        "cold_start": F.col("rolling_std_amount").isNull(),
-        "time_since_last_trans": F.col("gap_s"),
-        "rolling_mean_amount": F.coalesce("rolling_mean_amount", F.lit(0.0)),
-        "rolling_std_amount": F.coalesce("rolling_std_amount", F.lit(0.0)),
-        "trans_in_last_hour": F.coalesce("trans_in_last_hour", F.lit(0)).cast("long"),
-        "hour_of_day": hour, "day_of_week": day_of_week(t), "unusual_hour": unusual_hour_flag(hour),
-        "high_amount_flag": high_amount_flag(F.col("amount")),
-        "very_low_amount_flag": very_low_amount_flag(F.col("amount")),
-        **proxy_columns(),
-    })
-    return out.withColumns({
-        "amount_velocity_interaction": F.col("amount") * F.col("trans_in_last_hour"),
-        "risk_time_interaction": (F.col("unusual_hour") * F.col("high_amount_flag")).cast("int"),
-    })
-
-
-def score_events(model, events_with_profile: DataFrame) -> DataFrame:
-    keep = ("msg_partition", "msg_offset", "transaction_id", "user_id", "amount", "event_ts", "msg_ts")
-    return ml.score(model, model_inputs_from_profile(events_with_profile), keep=keep)
-
-
-def _alert_sinks(folder: str, threshold: float):
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+def detector_folder(spark: SparkSession, data_dir: str, model_path: str | None = None,
+                    threshold: float = ALERT_THRESHOLD, lateness: str = REPLAY_LATENESS) -> str:
+    """Where the detector keeps its outputs for this feed, model and settings."""
+    model = model_path or models_folder(spark, data_dir)
+    tag = hashlib.sha256(f"{model} {threshold!r} {lateness}".encode()).hexdigest()[:16]
+    return f"{replay_folder(spark, data_dir)}/detector-{tag}"
+
+
+def detector_replay(spark: SparkSession, data_dir: str, model_path: str | None = None,
+                    threshold: float = ALERT_THRESHOLD, lateness: str = REPLAY_LATENESS) -> Detector:
+    """The detector, run over the present feed to its end and stopped, with
+    the best saved model unless ``model_path`` names another."""
+    use_utc(spark)
+    folder = detector_folder(spark, data_dir, model_path, threshold, lateness)
+    if not path_exists(spark, f"{folder}/_DONE"):
+        name = model_path or best_model_name(spark, data_dir)
+        model = ml.load(model_path) if model_path else trained_model(spark, data_dir, name)
+        detector = start_detector(feed_stream(spark, data_dir), model, folder, name, threshold, lateness,
+                                  every="0 seconds", console=False)
         try:
-            alerts = batch.filter(F.col("fraud_probability") > F.lit(threshold)).select(
-                "transaction_id", "user_id", "amount", "fraud_probability", "event_ts",
-                "msg_partition", "msg_offset")
-            alerts.write.mode("overwrite").parquet(f"{folder}/alerts/batch_id={batch_id}")
-            if not alerts.isEmpty():
-                alerts.coalesce(1).write.mode("overwrite").option("header", "true").csv(
-                    f"{folder}/alert_files/epoch={batch_id}")
-                alert_log_lines(alerts).coalesce(1).write.mode("overwrite").text(
-                    f"{folder}/alert_log/epoch={batch_id}")
-            stats = minute_stats(batch.withColumn("_all", F.lit(1)), threshold, group=["_all"], ts="event_ts")
-            stats.drop("_all").withColumn("_n_risk", F.col("avg_risk_score") * F.col("total_transactions")).write.mode(
-                "overwrite").parquet(f"{folder}/minute_partials/batch_id={batch_id}")
+            detector.catch_up()
         finally:
-            batch.unpersist()
-    return sink
+            detector.stop()
+        _mark_done(spark, f"{folder}/_DONE")
+    return Detector(spark, folder, {})
 
 
-def detector_folder(spark: SparkSession, data_dir: str, model_path: str | None = None,
-                    threshold: float = ALERT_THRESHOLD) -> str:
-    """Where the detector keeps its outputs for this feed, model and threshold."""
-    model = model_path or models_folder(spark, data_dir)
-    tag = hashlib.sha256(f"{model} {threshold!r}".encode()).hexdigest()[:16]
-    return f"{replay_folder(spark, data_dir)}/detector-{tag}"
+def live_detector_job(spark: SparkSession, data_dir: str, model_path: str | None = None,
+                      threshold: float = ALERT_THRESHOLD, lateness: str = "1 hour") -> DataFrame:
+    """Every event of the feed with its fraud probability, as the live detector
+    (:func:`txrisk.streaming.detector.start_detector`) scores it."""
+    return detector_replay(spark, data_dir, model_path, threshold, lateness).scores()
 
 
 def stream_detector_job(spark: SparkSession, data_dir: str, model_path: str | None = None,
                         threshold: float = ALERT_THRESHOLD) -> DataFrame:
-    """Score the feed with the best saved model and deliver alerts.
-
-    Per micro-batch (written under the batch id, so a replayed batch
-    overwrites its own output): alert rows, one CSV of alerts when there are
-    any, alert-log lines, and per-minute partial statistics that
-    :func:`detector_minute_stats` combines into the current table.
-    Returns every alert: one row per distinct message scored above the threshold.
-    """
-    folder = detector_folder(spark, data_dir, model_path, threshold)
-    if model_path is None:
-        model = trained_model(spark, data_dir, best_model_name(spark, data_dir))
-    else:
-        model = ml.load(model_path)
-    events, _ = _events_stream(spark, data_dir)
-    done = f"{folder}/_DONE"
-    if not path_exists(spark, done):
-        keep = ["msg_partition", "msg_offset", "msg_ts", "transaction_id", "user_id", "event_ts", "amount",
-                *[f"v{i}" for i in range(1, 29)]]
-        profiled = stateful_profile(pl.usable(events).select(*keep), arrival_lateness=REPLAY_LATENESS)
-        scored = score_events(model, profiled)
-        q = (scored.writeStream.foreachBatch(_alert_sinks(folder, threshold))
-             .option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start())
-        q.awaitTermination()
-        _mark_done(spark, done)
-    return spark.read.parquet(f"{folder}/alerts").select(
-        "transaction_id", "user_id", "amount", "fraud_probability", "event_ts")
+    """The alerts of a replay that leaves no event out, however late: one row
+    per distinct message scored above the threshold."""
+    return detector_replay(spark, data_dir, model_path, threshold).scores().where("is_fraud = 1").select(*ALERT_COLUMNS)
 
 
 def detector_minute_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The detector's per-minute statistics, combined from its micro-batches
-    (runs the detector replay first if it has not run)."""
-    stream_detector_job(spark, data_dir)
-    parts = spark.read.parquet(f"{detector_folder(spark, data_dir)}/minute_partials")
-    agg = parts.groupBy("window_start", "window_end").agg(
-        F.sum("total_transactions").alias("total_transactions"), F.sum("fraud_count").alias("fraud_count"),
-        F.sum("_n_risk").alias("_n_risk"), F.sum("total_amount").alias("total_amount"),
-        F.sum("fraud_amount").alias("fraud_amount"))
-    return agg.select("window_start", "window_end", "total_transactions", "fraud_count",
-                      (F.col("_n_risk") / F.col("total_transactions")).alias("avg_risk_score"),
-                      "total_amount", "fraud_amount")
+    """Per-minute statistics kept by the detector over that replay."""
+    return detector_replay(spark, data_dir).minute_stats().drop("model_name")
 
 
 # SQL statements of the same results over the raw feed table, for checks.
