@@ -13,9 +13,11 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from txrisk.functions.hashing import uniform01
+from txrisk.operators.evaluation import roc_auc, score_table
 from txrisk.operators.features import MODEL_INPUTS
 
 MODEL_NAMES = ("logistic_regression", "random_forest", "gradient_boosted_trees")
@@ -101,3 +103,36 @@ def log_odds(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """The logistic model's raw margin for each row (for checking contributions)."""
     out = model.transform(rows)
     return out.select("transaction_id", vector_to_array("rawPrediction")[1].alias("log_odds"))
+
+
+def random_places(rows: DataFrame, salt: str, id_col: str = "transaction_id", buckets: int = 1 << 16) -> DataFrame:
+    """Number the rows 1, 2, ... in a random order that only their ids and
+    ``salt`` decide (``_place``). Rows are ranked within narrow ranges of a
+    hash, so no task orders them all."""
+    rows = rows.withColumn("_u", uniform01(F.col(id_col), salt)).withColumn("_b", F.floor(F.col("_u") * buckets))
+    before = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)  # one row per bucket
+    carried = rows.groupBy("_b").agg(F.count(F.lit(1)).alias("_n")).select(
+        "_b", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    within = F.row_number().over(Window.partitionBy("_b").orderBy("_u", id_col))
+    return rows.withColumn("_r", within).join(F.broadcast(carried), "_b").withColumn(
+        "_place", F.col("_r") + F.col("_before")).drop("_u", "_b", "_r", "_before")
+
+
+def permutation_importance(model: PipelineModel, rows: DataFrame, seed: int = 42, inputs=MODEL_INPUTS) -> DataFrame:
+    """Per input: ROC AUC of ``model`` on ``rows``, the same after the input's
+    values are shuffled among the rows, the loss, and its rank.
+
+    Two random orders pair each row with another that lends it a value, so each
+    value is kept as often as it was and one join serves all inputs.
+    """
+    own = random_places(rows.select("transaction_id", "label", *inputs), f"{seed}-own")
+    lent = random_places(rows.select("transaction_id", F.struct(*inputs).alias("_lent")), f"{seed}-lent")
+    pairs = own.join(lent.select("_place", "_lent"), "_place")
+    varied = pairs.withColumn("feature", F.explode(F.array(*[F.lit(c) for c in ("", *inputs)]))).select(
+        "feature", "label",
+        *[F.when(F.col("feature") == c, F.col("_lent")[c]).otherwise(F.col(c)).alias(c) for c in inputs])
+    auc = roc_auc(score_table(score(model, varied, keep=("feature", "label")), group="feature"), "feature")
+    base = F.max(F.when(F.col("feature") == "", F.col("roc_auc"))).over(Window.partitionBy())  # one row per input
+    out = auc.withColumn("base_auc", base).where("feature != ''").withColumn("importance", F.col("base_auc") - F.col("roc_auc"))
+    rank = F.row_number().over(Window.orderBy(F.col("importance").desc(), "feature"))
+    return out.select("feature", "base_auc", F.col("roc_auc").alias("permuted_auc"), "importance", rank.alias("rank"))

@@ -93,15 +93,19 @@ def prepared_inputs(spark: SparkSession, data_dir: str, folder: str | None = Non
     return spark.read.parquet(f"{path}/rows").join(weights, ["label", "split"], "left").select(*columns, "weight")
 
 
-def trained_model(spark: SparkSession, data_dir: str, name: str, folder: str | None = None):
-    """Fit ``name`` on the weighted training split once, save it, and load it."""
+def saved_model_path(spark: SparkSession, data_dir: str, name: str, folder: str | None = None) -> str:
+    """Where ``name``, fitted once on the weighted training split, is saved."""
     folder = folder or models_folder(spark, data_dir)
 
     def write(path: str) -> None:
         train = prepared_inputs(spark, data_dir, folder).filter(F.col("split") == "train")
         ml.save(ml.fit(train, name, SEED), path)
 
-    return ml.load(published(spark, f"{folder}/{name}", write))
+    return published(spark, f"{folder}/{name}", write)
+
+
+def trained_model(spark: SparkSession, data_dir: str, name: str, folder: str | None = None):
+    return ml.load(saved_model_path(spark, data_dir, name, folder))
 
 
 def _test_scores(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -208,6 +212,13 @@ def partial_dependence(spark: SparkSession, data_dir: str, feature: str = "amoun
         F.col("grid_index").cast("int"), "value", "mean_probability")
 
 
+def permutation_importance(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
+    """How much ranking quality the best saved model loses on the test split
+    when one input's values are shuffled among the rows, for each input."""
+    model = trained_model(spark, data_dir, best_model_name(spark, data_dir))
+    return ml.permutation_importance(model, prepared_inputs(spark, data_dir).where("split = 'test'"), seed)
+
+
 def cross_validate(spark: SparkSession, data_dir: str, folds: int = 3) -> DataFrame:
     """k-fold cross-validation of the weighted logistic regression over a
     small grid of regularisation settings on the training split. Folds are a
