@@ -4,50 +4,44 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txrisk.session import ship_package
 
 
-def psi_kl(base: DataFrame, current: DataFrame, features: list[str], bins: int = 10,
+def psi_kl(rows: DataFrame, base: Column, current: Column, features: list[str], bins: int = 10,
            floor: float = 0.0001) -> DataFrame:
-    """Population stability index and KL divergence per feature on ``bins``
-    equal-width bins of the base period's range (shares floored at ``floor``).
+    """Population stability index and KL divergence per feature between the
+    rows where ``base`` holds and those where ``current`` does, on ``bins``
+    equal-width bins of the base rows' range (shares floored at ``floor``).
 
-    Both periods are unpivoted to (feature, value) and counted per bin in one
-    aggregation; the per-feature ranges are a one-row-per-feature table.
+    One pass finds the ranges, one counts the bins; features without a base
+    value are left out. A bin empty in both periods adds nothing.
     """
-    def longform(df, period):
-        return df.select(F.lit(period).alias("period"), F.explode(F.array(*[
-            F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("x")) for f in features])).alias("v")
-        ).select("period", "v.feature", "v.x").filter(F.col("x").isNotNull())
-
-    both = longform(base, "base").unionByName(longform(current, "current"))
-    rng = both.filter(F.col("period") == "base").groupBy("feature").agg(
-        F.min("x").alias("lo"), F.max("x").alias("hi"))
-    raw = F.when(F.col("hi") > F.col("lo"),
-                 F.floor(F.lit(float(bins)) * (F.col("x") - F.col("lo")) / (F.col("hi") - F.col("lo"))) + 1
-                 ).otherwise(F.lit(1))
-    b = F.least(F.greatest(raw, F.lit(1)), F.lit(bins)).cast("int")
-    counts = both.join(F.broadcast(rng), "feature").groupBy("feature", "period", b.alias("bin")).agg(
-        F.count(F.lit(1)).alias("n"))
-    totals = counts.groupBy("feature", "period").agg(F.sum("n").alias("total"))
-    grid = rng.select("feature").withColumn("bin", F.explode(F.sequence(F.lit(1), F.lit(bins))))
-    shares = {}
-    for period in ("base", "current"):
-        c = counts.filter(F.col("period") == period).join(
-            totals.filter(F.col("period") == period).drop("period"), "feature")
-        shares[period] = c.select("feature", "bin", (F.col("n") / F.col("total")).alias(f"p_{period}"))
-    g = grid.join(shares["base"], ["feature", "bin"], "left").join(shares["current"], ["feature", "bin"], "left")
-    pb = F.greatest(F.coalesce("p_base", F.lit(0.0)), F.lit(floor))
-    pc = F.greatest(F.coalesce("p_current", F.lit(0.0)), F.lit(floor))
-    g = g.select("feature", (pc - pb) * F.log(pc / pb), pc * F.log(pc / pb)).toDF("feature", "_psi", "_kl")
-    res = g.groupBy("feature").agg(F.sum("_psi").alias("psi"), F.sum("_kl").alias("kl"))
-    rows = totals.groupBy("feature").pivot("period", ["base", "current"]).agg(F.first("total"))
-    rows = rows.select("feature", F.coalesce("base", F.lit(0)).cast("long").alias("base_rows"),
-                       F.coalesce("current", F.lit(0)).cast("long").alias("current_rows"))
-    return res.join(rows, "feature").select("feature", "base_rows", "current_rows", "psi", "kl")
+    rows = rows.where(base | current)
+    ranges = rows.where(base).agg(*[f(F.col(c).cast("double")).alias(f"_{n}_{c}")
+                                    for c in features for n, f in (("lo", F.min), ("hi", F.max))])
+
+    def bin_of(c: str) -> Column:
+        x, lo, hi = F.col(c).cast("double"), F.col(f"_lo_{c}"), F.col(f"_hi_{c}")
+        raw = F.when(hi > lo, F.floor(F.lit(float(bins)) * (x - lo) / (hi - lo)) + 1).otherwise(F.lit(1))
+        return F.when(x.isNotNull() & lo.isNotNull(), F.least(F.greatest(raw, F.lit(1)), F.lit(bins)).cast("int"))
+
+    cells = F.explode(F.array(*[F.struct(F.lit(c).alias("feature"), bin_of(c).alias("bin")) for c in features]))
+    counts = rows.crossJoin(F.broadcast(ranges)).select(  # ranges: one row
+        base.alias("_base"), current.alias("_current"), cells.alias("c")).where("c.bin is not null").groupBy(
+        "c.feature", "c.bin").agg(F.count_if("_base").alias("_nb"), F.count_if("_current").alias("_nc"))
+    of_feature = Window.partitionBy("feature")
+    counts = counts.withColumns({"_tb": F.sum("_nb").over(of_feature), "_tc": F.sum("_nc").over(of_feature)})
+
+    def share(n: str, total: str) -> Column:
+        return F.greatest(F.when(F.col(total) > 0, F.col(n) / F.col(total)).otherwise(0.0), F.lit(floor))
+
+    pb, pc = share("_nb", "_tb"), share("_nc", "_tc")
+    return counts.groupBy("feature").agg(
+        F.sum("_nb").alias("base_rows"), F.sum("_nc").alias("current_rows"),
+        F.sum((pc - pb) * F.log(pc / pb)).alias("psi"), F.sum(pc * F.log(pc / pb)).alias("kl"))
 
 
 def _moments(ref: DataFrame, cols: list[str], mu: np.ndarray) -> tuple[int, np.ndarray]:

@@ -112,10 +112,9 @@ def drift_psi_kl(spark: SparkSession, data_dir: str) -> DataFrame:
     tx = read_card_tx(spark, data_dir, ["ts"] + DRIFT_FEATURES)
 
     def period(bounds):
-        return tx.filter((F.col("ts") >= F.to_timestamp(F.lit(bounds[0])))
-                         & (F.col("ts") < F.to_timestamp(F.lit(bounds[1]))))
+        return (F.col("ts") >= F.to_timestamp(F.lit(bounds[0]))) & (F.col("ts") < F.to_timestamp(F.lit(bounds[1])))
 
-    return drift.psi_kl(period(BASE_WEEK), period(LAST_WEEK), DRIFT_FEATURES)
+    return drift.psi_kl(tx, period(BASE_WEEK), period(LAST_WEEK), DRIFT_FEATURES)
 
 
 def _drift_sql() -> str:
