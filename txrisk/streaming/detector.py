@@ -61,11 +61,14 @@ def new_events(feed: DataFrame, lateness: str) -> DataFrame:
     known by their hash until the watermark passes their event time, after
     which they are late and left out themselves.
     """
+    # Spread before decoding, so that a feed of few files or topic partitions is decoded on all cores.
+    records = feed.where("msg_value is not null").select(
+        "msg_partition", "msg_offset", "msg_ts", "msg_value", F.sha2("msg_value", 256).alias("value_hash"))
+    first = records.repartition("value_hash").mapInArrow(_earliest_copies, records.schema)
     cols = decode_value(F.col("msg_value"))
-    events = usable(feed.select("msg_partition", "msg_offset", "msg_ts", F.sha2("msg_value", 256).alias("value_hash"),
-                                *[cols[c].alias(c) for c in DECODED_FIELDS]))
-    first = events.repartition("value_hash").mapInArrow(_earliest_copies, events.schema)
-    return first.withWatermark("event_ts", lateness).dropDuplicates(["value_hash", "event_ts"]).drop("value_hash")
+    events = usable(first.select("msg_partition", "msg_offset", "msg_ts", "value_hash",
+                                 *[cols[c].alias(c) for c in DECODED_FIELDS]))
+    return events.withWatermark("event_ts", lateness).dropDuplicates(["value_hash", "event_ts"]).drop("value_hash")
 
 
 def model_inputs_from_profile(df: DataFrame, origin: str = DATA_ORIGIN) -> DataFrame:
