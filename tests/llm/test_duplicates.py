@@ -108,6 +108,28 @@ def test_a_repeated_passage_stays_once(spark):
     assert substring_dedup.remove_repeats(docs.limit(0)).count() == 0
 
 
+def test_every_repeated_passage_goes_whole(spark):
+    rng = np.random.default_rng(21)
+    text = lambda n: " ".join(invented_words(rng, n))
+    passages = [text(60)[:230 + k % 70] for k in range(400)]
+    rows = [(k, f"{text(30)} <{k}>{p}<{k}> {text(30)}") for k, p in enumerate(passages)]
+    rows += [(k + 1000, f"{text(30)} ({k}){p}({k}) {text(30)}") for k, p in enumerate(passages)]
+    found = {r.doc_id: r.text for r in substring_dedup.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    for k, passage in enumerate(passages):
+        assert found[k] == rows[k][1]
+        assert found[k + 1000] == rows[k + 400][1].replace(passage, "")
+
+
+def test_texts_that_share_an_id_lose_only_their_own_passages(spark):
+    rng = np.random.default_rng(23)
+    text = lambda n: " ".join(invented_words(rng, n))
+    passage, other = text(60), text(150)
+    rows = [(1, passage), (2, f"{text(40)} {passage}"), (2, other), (3, "=" * 900), (4, "=" * 900)]
+    found = substring_dedup.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {passage, other} < {r.text for r in found} and rows[1][1] not in {r.text for r in found}
+    assert [r.text for r in found if r.doc_id == 4] == [""]
+
+
 def test_texts_without_an_id_lose_only_their_own_passages(spark):
     rng = np.random.default_rng(14)
     text = lambda n: " ".join(invented_words(rng, n))

@@ -1,21 +1,29 @@
-"""Remove repeated passages by content-defined chunks.
+"""Remove repeated passages, found by windows at content-defined chunk borders.
 
 A gear rolling hash over each text's bytes sets the chunk borders, so borders
-move with the text and an insertion changes only the chunks around it. Equal
-chunks are found by digest; the first occurrence, by document and position,
-stays. A later one goes if it lies in a run of repeated chunks of ``MIN_RUN``
-bytes or more, which spares short common lines.
+move with the text and an insertion changes only the chunks around it. From
+every border on, a window of ``MIN_RUN`` characters is looked up by digest; the
+first occurrence, by document and position, stays. A later one goes, and so
+does the text next to it, character by character, as far as it also equals the
+text next to the first occurrence. So whatever is cut lies in a passage of
+``MIN_RUN`` characters or more that stands as a whole at an earlier place, which
+spares short common lines, also several in a row.
+
+A border comes at least every ``SPAN`` bytes and depends on the text around it
+only, so no repeated passage of ``MIN_RUN + SPAN`` characters or more is missed.
+Shorter ones go if a border lies in the right place.
 
 Defined results: a null text stays null, an empty one empty; texts without a
 repeated passage are returned unchanged; positions count characters; texts
-without an id come after all others; of
-repeated rows with one doc_id none is earlier than the other, so what they
-share stays unless an earlier document has it.
+without an id come after all others; different texts that share an id are
+told apart and ordered by a hash; of repeated rows, the same text under the
+same id, none is earlier than the other, so what they share stays unless an
+earlier document has it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +33,11 @@ from pyspark.sql import functions as F
 from txrisk.llm.common import read_texts, written
 from txrisk.session import ship_package
 
-MIN_CHUNK, MAX_CHUNK, CUT_BITS = 12, 256, 5
 MIN_RUN = 120
+#: Any so many positions in a row hold a chunk border.
+SPAN = 80
+#: Bytes that the gear state depends on.
+GEAR_BYTES = 16
 #: Texts without an id are told apart by numbers from here on.
 NO_ID = 1 << 62
 #: One random 16-bit number a byte value, the same in every task.
@@ -47,99 +58,155 @@ def gear_hash(data: np.ndarray) -> np.ndarray:
     return state
 
 
-def chunk_ends(data: np.ndarray) -> list[int]:
-    """End offsets of a text's chunks; no character is cut."""
-    inside = (data & 0xC0) == 0x80
+def _sliding(best: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
+    """``best`` of every ``width`` values in a row."""
+    done = 1
+    while done < width:
+        step = min(done, width - done)
+        values = best(values[:-step], values[step:])
+        done += step
+    return values
+
 
-    def whole(at: int) -> int:
-        while at < len(data) and inside[at]:
-            at += 1
-        return at
+def chunk_ends(data: np.ndarray) -> list[int]:
+    """End offsets of a text's chunks; no character is cut.
 
-    cuts = np.flatnonzero(gear_hash(data) >> np.uint16(16 - CUT_BITS) == 0) + 1
-    padded = np.append(inside, [False] * 4)
+    A chunk begins where the gear state is the least of some ``SPAN`` in a row.
+    """
+    state = gear_hash(data)[GEAR_BYTES - 1:]
+    if len(state) < SPAN:
+        return [len(data)]
+    least = np.pad(_sliding(np.minimum, state, SPAN), SPAN - 1)
+    cuts = np.flatnonzero(state == _sliding(np.maximum, least, SPAN))
+    inside = np.append((data & 0xC0) == 0x80, False)
     for _ in range(3):
-        cuts += padded[cuts]
-    ends, last = [], 0
-    for cut in [*cuts.tolist(), len(data)]:
-        while cut - last > MAX_CHUNK:
-            last = whole(last + MAX_CHUNK)
-            ends.append(last)
-        if cut - last >= MIN_CHUNK:
-            ends.append(cut)
-            last = cut
-    if last < len(data):
-        ends.append(len(data))
-    return ends
-
-
-def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    from xxhash import xxh3_64_intdigest
-
-    for batch in batches:
-        parts: list[tuple] = []
-        held = 0
-        for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-            raw = (text.as_py() or "").encode()
-            if not raw:
-                continue
-            data = np.frombuffer(raw, dtype=np.uint8)
-            ends = chunk_ends(data)
-            starts = [0, *ends[:-1]]
-            digests = np.array([xxh3_64_intdigest(raw[a:b]) for a, b in zip(starts, ends)], dtype=np.uint64).view(np.int64)
-            characters = np.append(0, np.cumsum((data & 0xC0) != 0x80, dtype=np.int32))
-            parts.append((np.full(len(ends), doc_id), digests,
-                          characters[starts], characters[ends]))
-            held += len(ends)
-            if held > 200_000:
-                yield _chunk_rows(parts)
-                parts, held = [], 0
-        if parts:
-            yield _chunk_rows(parts)
-
-
-def _chunk_rows(parts: list[tuple]) -> pa.RecordBatch:
-    types = (pa.int64(), pa.int64(), pa.int32(), pa.int32())
-    return pa.RecordBatch.from_arrays([pa.array(np.concatenate(c), t) for c, t in zip(zip(*parts), types)],
-                                      names=["doc_id", "digest", "start", "end"])
-
-
-def _place() -> Column:
-    """A text's place in the order of documents."""
-    return F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text").bitwiseAND(NO_ID - 1) + NO_ID)
-
-
-def repeated_spans(docs: DataFrame, min_run: int = MIN_RUN) -> DataFrame:
-    """(doc_id, spans): the repeated passages of each document that has any, as sorted (start, end).
-
-    ``doc_id`` is the document's place in the order: its id, or a number past all ids.
+        cuts += inside[cuts]
+    return [*np.unique(cuts[cuts > 0]).tolist(), len(data)]
+
+
+def _windows(length: int):
+    """Digests of the ``length`` characters from each chunk border on."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from xxhash import xxh3_64_intdigest
+
+        for batch in batches:
+            rows: list[tuple] = []
+            for doc_id, version, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
+                raw = text.as_py().encode()
+                data = np.frombuffer(raw, dtype=np.uint8)
+                characters = np.append(np.flatnonzero((data & 0xC0) != 0x80), len(data))
+                starts = np.searchsorted(characters, [0, *chunk_ends(data)[:-1]])
+                starts = starts[starts + length < len(characters)]
+                places = zip(starts.tolist(), [*starts[1:].tolist(), len(data)],
+                             characters[starts].tolist(), characters[starts + length].tolist())
+                last, last_start = None, 0
+                for start, following, a, b in places:
+                    digest = xxh3_64_intdigest(raw[a:b])
+                    if digest == last and following - last_start <= SPAN:
+                        continue  # one character or a short pattern over and over
+                    last, last_start = digest, start
+                    rows.append((doc_id, version, digest, start))
+                if len(rows) > 200_000:
+                    yield _window_rows(rows)
+                    rows = []
+            if rows:
+                yield _window_rows(rows)
+    return run
+
+
+def _window_rows(rows: list[tuple]) -> pa.RecordBatch:
+    doc_id, version, digest, start = zip(*rows)
+    return pa.RecordBatch.from_arrays(
+        [pa.array(doc_id, pa.int64()), pa.array(version, pa.int32()),
+         pa.array(np.array(digest, dtype=np.uint64).view(np.int64)), pa.array(start, pa.int32())],
+        names=["doc_id", "version", "digest", "start"])
+
+
+def _place() -> list[Column]:
+    """A text's place in the order of documents: its id, or a number past all ids, and a hash."""
+    return [F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text").bitwiseAND(NO_ID - 1) + NO_ID), F.hash("text")]
+
+
+def _before(text: Column, at: Column) -> Column:
+    """The ``SPAN`` characters before a position, the nearest first."""
+    return F.reverse(F.substring(text, F.greatest(at - SPAN, F.lit(0)) + 1, F.least(at, F.lit(SPAN))))
+
+
+def _after(text: Column, at: Column) -> Column:
+    return F.substring(text, at + 1, F.lit(SPAN))
+
+
+def _shared(a: Column, b: Column) -> Column:
+    """How many characters two texts of at most ``SPAN`` characters have in common from their start on."""
+    shorter = F.least(F.length(a), F.length(b))
+    steps = F.array(*(F.lit(1 << k) for k in reversed(range(SPAN.bit_length()))))
+    return F.aggregate(steps, F.lit(0), lambda n, step: F.when(
+        (n + step <= shorter) & (F.substring(a, F.lit(1), n + step) == F.substring(b, F.lit(1), n + step)), n + step).otherwise(n))
+
+
+def repeated_edges(docs: DataFrame, min_run: int = MIN_RUN) -> DataFrame:
+    """(doc_id, version, starts, ends): where each document's runs of repeated windows start and end.
+
+    Both are sorted arrays of (at, beyond); ``beyond`` is the text that follows
+    at the first occurrence, outwards from the run. ``doc_id`` and ``version``
+    are the document's place in the order.
     """
     ship_package(docs.sparkSession)
-    chunks = written(docs.select(_place().alias("doc_id"), "text").mapInArrow(
-        _chunks, "doc_id bigint, digest bigint, start int, end int"), "chunks")
-    firsts = (chunks.groupBy("digest").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("copies"))
+    doc_id, version = _place()
+    texts = docs.select(doc_id.alias("doc_id"), version.alias("version"), "text").where(F.length("text") >= min_run)
+    windows = texts.mapInArrow(_windows(min_run), "doc_id bigint, version int, digest bigint, start int")
+    place = F.struct("doc_id", "version", "start")
+    firsts = (windows.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("copies"))
               .where("copies > 1").drop("copies"))
-    later = (chunks.join(firsts, "digest").where(F.struct("doc_id", "start") > F.col("first"))
-             .select("doc_id", "start", "end").distinct())
-    in_order = Window.partitionBy("doc_id").orderBy("start")
-    runs = (later.withColumn("begins", F.when(F.lag("end").over(in_order) == F.col("start"), 0).otherwise(1))
-            .withColumn("run", F.sum("begins").over(in_order))
-            .groupBy("doc_id", "run").agg(F.min("start").alias("start"), F.max("end").alias("end"))
-            .where(F.col("end") - F.col("start") >= min_run))
-    return runs.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
+    later = (windows.join(firsts, "digest").where(place > F.col("first"))
+             .select("doc_id", "version", "start", "first").distinct())
+    in_order = Window.partitionBy("doc_id", "version").orderBy("start")
+    runs = (later.withColumn("begins", F.when(F.lag("start").over(in_order) + min_run >= F.col("start"), 0).otherwise(1))
+            .withColumn("run", F.sum("begins").over(in_order)).groupBy("doc_id", "version", "run")
+            .agg(F.min(F.struct("start", "first")).alias("head"), F.max(F.struct("start", "first")).alias("tail")))
+
+    def edge(window: str, ends: bool) -> Column:
+        shift = min_run if ends else 0
+        first = F.col(f"{window}.first")
+        return F.struct(F.lit(ends).alias("ends"), (F.col(f"{window}.start") + shift).alias("at"), first["doc_id"].alias("first_id"),
+                        first["version"].alias("first_version"), (first["start"] + shift).alias("first_at"))
+
+    edges = written(runs.select("doc_id", "version", F.inline(F.array(edge("head", False), edge("tail", True)))), "repeat-edges")
+    wanted = edges.groupBy("first_id", "first_version").agg(F.collect_set(F.struct("ends", "first_at")).alias("wanted"))
+    beyond = (texts.withColumnsRenamed({"doc_id": "first_id", "version": "first_version"})
+              .join(wanted, ["first_id", "first_version"])
+              .select("first_id", "first_version", F.inline(F.transform("wanted", lambda w: F.struct(
+                  w["ends"].alias("ends"), w["first_at"].alias("first_at"),
+                  F.when(w["ends"], _after(F.col("text"), w["first_at"])).otherwise(_before(F.col("text"), w["first_at"])).alias("beyond"))))))
+    found = edges.join(beyond, ["first_id", "first_version", "ends", "first_at"])
+    side = lambda ends: F.sort_array(F.collect_set(F.when(F.col("ends") == ends, F.struct("at", "beyond"))))
+    return found.groupBy("doc_id", "version").agg(side(False).alias("starts"), side(True).alias("ends"))
 
 
 def remove_repeats(docs: DataFrame, min_run: int = MIN_RUN) -> DataFrame:
     """``docs`` with repeated passages cut from ``text``, and a column ``removed_spans`` (null: none)."""
-    spans = repeated_spans(docs, min_run).select(F.col("doc_id").alias("__id"), F.col("spans").alias("__spans"))
-    cut, text = F.col("__spans"), F.col("text")
+    edges = repeated_edges(docs, min_run).toDF("__id", "__version", "__starts", "__ends")
+    doc_id, version = _place()
+    others = [c for c in docs.columns if c not in ("text", "removed_spans")]
+    text = F.col("text")
+    joined = docs.join(edges, (doc_id == F.col("__id")) & (version == F.col("__version")), "left")
+
+    def with_own(edges: str, own: Callable[[Column, Column], Column]) -> Column:
+        """The edges with the document's own text beside them, cut out once for all comparisons."""
+        return F.transform(edges, lambda e: F.struct(e["at"].alias("at"), e["beyond"].alias("beyond"), own(text, e["at"]).alias("own")))
+
+    extended = joined.select(*others, "text", F.zip_with(with_own("__starts", _before), with_own("__ends", _after), lambda s, e: F.struct(
+        (s["at"] - _shared(s["own"], s["beyond"])).alias("start"),
+        (e["at"] + _shared(e["own"], e["beyond"])).alias("end"))).alias("__wide"))
+    wide = F.col("__wide")  # neighbours may overlap now
+    spans = extended.select(*others, "text", F.transform(wide, lambda s, i: F.struct(
+        F.greatest(s["start"], F.get(wide, i - 1)["end"]).alias("start"), s["end"].alias("end"))).alias("__spans"))
+    cut = F.col("__spans")
     whole = F.struct(F.lit(0).alias("start"), F.lit(0).alias("end"))
     kept = F.transform(F.concat(F.array(whole), cut), lambda s, i: F.substring(
         text, s["end"] + 1, F.coalesce(F.get(cut, i)["start"], F.length(text)) - s["end"]))
-    joined = docs.join(spans, _place() == F.col("__id"), "left")
-    others = [c for c in docs.columns if c not in ("text", "removed_spans")]
-    return joined.select(*others, F.when(cut.isNull(), text).otherwise(F.array_join(kept, "")).alias("text"),
-                         cut.alias("removed_spans"))
+    return spans.select(*others, F.when(cut.isNull(), text).otherwise(F.array_join(kept, "")).alias("text"),
+                        cut.alias("removed_spans"))
 
 
 def deduplicated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
