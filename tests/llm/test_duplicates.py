@@ -120,6 +120,15 @@ def test_every_repeated_passage_goes_whole(spark):
         assert found[k + 1000] == rows[k + 400][1].replace(passage, "")
 
 
+def test_known_phrases_in_a_new_order_stay(spark):
+    rng = np.random.default_rng(22)
+    phrases = [" ".join(invented_words(rng, 16))[:90] for _ in range(12)]
+    rows = [(k, f"{' '.join(invented_words(rng, 40))} {p} {' '.join(invented_words(rng, 40))}") for k, p in enumerate(phrases)]
+    rows.append((50, " ".join(phrases)))
+    found = {r.doc_id: r.text for r in substring_dedup.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == dict(rows)
+
+
 def test_texts_that_share_an_id_lose_only_their_own_passages(spark):
     rng = np.random.default_rng(23)
     text = lambda n: " ".join(invented_words(rng, n))
