@@ -4,6 +4,9 @@ Each stage takes (spark, docs, data_dir) and returns a DataFrame; ``run`` writes
 every stage's result as Parquet to the shared checkpoint folder and hands what
 it reads back to the next. All stages but the last return the columns of
 ``documents``, and keep one row or none per document.
+
+Stages judge rows, not ids: a row without an id, or one that shares its id with
+others, stays or goes by its own text. Of repeated rows one stays.
 """
 
 from __future__ import annotations
@@ -20,17 +23,31 @@ from txrisk.llm.substring_dedup import remove_repeats
 from txrisk.sources.tables import table_path
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number of its own for every row in ``__row``.
+
+    Numbers follow the rows' places in the files, so they are the same whenever
+    ``docs`` is read again.
+    """
+    return docs.withColumn("__row", F.monotonically_increasing_id())
+
+
 def language_id(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents in a known language; the others go."""
-    labelled = docs.select("doc_id", "text", F.col("lang").isNotNull().alias("labelled"))
+    rows = numbered(docs)
+    labelled = rows.select(F.col("__row").alias("doc_id"), "text", F.col("lang").isNotNull().alias("labelled"))
     found = identify(labelled, train(docs.select("text", "lang")))
-    return docs.join(found.where(~F.col("accepted")).select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    rejected = found.where(~F.col("accepted")).select(F.col("doc_id").alias("__row"))
+    return rows.join(rejected, "__row", "left_anti").select(docs.columns)
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document, that with the least id, of each group of near-duplicates."""
-    groups = near_duplicates(docs.select("doc_id", "text"))
-    return docs.join(groups.where("component_id < doc_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    rows = numbered(docs)
+    groups = near_duplicates(rows.select(F.col("__row").alias("doc_id"), "text")).select(F.col("doc_id").alias("__row"), "component_id")
+    least = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "__row"))  # rows without an id come last
+    kept = rows.select("__row", "doc_id").join(groups, "__row").groupBy("component_id").agg(least.alias("least"))
+    return rows.join(kept.select(F.col("least.__row").alias("__row")), "__row", "left_semi").select(docs.columns)
 
 
 def substring_dedup(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -42,8 +59,9 @@ def substring_dedup(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 def decontamination(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    leaks = find_leaks(docs.select("doc_id", "text"), read_benchmark(spark, data_dir))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    rows = numbered(docs)
+    leaks = find_leaks(rows.select(F.col("__row").alias("doc_id"), "text"), read_benchmark(spark, data_dir))
+    return rows.join(leaks.select(F.col("doc_id").alias("__row")).distinct(), "__row", "left_anti").select(docs.columns)
 
 
 def packing(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
