@@ -188,6 +188,19 @@ def test_edited_copies_of_items_are_leaks(spark):
     assert {(r.doc_id, r.item_id) for r in found} == {(0, None), (None, None), (7, 5)} and len(found) == 3
 
 
+def test_quotes_of_a_part_of_an_item_are_leaks(spark):
+    rng = np.random.default_rng(24)
+    text = lambda n: invented_words(rng, n)
+    items = [text(38), text(300), text(40), text(60)]
+    replaced = [w if k % 10 not in (6, 7, 9) else "other" for k, w in enumerate(items[2])]
+    quotes = [items[0][10:28], items[1][100:240], replaced, items[3][:9]]
+    docs = [(k, " ".join([*text(80), *q, *text(80)])) for k, q in enumerate(quotes)]
+    found = decontaminate.find_leaks(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(
+        [(k, " ".join(words)) for k, words in enumerate(items)], "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(0, 0), (1, 1), (2, 2)}
+    assert all(r.score < 0.5 for r in found)
+
+
 def test_alignment_matches_a_plain_version():
     rng = np.random.default_rng(8)
     pairs = [(rng.integers(1, 6, rng.integers(1, 30)), rng.integers(1, 6, rng.integers(1, 20))) for _ in range(30)]

@@ -3,7 +3,8 @@
 Rare word sequences of the items (seeds) are looked up in every document. The
 passages around the hits are joined to the items that share a seed, and a
 Smith-Waterman alignment over words scores each pair: 1 is a perfect copy of
-the whole item, and ``MIN_SCORE`` or more is a leak.
+the whole item, and ``MIN_SCORE`` or more is a leak. So is a quote of any part of
+an item whose equal words outnumber its edits by ``QUOTE_WORDS`` or more.
 
 A seed is rare if chance would hardly produce it, judged from how often its
 words occur in the whole collection; the number of its own occurrences plays
@@ -32,6 +33,7 @@ from txrisk.sources.tables import table_path
 
 SEED_WORDS = 5
 MIN_SCORE = 0.5
+QUOTE_WORDS = 13
 BLOCK_WORDS = 1_000_000
 MATCH, MISMATCH, GAP = 1, -1, -1
 PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~«»“”‘’…–—¡¿"
@@ -128,18 +130,19 @@ def _score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         passages = [np.array(x.as_py(), dtype=np.int32) for x in batch.column("passage")]
         items = [np.array(x.as_py(), dtype=np.int32) for x in batch.column("item")]
         order = sorted(range(len(items)), key=lambda i: (len(passages[i]), len(items[i])))
-        score, end = np.zeros(len(items)), np.zeros(len(items), dtype=np.int64)
+        matched, end = np.zeros(len(items), dtype=np.int64), np.zeros(len(items), dtype=np.int64)
         cells, part = 0, []
         for i in [*order, None]:
             if i is None or part and (len(part) + 1) * len(passages[i]) > 200_000:
                 best, last = align([passages[k] for k in part], [items[k] for k in part])
-                score[part] = best / np.array([MATCH * len(items[k]) for k in part])
+                matched[part] = best
                 end[part] = last
                 part = []
             part.append(i)
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), batch.column("number"), pa.array(score),
-             pa.array(batch.column("start").to_numpy() + end)], names=["doc_id", "number", "score", "last_word"])
+            [batch.column("doc_id"), batch.column("number"), pa.array(matched / np.array([MATCH * len(x) for x in items])),
+             pa.array(matched), pa.array(batch.column("start").to_numpy() + end)],
+            names=["doc_id", "number", "score", "matched", "last_word"])
 
 
 def _item_blocks(items: DataFrame) -> Iterator[list[tuple[int, list[str]]]]:
@@ -183,8 +186,8 @@ def _matches(docs: DataFrame, block: list[tuple[int, list[str]]], min_score: flo
     pairs = (written(found, "seeded-passages").withColumn("seed", F.explode("seeds")).drop("seeds")
              .join(table.select("number", "seed"), "seed").drop("seed").dropDuplicates(["doc_id", "start", "passage", "number"])
              .join(table.select("number", "item").dropDuplicates(["number"]), "number"))
-    scored = pairs.mapInArrow(_score, "doc_id bigint, number bigint, score double, last_word bigint")
-    best = scored.where(F.col("score") >= min_score).join(names, "number").groupBy("doc_id", "item_id").agg(
+    scored = pairs.mapInArrow(_score, "doc_id bigint, number bigint, score double, matched bigint, last_word bigint")
+    best = scored.where((F.col("score") >= min_score) | (F.col("matched") >= MATCH * QUOTE_WORDS)).join(names, "number").groupBy("doc_id", "item_id").agg(
         F.max(F.struct("score", "last_word")).alias("best"))
     return written(best.select("doc_id", "item_id", "best.score", "best.last_word"), "leaks")
 
