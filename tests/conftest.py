@@ -6,7 +6,7 @@ import pytest
 
 from txrisk.session import build_session
 
-TABLES = ["card_tx", "tx_messages", "model_scores", "cardholders", "merchants", "alert_log", "detector_log", "feed_labels"]
+TABLES = ["card_tx", "tx_messages", "model_scores", "cardholders", "merchants", "alert_log", "detector_log", "feed_labels", "documents", "benchmark"]
 
 
 def data_root() -> str:
