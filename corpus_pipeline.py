@@ -23,13 +23,20 @@ from txrisk.llm.substring_dedup import remove_repeats
 from txrisk.sources.tables import table_path
 
 
+#: More rows than any one file has.
+FILE_ROWS = 1 << 40
+
+
 def numbered(docs: DataFrame) -> DataFrame:
-    """``docs`` with a number of its own for every row in ``__row``.
+    """``docs``, read from files, with a number of its own for every row in ``__row``.
 
-    Numbers follow the rows' places in the files, so they are the same whenever
-    ``docs`` is read again.
+    A number says which file holds the row and where, so it is the same whenever
+    ``docs`` is read again, however its files are dealt to tasks by then.
     """
-    return docs.withColumn("__row", F.monotonically_increasing_id())
+    paths = sorted(row[0] for row in docs.select("_metadata.file_path").distinct().toLocalIterator())
+    files = docs.sparkSession.createDataFrame([(p, k * FILE_ROWS) for k, p in enumerate(paths)], "__file string, __first long")
+    placed = docs.select("*", F.col("_metadata.file_path").alias("__file"), F.col("_metadata.row_index").alias("__index"))
+    return placed.join(F.broadcast(files), "__file").select(*docs.columns, (F.col("__first") + F.col("__index")).alias("__row"))
 
 
 def language_id(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -52,7 +59,7 @@ def near_dedup(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 def substring_dedup(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without passages that an earlier place has; those with no word left go."""
-    cut = remove_repeats(docs)
+    cut = written(remove_repeats(docs), "cut-texts")  # or the filter below would cut every text again for each of its terms
     gone = F.col("removed_spans").isNotNull() & (F.trim(F.regexp_replace("text", r"\s+", " ")) == "")
     return cut.where(~gone).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
