@@ -1,10 +1,13 @@
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same
 from tests.conftest import sf_dir
 from txrisk.streaming import jobs
+from txrisk.streaming.feed import table_stream
+from txrisk.streaming.profile import stateful_profile
 
 CASES = [
     (jobs.feed_ingest_job, jobs.FEED_INGEST_JOB_SQL, ["msg_partition", "msg_offset"]),
@@ -58,11 +61,12 @@ def test_stream_percentiles_within_rank_error(spark, duck):
             assert len(ranks) and min(abs(ranks + 1 - p * len(vals))) <= max(1.0, 0.01 * len(vals)) + 1
 
 
-def _brute_profile(pdf):
-    """Plain-Python restatement of the per-card history rules, for the test."""
+def _brute_profile(pdf, known=None):
+    """Plain-Python restatement of the per-card history rules, for the test.
+    ``known`` has (time, amount, gap) of earlier events by card."""
     out = {}
-    for _, g in pdf.sort_values(["msg_ts", "msg_partition", "msg_offset"]).groupby("user_id"):
-        hist = []
+    for card, g in pdf.sort_values(["msg_ts", "msg_partition", "msg_offset"]).groupby("user_id"):
+        hist = list((known or {}).get(card, []))
         for r in g.itertuples():
             latest = hist[-1][0] if hist else None
             late = latest is not None and r.event_ts < latest
@@ -78,10 +82,7 @@ def _brute_profile(pdf):
     return out
 
 
-def test_stateful_profile_matches_brute_force(spark, duck):
-    got = jobs.stateful_user_profile(spark, sf_dir()).toPandas()
-    ev = duck.sql(f"WITH {jobs._EVENTS} SELECT msg_partition, msg_offset, msg_ts, user_id, event_ts, amount FROM ev").df()
-    want = _brute_profile(ev)
+def _assert_profiles(got, want):
     assert len(got) == len(want)
     for r in got.itertuples():
         late, n, mean, std, short = want[(r.msg_partition, r.msg_offset)]
@@ -92,6 +93,49 @@ def test_stateful_profile_matches_brute_force(spark, duck):
             short is None and np.isnan(r.trans_in_last_hour))
 
 
+def test_stateful_profile_matches_brute_force(spark, duck):
+    ev = duck.sql(f"WITH {jobs._EVENTS} SELECT msg_partition, msg_offset, msg_ts, user_id, event_ts, amount FROM ev").df()
+    _assert_profiles(jobs.stateful_user_profile(spark, sf_dir()).toPandas(), _brute_profile(ev))
+
+
+def test_known_cards_begin_with_their_batch_history(spark, duck):
+    cutover = "2026-03-25 00:00:00"
+    ev = duck.sql(f"""WITH {jobs._EVENTS} SELECT msg_partition, msg_offset, msg_ts, user_id, event_ts, amount FROM ev
+                      WHERE msg_ts >= TIMESTAMPTZ '{cutover}+00'""").df()
+    past = duck.sql(f"""SELECT user_id, TIMESTAMPTZ '2026-03-02 00:00:00+00' + to_seconds(time_s) AS t, amount, gap FROM (
+        SELECT *, coalesce(time_s - lag(time_s) OVER (PARTITION BY user_id ORDER BY time_s, transaction_id), 999999) AS gap
+        FROM (SELECT DISTINCT transaction_id, user_id, time_s, ts, amount FROM card_tx) WHERE ts < TIMESTAMPTZ '{cutover}+00')
+        ORDER BY user_id, time_s, transaction_id""").df()
+    known = {card: list(zip(g.t, g.amount, g.gap)) for card, g in past.groupby("user_id")}
+    assert len(set(ev.user_id) & set(known)) > 30
+    _assert_profiles(jobs.warm_start_profile(spark, sf_dir(), cutover).toPandas(), _brute_profile(ev, known))
+
+
+def test_a_busy_card_passes_in_pieces_and_in_order(spark, tmp_path):
+    """Made-up events: one card with thousands, stored in random order and read in two micro-batches."""
+    rng = np.random.default_rng(12)
+    n = 6000
+    start = pd.Timestamp("2026-03-02")
+    arrival = start + pd.to_timedelta(np.sort(rng.integers(0, 10 ** 6, n)), unit="s")
+    delay = np.where(rng.random(n) < 0.1, rng.integers(0, 9000, n), 1)
+    events = pd.DataFrame({
+        "msg_partition": np.zeros(n, dtype="int32"), "msg_offset": np.arange(n), "msg_ts": arrival,
+        "user_id": np.where(rng.random(n) < 0.9, 7, rng.integers(8, 40, n)), "event_ts": arrival - pd.to_timedelta(delay, unit="s"),
+        "amount": rng.random(n).round(2)})
+    for half in (events[:n // 2], events[n // 2:]):
+        spark.createDataFrame(half.sample(frac=1, random_state=1)).coalesce(1).write.mode("append").parquet(f"{tmp_path}/feed")
+    schema = spark.read.parquet(f"{tmp_path}/feed").schema
+    rows = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(rows)
+    spark.conf.set(rows, 100)
+    try:
+        feed = table_stream(spark, f"{tmp_path}/feed", schema, max_files_per_trigger=1)
+        found = jobs.run_stage(spark, str(tmp_path), "profile", lambda _: stateful_profile(feed, lateness="300 days"))
+        _assert_profiles(found.toPandas(), _brute_profile(events))
+    finally:
+        spark.conf.set(rows, before)
+
+
 def test_all_windows_join_counts(spark):
     """Three made-up events of one card at 10:02, 10:03 and 10:05 fall in 12, 12 and 13 windows."""
     import datetime as dt

@@ -298,13 +298,19 @@ def csv_feature_table(spark: SparkSession, extract: str, output: str | None = No
     return _write_features(table, output or job_folder(spark, "csv_features"))
 
 
-def card_history_snapshot(spark: SparkSession, data_dir: str, output: str | None = None, spec: SliceSpec = SliceSpec()) -> DataFrame:
+def card_history_snapshot(spark: SparkSession, data_dir: str, output: str | None = None, spec: SliceSpec = SliceSpec(),
+                          before: str | None = None) -> DataFrame:
     """Each card's last five rows and the history features that its next transaction will get.
 
+    ``before`` leaves out transactions from that time on (UTC).
+
     Written to a new folder, by default below ``spark.checkpoint.dir``, from
     which live scoring can start.
     """
-    tx = read_card_tx(spark, data_dir, HISTORY_KEYS + ["amount"], distinct=False)
+    tx = read_card_tx(spark, data_dir, HISTORY_KEYS + ["amount", "ts"], distinct=False)
+    if before is not None:
+        tx = tx.where(F.col("ts") < F.to_timestamp(F.lit(before)))
+    tx = tx.drop("ts")
     output = output or f"{job_folder(spark, 'card_history')}/snapshot"
     parquet_sink(feat.history_snapshot(per_card_history(tx, spec, dedupe=True)), output)
     return spark.read.parquet(output)

@@ -34,12 +34,11 @@ from txrisk.operators.monitoring import ALERT_THRESHOLD, alert_log_lines, minute
 from txrisk.session import ship_package
 from txrisk.sources.messages import DECODED_FIELDS, decode_value
 from txrisk.sources.tables import use_utc
-from txrisk.streaming.feed import table_stream
+from txrisk.streaming.feed import keyed_state, table_stream
 from txrisk.streaming.pipelines import usable
-from txrisk.streaming.profile import stateful_profile
+from txrisk.streaming.profile import DATA_ORIGIN, stateful_profile
 from txrisk.streaming.sinks import ALERT_COLUMNS, console_alerts
 
-DATA_ORIGIN = "2026-03-02 00:00:00"
 SCORES = ("msg_partition int, msg_offset long, transaction_id string, user_id long, event_ts timestamp, "
           "amount double, fraud_probability double, is_fraud int")
 
@@ -141,9 +140,11 @@ def current_minute_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 def start_detector(feed: DataFrame, model: PipelineModel, folder: str, model_name: str = "model",
                    threshold: float = ALERT_THRESHOLD, lateness: str = "1 hour", every: str = "10 seconds",
-                   console: bool = True) -> Detector:
+                   console: bool = True, snapshot: DataFrame | None = None) -> Detector:
     """Score ``feed``, a stream of message records from files or Kafka, until stopped.
 
+    Cards in ``snapshot``, written by ``card_history_snapshot``, begin with their batch history.
+
     Starting again over the same ``folder`` resumes where the last run ended;
     another model or threshold then applies to the messages still to come.
     Limit the records of a micro-batch at the feed's source.
@@ -156,9 +157,10 @@ def start_detector(feed: DataFrame, model: PipelineModel, folder: str, model_nam
         return (rows.writeStream.format(kind).options(**options).option("path", f"{folder}/{name}")
                 .option("checkpointLocation", f"{folder}/checkpoints/{name}").trigger(processingTime=every).start())
 
-    profiled = stateful_profile(new_events(feed, lateness))
+    profiled = stateful_profile(new_events(feed, lateness), snapshot=snapshot)
     # Started first: it creates the sink log by which the readers below see finished files only.
-    queries = {"scores": start("scores", score_events(model, profiled, threshold), "parquet")}
+    with keyed_state(spark):
+        queries = {"scores": start("scores", score_events(model, profiled, threshold), "parquet")}
 
     scores = table_stream(spark, f"{folder}/scores", spark.createDataFrame([], SCORES).schema)
     alerts = scores.where("is_fraud = 1")

@@ -13,6 +13,8 @@ below it, so the marker carries harmless values in every column).
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +29,31 @@ END_TOPIC = "_end_of_input"
 REPLAY_LATENESS = "36500 days"
 
 
+@contextmanager
+def keyed_state(spark: SparkSession) -> Iterator[None]:
+    """Start streaming queries in here that keep state by key.
+
+    Their state lies in RocksDB, on disk beside the executors, so it may outgrow their
+    memory. Rows may be sorted within a task before they reach the state,
+    which Spark otherwise takes for a sort of the endless stream and refuses.
+    A query remembers the store it began with in its checkpoint.
+    """
+    settings = {"spark.sql.streaming.stateStore.providerClass":
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+                "spark.sql.streaming.unsupportedOperationCheck": "false"}
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def live(time_col: str) -> Column:
     """True for real rows; false for the end-of-input marker."""
     return F.col(time_col) < F.lit(LIVE_BOUND)

@@ -31,15 +31,16 @@ from txrisk.operators.monitoring import ALERT_THRESHOLD
 from txrisk.operators.skew import SliceSpec
 from txrisk.schema import FEED
 from txrisk.session import job_folder
+from txrisk.plans.features import card_history_snapshot
 from txrisk.plans.training import best_model_name, models_folder, trained_model
 from txrisk.sources.messages import DECODED_FIELDS, decode_messages, decode_value
 from txrisk.sources.tables import input_tag, materialize, parquet_sink, read_table, use_utc
 from txrisk.streaming import pipelines as pl
 from txrisk.streaming.detector import Detector, start_detector
 from txrisk.streaming.feed import (
-    REPLAY_LATENESS, ensure_folder, feed_stream, path_exists, table_stream, with_control,
+    REPLAY_LATENESS, ensure_folder, feed_stream, keyed_state, path_exists, table_stream, with_control,
     write_end_marker)
-from txrisk.streaming.profile import stateful_profile
+from txrisk.streaming.profile import PROFILE_COLUMNS, stateful_profile
 from txrisk.streaming.sinks import ALERT_COLUMNS
 
 
@@ -70,9 +71,10 @@ def run_stage(spark: SparkSession, folder: str, stage: str, build, marker_schema
         for i in range(runs):
             if i == 1:
                 write_end_marker(spark, ctl, marker_schema)
-            q = (stream.writeStream.format("parquet").option("path", out)
-                 .option("checkpointLocation", ck).outputMode("append")
-                 .trigger(availableNow=True).start())
+            with keyed_state(spark):
+                q = (stream.writeStream.format("parquet").option("path", out)
+                     .option("checkpointLocation", ck).outputMode("append")
+                     .trigger(availableNow=True).start())
             q.awaitTermination()
         _mark_done(spark, done)
     return spark.read.parquet(out)
@@ -177,19 +179,35 @@ def stream_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_stage(spark, folder, "percentiles", build, schema)
 
 
+PROFILE_INPUTS = ["msg_partition", "msg_offset", "msg_ts", "user_id", "event_ts", "amount"]
+PROFILE_OUTPUTS = ["msg_partition", "msg_offset", "user_id", "event_ts", *PROFILE_COLUMNS]
+
+
 def stateful_user_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-card recent-history features on the stream, with state in the state store."""
     folder = replay_folder(spark, data_dir)
     events, _ = _events_stream(spark, data_dir)
-    keep = ["msg_partition", "msg_offset", "msg_ts", "user_id", "event_ts", "amount"]
 
     def build(ctl):
-        return stateful_profile(pl.usable(events).select(*keep), lateness=REPLAY_LATENESS)
+        return stateful_profile(pl.usable(events).select(*PROFILE_INPUTS), lateness=REPLAY_LATENESS)
+
+    return run_stage(spark, folder, "profile", build).select(*PROFILE_OUTPUTS)
+
+
+def warm_start_profile(spark: SparkSession, data_dir: str, cutover: str = "2026-03-25 00:00:00") -> DataFrame:
+    """The same features for messages that arrive from ``cutover`` on (UTC), where
+    each card begins with the history that the batch table has of it by then."""
+    use_utc(spark)
+    events, _ = _events_stream(spark, data_dir)
+    tables = input_tag(spark, data_dir, "tx_messages", "card_tx")
+    folder = job_folder(spark, "warm_start", run_id=f"{tables}-{hashlib.sha256(cutover.encode()).hexdigest()[:16]}")
+
+    def build(ctl):
+        snapshot = card_history_snapshot(spark, data_dir, before=cutover)
+        arriving = pl.usable(events).where(F.col("msg_ts") >= F.to_timestamp(F.lit(cutover)))
+        return stateful_profile(arriving.select(*PROFILE_INPUTS), lateness=REPLAY_LATENESS, snapshot=snapshot)
 
-    out = run_stage(spark, folder, "profile", build)
-    return out.select("msg_partition", "msg_offset", "user_id", "event_ts", "is_late", "prev_event_ts",
-                      "gap_s", "rolling_mean_amount", "rolling_std_amount", "rolling_count_trans",
-                      "amount_zscore", "trans_in_last_hour")
+    return run_stage(spark, folder, "profile", build).select(*PROFILE_OUTPUTS)
 
 
 def multi_horizon_velocity(spark: SparkSession, data_dir: str,
