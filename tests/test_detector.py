@@ -50,6 +50,8 @@ def test_restart_loses_and_repeats_nothing(spark, model, tmp_path):
     alerts = [r for r in found if r.is_fraud]
     assert alerts and all(r.fraud_probability > 0.7 for r in alerts)
     assert spark.read.option("header", "true").csv(f"{out}/alert_files").count() == len(alerts)
+    files = list((tmp_path / "out" / "alert_files").glob("[!._]*"))
+    assert 1 <= len(files) <= 3 and all(f.name.startswith("batch-") and len(f.read_text().splitlines()) > 1 for f in files)
     assert spark.read.text(f"{out}/alert_log").where("value rlike ': T[0-9]+ - Risk: [0-9.]+%$'").count() == len(alerts)
     minutes = detector.minute_stats()
     totals = minutes.agg(F.sum("total_transactions"), F.sum("fraud_count")).first()

@@ -9,7 +9,7 @@ from txrisk.operators.features import HEADLINE_FEATURES, history_snapshot
 from txrisk.operators.skew import SliceSpec
 from txrisk.plans import features, training
 from txrisk.schema import V_COLS
-from txrisk.sources.tables import read_card_tx
+from txrisk.sources.tables import current_table, read_card_tx
 
 
 def test_csv_extract_gets_the_features_of_its_cards(spark, duck, tmp_path):
@@ -32,7 +32,7 @@ def test_csv_extract_gets_the_features_of_its_cards(spark, duck, tmp_path):
       avg(amount) OVER (w ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING) AS rolling_mean_amount
       FROM lines WINDOW w AS (PARTITION BY user_id ORDER BY {order})""")
     assert_same(made["a"].select(*expected.columns), expected, rtol=1e-7)
-    means = spark.read.parquet(str(tmp_path / "a-out" / "class_means"))
+    means = current_table(spark, str(tmp_path / "a-out" / "class_means"))
     assert means.count() == len(HEADLINE_FEATURES)
 
 

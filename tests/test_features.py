@@ -4,6 +4,7 @@ from tests.compare import assert_same, same_rows
 from tests.conftest import sf_dir
 from txrisk.operators.skew import SliceSpec
 from txrisk.plans import features as jobs
+from txrisk.sources.tables import current_table
 
 SMALL_SLICES = SliceSpec(rows_per_slice=40)
 
@@ -52,6 +53,16 @@ def test_training_feature_job_writes_what_it_returns(spark):
     assert same_rows(out, lazy)
 
 
+def test_a_second_run_replaces_the_table(spark, tmp_path):
+    out = str(tmp_path / "features")
+    first = jobs.training_feature_job(spark, sf_dir("sf0.001"), out)
+    rows = first.count()
+    second = jobs.training_feature_job(spark, sf_dir("odd"), out)
+    assert same_rows(current_table(spark, f"{out}/features"), second) and second.count() != rows
+    assert first.count() == rows  # whoever reads the old table can finish
+    assert current_table(spark, f"{out}/class_means").count() == 9
+
+
 def test_feature_means_by_class_shape(spark):
     out = jobs.feature_means_by_class(spark, sf_dir("sf0.001")).collect()
     assert [r.feature for r in out][:2] == ["time_since_last_trans", "rolling_mean_amount"]

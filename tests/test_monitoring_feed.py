@@ -1,12 +1,15 @@
+import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same
 from tests.conftest import sf_dir
+from txrisk.operators.monitoring import threshold_alerts
 from txrisk.plans import feed
 from txrisk.plans import monitoring as mon
 from txrisk.sources.alert_log import parse_alert_lines
-from txrisk.sources.messages import decode_messages
+from txrisk.sources.messages import decode_messages, decode_value
 
 CASES = [
     (mon.minute_stats, mon.MINUTE_STATS_SQL, ["model_name", "window_start"]),
@@ -44,10 +47,31 @@ def test_threshold_alerts_deliver_csv_and_log(spark, tmp_path):
     n = out.count()
     csv = spark.read.option("header", "true").csv(str(tmp_path / "alerts" / "alerts_csv"))
     assert csv.count() == n and "message" not in csv.columns
+    assert len(list((tmp_path / "alerts" / "alerts_csv").glob("*.csv"))) == 1
     logged = parse_alert_lines(spark.read.text(str(tmp_path / "alerts" / "alert_log")).withColumnRenamed("value", "line"))
     assert logged.count() == n
 
 
+def test_alert_text(spark):
+    """A made-up alert whose amount is not known."""
+    row = [("T1", "m", 7, None, 0.98765, datetime.datetime(2026, 3, 2, 10, 0, 0, 5, datetime.timezone.utc))]
+    scored = spark.createDataFrame(row, "transaction_id string, model_name string, user_id long, amount double, fraud_probability double, ts timestamp")
+    assert threshold_alerts(scored).first().message.split("\n") == [
+        "FRAUD ALERT", "Transaction ID: T1", "User ID: 7", "Amount: $nan", "Fraud Probability: 98.77%", "Time: 2026-03-02 10:00:00.000005"]
+
+
+@pytest.mark.parametrize("value, corrupt", [
+    ('{"transaction_id":"a"}', False), (' {"transaction_id":"a"} \n', False), ('{"transaction_id":"a"}] x', True),
+    ('{"transaction_id":"a"}] {}', True), ('{"transaction_id":"a"},{}', True), ('{"transaction_id":"a"} {}', True), ('{"transaction_id":"a"}]', True),
+    ('{"transaction_id":"a"},1', True), ('["a"]', True), ('"a"', True), ("", True), ("{}", False), (None, True)])
+def test_only_one_whole_object_is_a_message(spark, value, corrupt):
+    """Made-up values, some with text after the object."""
+    cols = decode_value(F.col("v"))
+    row = spark.createDataFrame([(None if value is None else bytearray(value.encode()),)], "v binary").select(
+        cols["is_corrupt"].alias("is_corrupt"), cols["transaction_id"].alias("id")).first()
+    assert row.is_corrupt == corrupt and (row.id is None) == (corrupt or value == "{}")
+
+
 def test_alert_log_lines_edge_cases(spark):
     # Made-up log lines for the test: carriage return, nan, truncation, padding.
     lines = ["2026-03-02 19:54:33.200122: T1 - Risk: 77.60%\r", "2026-03-03 12:2", "",

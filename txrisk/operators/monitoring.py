@@ -111,8 +111,8 @@ def model_health(scored: DataFrame, cost_fn: int = 100, cost_fp: int = 1) -> Dat
 
 
 def _two_places(x: Column) -> Column:
-    """Text with two decimals, rounding half up; 'n/a' for a missing value."""
-    return F.when(x.isNotNull(), F.format_string("%.2f", F.round(x, 2))).otherwise(F.lit("n/a"))
+    """Text with two decimals, rounding half up; 'nan' for a missing value."""
+    return F.when(x.isNotNull(), F.format_string("%.2f", F.round(x, 2))).otherwise(F.lit("nan"))
 
 
 def micros_text(ts: Column) -> Column:

@@ -16,7 +16,7 @@ from txrisk.operators.history import per_card_history, trailing_window_totals
 from txrisk.operators.skew import SliceSpec
 from txrisk.schema import V_COLS
 from txrisk.session import job_folder
-from txrisk.sources.tables import csv_scan, parquet_sink, read_card_tx
+from txrisk.sources.tables import csv_scan, read_card_tx, replace_table
 
 HISTORY_KEYS = ["transaction_id", "user_id", "time_s"]
 
@@ -263,18 +263,16 @@ def training_feature_job(spark: SparkSession, data_dir: str, output: str | None
     per-class means of the headline features as a side output, and return
     the table as written.
 
-    Each run writes to a new folder (``output``, which must not exist yet,
-    or by default a fresh folder below ``spark.checkpoint.dir``), so a run
-    never mixes with earlier output and removes nothing.
+    Both are kept below ``output`` (by default a fresh folder below
+    ``spark.checkpoint.dir``) and replace those of an earlier run there; read
+    them with :func:`txrisk.sources.tables.current_table`.
     """
     return _write_features(training_feature_table(spark, data_dir, spec), output or job_folder(spark, "training_features"))
 
 
 def _write_features(table: DataFrame, output: str) -> DataFrame:
-    spark = table.sparkSession
-    parquet_sink(table, f"{output}/features")
-    written = spark.read.parquet(f"{output}/features")
-    parquet_sink(feat.means_by_label(written, feat.HEADLINE_FEATURES).coalesce(1), f"{output}/class_means")
+    written = replace_table(table, f"{output}/features")
+    replace_table(feat.means_by_label(written, feat.HEADLINE_FEATURES).coalesce(1), f"{output}/class_means")
     return written
 
 
@@ -304,16 +302,15 @@ def card_history_snapshot(spark: SparkSession, data_dir: str, output: str | None
 
     ``before`` leaves out transactions from that time on (UTC).
 
-    Written to a new folder, by default below ``spark.checkpoint.dir``, from
-    which live scoring can start.
+    The table kept at ``output``, by default in a fresh folder below
+    ``spark.checkpoint.dir``, gets this content; live scoring can start from it.
     """
     tx = read_card_tx(spark, data_dir, HISTORY_KEYS + ["amount", "ts"], distinct=False)
     if before is not None:
         tx = tx.where(F.col("ts") < F.to_timestamp(F.lit(before)))
     tx = tx.drop("ts")
     output = output or f"{job_folder(spark, 'card_history')}/snapshot"
-    parquet_sink(feat.history_snapshot(per_card_history(tx, spec, dedupe=True)), output)
-    return spark.read.parquet(output)
+    return replace_table(feat.history_snapshot(per_card_history(tx, spec, dedupe=True)), output)
 
 
 def feature_means_by_class(spark: SparkSession, data_dir: str, spec: SliceSpec = SliceSpec()) -> DataFrame:

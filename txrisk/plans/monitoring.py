@@ -4,6 +4,7 @@ the detector's alert log, and the labelled extract's hourly volume."""
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ from txrisk.operators import monitoring as mon
 from txrisk.session import job_folder
 from txrisk.sources.alert_log import parse_alert_lines
 from txrisk.sources.tables import (
-    read_card_tx, read_model_scores, read_scored_transactions, read_table)
+    read_card_tx, read_model_scores, read_scored_transactions, read_table, single_csv)
 
 SPAN_START = "2026-03-02 00:00:00"
 SPAN_HOURS = 720
@@ -109,8 +110,8 @@ FROM p"""
 def threshold_alerts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Scores strictly above 0.7 with their alert text.
 
-    Also delivers them: an alert CSV (all columns but the message) and alert
-    log lines, below ``output`` (default: a fresh job folder).
+    Also delivers them: one CSV file a run (all columns but the message) and
+    alert log lines, below ``output`` (default: a fresh job folder).
     """
     alerts = mon.threshold_alerts(read_scored_transactions(spark, data_dir))
     output = output or job_folder(spark, "threshold_alerts")
@@ -119,8 +120,8 @@ def threshold_alerts(spark: SparkSession, data_dir: str, output: str | None = No
 
 
 def deliver_alerts(alerts: DataFrame, csv_dir: str, log_dir: str) -> None:
-    """Write an alert batch as CSV with a header and append its log lines."""
-    alerts.write.mode("append").option("header", "true").csv(csv_dir)
+    """Add an alert batch as one CSV file with a header, and its log lines."""
+    single_csv(alerts, csv_dir, f"alerts-{uuid.uuid4().hex[:12]}.csv")
     mon.alert_log_lines(alerts).write.mode("append").text(log_dir)
 
 
@@ -128,7 +129,7 @@ THRESHOLD_ALERTS_SQL = f"""
 WITH {_J}
 SELECT transaction_id, model_name, user_id, amount, fraud_probability, ts,
   'FRAUD ALERT' || chr(10) || 'Transaction ID: ' || transaction_id || chr(10) || 'User ID: ' || user_id
-  || chr(10) || 'Amount: $' || coalesce(printf('%.2f', round(CAST(amount AS DECIMAL(38, 10)), 2)), 'n/a')
+  || chr(10) || 'Amount: $' || coalesce(printf('%.2f', round(CAST(amount AS DECIMAL(38, 10)), 2)), 'nan')
   || chr(10) || 'Fraud Probability: ' || printf('%.2f', round(CAST(fraud_probability * 100 AS DECIMAL(38, 10)), 2)) || '%'
   || chr(10) || 'Time: ' || strftime(ts, '%Y-%m-%d %H:%M:%S.%f') AS message
 FROM j WHERE fraud_probability > 0.7"""

@@ -46,11 +46,13 @@ def iso_utc_timestamp(text: Column) -> Column:
 
 def decode_value(value: Column) -> dict[str, Column]:
     """Typed columns of one message value (binary or string), plus is_corrupt."""
-    # in brackets, text after the object is a second element or an error
-    j = F.try_parse_json(F.concat(F.lit("["), value.cast("string"), F.lit("]")))
+    # The parser passes over what follows a closing bracket. So the value is read as the first of two
+    # elements, and counts as one object only if its own hash comes right after it.
+    mark = F.xxhash64(value)
+    j = F.try_parse_json(F.concat(F.lit("["), value.cast("string"), F.lit(","), mark.cast("string"), F.lit("]")))
     first = F.try_variant_get(j, "$[0]", "variant")
     is_object = F.coalesce(F.schema_of_variant(first).startswith("OBJECT")
-                           & F.try_variant_get(j, "$[1]", "variant").isNull(), F.lit(False))
+                           & (F.try_variant_get(j, "$[1]", "bigint") == mark), F.lit(False))
     obj = F.when(is_object, first)
     cols = {
         "transaction_id": _string(obj, "transaction_id"),

@@ -49,13 +49,44 @@ def csv_scan(spark: SparkSession, path: str,
 def parquet_sink(df: DataFrame, path: str, partition_by: list[str] | None = None,
                  mode: str = "errorifexists") -> None:
     """Write a table as Parquet. By default the path must not exist yet, so
-    no earlier data is ever removed; jobs write to a new folder per run."""
+    no earlier data is ever removed; :func:`replace_table` gives a table new content."""
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
 
 
+def _folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names in a folder, sorted; none if there is no such folder."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    store = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(f.getPath().getName() for f in store.listStatus(folder)) if store.exists(folder) else []
+
+
+def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Make ``df`` the content of the table kept at ``path``, and return it as written.
+
+    Every version has a folder of its own below ``path/versions``. It counts once its
+    name stands in ``path/current``, so readers see the old table or the new one,
+    never a part, and those at work on the old one can finish. Earlier versions stay.
+    """
+    spark = df.sparkSession
+    names = _folder_names(spark, f"{path}/current")
+    name = f"{int(names[-1].split('-')[0]) + 1 if names else 1:08d}-{uuid.uuid4().hex[:8]}"
+    parquet_sink(df, f"{path}/versions/{name}", partition_by)
+    mark = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/current/{name}")
+    mark.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(mark, False).close()
+    return spark.read.parquet(f"{path}/versions/{name}")
+
+
+def current_table(spark: SparkSession, path: str) -> DataFrame:
+    """The latest content of a table that :func:`replace_table` keeps at ``path``."""
+    names = _folder_names(spark, f"{path}/current")
+    if not names:
+        raise FileNotFoundError(f"no table has been written at {path}")
+    return spark.read.parquet(f"{path}/versions/{names[-1]}")
+
+
 def distinct_transactions(df: DataFrame) -> DataFrame:
     """Card rows with equal transaction_id are re-sent copies: keep one."""
     return df.dropDuplicates(["transaction_id"])
@@ -114,6 +145,24 @@ def input_tag(spark: SparkSession, data_dir: str, *names: str) -> str:
     return f"{row[0]}-{(row[1] or 0) & (1 << 64) - 1:016x}"
 
 
+def single_csv(rows: DataFrame, folder: str, name: str) -> None:
+    """Write ``rows`` as the one CSV file ``folder/name``, with a header; a file already there stays as it is.
+
+    The file appears under its name once it is complete.
+    """
+    jvm, conf = rows.sparkSession.sparkContext._jvm, rows.sparkSession.sparkContext._jsc.hadoopConfiguration()
+    path = lambda *parts: jvm.org.apache.hadoop.fs.Path("/".join(parts))
+    target = path(folder, name)
+    store = target.getFileSystem(conf)
+    if store.exists(target):
+        return
+    aside = f"_{uuid.uuid4().hex}"  # readers pass over names that begin like this
+    rows.repartition(1).write.option("header", "true").csv(f"{folder}/{aside}")
+    part = next(n for n in _folder_names(rows.sparkSession, f"{folder}/{aside}") if n.startswith("part-"))
+    store.rename(path(folder, aside, part), target)
+    store.delete(path(folder, aside), True)
+
+
 def published(spark: SparkSession, path: str, write: Callable[[str], None]) -> str:
     """The folder of a finished result below ``path``; ``write`` fills a new one if there is none.
 

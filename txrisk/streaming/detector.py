@@ -7,8 +7,9 @@ One query scores the feed; the others read its table of scores as a stream:
                                                      +------> minute statistics
                                                      +------> console
 
-Every table is written by Spark's exactly-once file sink with its own
-checkpoint, so a restart over the same folder loses and repeats nothing.
+Every output has its own checkpoint, and is written by Spark's exactly-once file
+sink or under the number of its batch, so a restart over the same folder loses
+and repeats nothing. Each batch with alerts adds one CSV file.
 Event-time watermarks bound all state: a message older than ``lateness`` is
 left out, its copies are forgotten then, and so are cards idle for 30 days.
 """
@@ -33,7 +34,7 @@ from txrisk.operators.features import MODEL_INPUTS
 from txrisk.operators.monitoring import ALERT_THRESHOLD, alert_log_lines, minute_stats
 from txrisk.session import ship_package
 from txrisk.sources.messages import DECODED_FIELDS, decode_value
-from txrisk.sources.tables import use_utc
+from txrisk.sources.tables import single_csv, use_utc
 from txrisk.streaming.feed import keyed_state, table_stream
 from txrisk.streaming.pipelines import usable
 from txrisk.streaming.profile import DATA_ORIGIN, stateful_profile
@@ -164,7 +165,15 @@ def start_detector(feed: DataFrame, model: PipelineModel, folder: str, model_nam
 
     scores = table_stream(spark, f"{folder}/scores", spark.createDataFrame([], SCORES).schema)
     alerts = scores.where("is_fraud = 1")
-    queries["alert_files"] = start("alert_files", alerts.select(*ALERT_COLUMNS), "csv", header="true")
+
+    def keep_alerts(batch: DataFrame, batch_id: int) -> None:
+        # A batch that runs again finds its file in place.
+        if not batch.isEmpty():
+            single_csv(batch, f"{folder}/alert_files", f"batch-{batch_id:08d}.csv")
+
+    queries["alert_files"] = (alerts.select(*ALERT_COLUMNS).writeStream.foreachBatch(keep_alerts)
+                              .option("checkpointLocation", f"{folder}/checkpoints/alert_files")
+                              .trigger(processingTime=every).start())
     queries["alert_log"] = start("alert_log", alert_log_lines(alerts), "text")
     if console:
         queries["console"] = console_alerts(alerts, f"{folder}/checkpoints/console", every)
