@@ -42,6 +42,24 @@ def test_decision_audit_is_append_only_and_idempotent(spark, duck, tmp_path):
     assert "user_id" not in again.columns
 
 
+def test_audit_adds_what_is_new_and_reads_only_its_days(spark, tmp_path):
+    """Made-up decisions: a repeated one, one on a day already there, and one on a new day."""
+    table = str(tmp_path / "audit")
+
+    def add(*rows):
+        decisions = spark.createDataFrame([(t, "m", datetime.date(2026, 3, d)) for t, d in rows], "transaction_id string, model_name string, day date")
+        mon.append_new_decisions(spark, decisions, table)
+        return sorted(r.transaction_id for r in spark.read.parquet(table).collect())
+
+    assert add(("a", 1), ("b", 2)) == ["a", "b"]
+    (tmp_path / "audit" / "day=2026-03-01" / "part-broken.parquet").write_text("made up: whoever reads this day fails")
+    decisions = [("b", 2), ("c", 2), ("d", 3)]
+    with pytest.raises(Exception):
+        add(*decisions)  # all days are read here, after the new rows are in
+    (tmp_path / "audit" / "day=2026-03-01" / "part-broken.parquet").unlink()
+    assert add(*decisions) == ["a", "b", "c", "d"]
+
+
 def test_threshold_alerts_deliver_csv_and_log(spark, tmp_path):
     out = mon.threshold_alerts(spark, sf_dir(), output=str(tmp_path / "alerts"))
     n = out.count()

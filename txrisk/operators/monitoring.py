@@ -146,11 +146,11 @@ def alert_log_lines(alerts: DataFrame, id_col: str = "transaction_id") -> DataFr
 
 def audit_decisions(scored: DataFrame, salt: str = "audit-salt",
                     threshold: float = ALERT_THRESHOLD) -> DataFrame:
-    """Scoring decisions with the card holder replaced by a salted SHA-256."""
+    """Scoring decisions with the card holder replaced by a salted SHA-256, and the day of the transaction."""
     return scored.select(
         "transaction_id", MODEL, "scored_at", user_ref(F.col("user_id"), salt).alias("user_ref"),
         "fraud_probability",
-        F.when(flagged(threshold=threshold), "alert").otherwise("pass").alias("decision"))
+        F.when(flagged(threshold=threshold), "alert").otherwise("pass").alias("decision"), F.to_date("ts").alias("day"))
 
 
 def hourly_control_chart(df: DataFrame, start: str, hours: int, lookback: int = 24,

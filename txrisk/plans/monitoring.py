@@ -6,7 +6,6 @@ from __future__ import annotations
 import hashlib
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +14,8 @@ from txrisk.operators import monitoring as mon
 from txrisk.session import job_folder
 from txrisk.sources.alert_log import parse_alert_lines
 from txrisk.sources.tables import (
-    read_card_tx, read_model_scores, read_scored_transactions, read_table, single_csv)
+    input_tag, read_card_tx, read_model_scores, read_scored_transactions, read_table, single_csv)
+from txrisk.streaming.feed import ensure_folder, path_exists
 
 SPAN_START = "2026-03-02 00:00:00"
 SPAN_HOURS = 720
@@ -141,24 +141,30 @@ def decision_audit(spark: SparkSession, data_dir: str, table: str | None = None,
     there are not added again) and return the audit table.
 
     The default table lives below ``spark.checkpoint.dir`` and is named after
-    ``data_dir``, so re-running over the same input adds nothing.
+    ``data_dir``. Inputs that were taken in whole stand in a ledger beside the table,
+    so a run over the same files reads no row of either.
     """
     if table is None:
         tag = hashlib.sha256(data_dir.encode()).hexdigest()[:16]
         table = f"{job_folder(spark, 'decision_audit', run_id=tag)}/audit"
-    decisions = mon.audit_decisions(read_scored_transactions(spark, data_dir), salt)
-    append_new_decisions(spark, decisions, table)
-    return spark.read.parquet(table)
+    files = input_tag(spark, data_dir, "model_scores", "card_tx")
+    taken = f"{table}_inputs/{files}-{hashlib.sha256(salt.encode()).hexdigest()[:8]}"
+    if not path_exists(spark, taken):
+        append_new_decisions(spark, mon.audit_decisions(read_scored_transactions(spark, data_dir), salt), table)
+        ensure_folder(spark, taken)
+    return spark.read.parquet(table).drop("day")
 
 
 def append_new_decisions(spark: SparkSession, decisions: DataFrame, table: str) -> None:
-    """Append the decisions whose (transaction_id, model_name) is not in the table yet."""
-    try:
-        existing = spark.read.parquet(table).select("transaction_id", "model_name")
-        decisions = decisions.join(existing, ["transaction_id", "model_name"], "left_anti")
-    except AnalysisException:
-        pass
-    decisions.write.mode("append").parquet(table)
+    """Append the decisions whose (transaction_id, model_name) is not in the table yet.
+
+    The table has a folder for each day of transactions; only the days that ``decisions`` touch are read.
+    """
+    if path_exists(spark, table):
+        days = [row.day for row in decisions.select("day").distinct().toLocalIterator()]
+        existing = spark.read.parquet(table).where(F.col("day").isin(days)).select("day", "transaction_id", "model_name")
+        decisions = decisions.join(existing, ["day", "transaction_id", "model_name"], "left_anti")
+    decisions.hint("rebalance", F.col("day")).write.partitionBy("day").mode("append").parquet(table)
 
 
 DECISION_AUDIT_SQL = f"""

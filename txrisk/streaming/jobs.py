@@ -3,7 +3,7 @@
 The feed is read as a stream. Stages are chained through Parquet tables
 written by exactly-once file sinks, each with its own checkpoint:
 
-    feed --(dedup)--> unique messages --(windows)--> sliding velocity
+    feed --(dedup)--> positions --(decode)--> unique messages --(windows)--> sliding velocity
                            |                               |
                            +----------(stream-stream join)-+--> velocity join
                            +--(hourly percentiles)
@@ -80,16 +80,27 @@ def run_stage(spark: SparkSession, folder: str, stage: str, build, marker_schema
     return spark.read.parquet(out)
 
 
-def unique_messages_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stage 1: the feed with producer retries counted once, decoded."""
+def unique_positions_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage 1: where each message first stands in the feed, producer retries counted once."""
     use_utc(spark)
-    folder = replay_folder(spark, data_dir)
 
     def build(ctl):
         feed = with_control(spark, feed_stream(spark, data_dir), ctl, FEED)
-        return pl.unique_messages(feed, retry_gap=REPLAY_LATENESS, lateness=REPLAY_LATENESS)
+        return pl.unique_positions(feed, retry_gap=REPLAY_LATENESS, lateness=REPLAY_LATENESS)
+
+    return run_stage(spark, replay_folder(spark, data_dir), "positions", build, FEED)
+
+
+def unique_messages_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage 2: those messages, decoded."""
+    schema = unique_positions_table(spark, data_dir).schema
+    folder = replay_folder(spark, data_dir)
+
+    def build(ctl):
+        positions = table_stream(spark, f"{folder}/positions/data", schema)
+        return pl.messages_at(positions, read_table(spark, data_dir, "tx_messages"))
 
-    return run_stage(spark, folder, "unique", build, FEED)
+    return run_stage(spark, folder, "unique", build)
 
 
 def _events_stream(spark: SparkSession, data_dir: str):
@@ -100,7 +111,7 @@ def _events_stream(spark: SparkSession, data_dir: str):
 
 def dedup_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per distinct message value: its earliest record and the number of copies."""
-    return unique_messages_table(spark, data_dir).select("msg_partition", "msg_offset", "msg_ts", "copies")
+    return unique_positions_table(spark, data_dir).select("msg_partition", "msg_offset", "msg_ts", "copies")
 
 
 def feed_ingest_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -114,7 +125,7 @@ def feed_ingest_job(spark: SparkSession, data_dir: str, output: str | None = Non
     """
     output = output or job_folder(spark, "feed_ingest")
     position = ["msg_partition", "msg_offset"]
-    first = unique_messages_table(spark, data_dir).select(*position, F.lit(True).alias("first"))
+    first = unique_positions_table(spark, data_dir).select(*position, F.lit(True).alias("first"))
     needed = ["transaction_id", "user_id", "event_ts", "amount"]
     incomplete = F.exists(F.array(*[F.col(c).isNull() for c in needed]), lambda missing: missing)
     status = (F.when(F.col("is_corrupt"), "corrupt").when(F.col("first").isNull(), "retry")
