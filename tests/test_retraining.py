@@ -10,6 +10,7 @@ from txrisk.operators import models as ml
 from txrisk.operators.features import MODEL_INPUTS
 from txrisk.plans import retraining as rt
 from txrisk.plans import training as tr
+from txrisk.plans.versions import model_versions, restore_version, use_version, version_in_use
 
 
 def test_places_are_a_permutation_whatever_the_partitioning(spark):
@@ -52,13 +53,35 @@ def test_signals(spark, days, psi, earlier, recent, due):
     assert (row.retrain, row.drift_feature) == (due, None if psi is None else "a")
 
 
+def test_scheduled_scores_follow_the_version_in_use(spark, tmp_path):
+    versions, scores = str(tmp_path / "versions"), str(tmp_path / "scores")
+    run = lambda folder: {r.transaction_id: r for r in rt.scheduled_scoring_job(spark, folder, versions, scores).collect()}
+    first = run(sf_dir())
+    best = {r.transaction_id: r.fraud_probability for r in tr.score_transactions(spark, sf_dir()).collect()}
+    threshold = tr.saved_threshold(spark, sf_dir())
+    assert {t: r.fraud_probability for t, r in first.items()} == best
+    assert all(r.model_version == "v1" and r.is_fraud == (r.fraud_probability >= threshold) for r in first.values())
+    assert run(sf_dir()) == first
+    assert spark.read.parquet(f"{scores}/version=1").count() == len(first)  # the second run added none
+
+    other = tr.saved_model_path(spark, sf_dir(), "logistic_regression" if version_in_use(spark, versions).model_name != "logistic_regression" else "random_forest")
+    use_version(spark, versions, 2, "another", other, 0.5)
+    second = run(sf_dir())
+    assert {r.model_version for r in second.values()} == {"v2"} and second.keys() == first.keys()
+    assert any(second[t].fraud_probability != first[t].fraud_probability for t in first)
+    restore_version(spark, versions, 1)
+    assert run(sf_dir()) == first
+    more = run(sf_dir("odd"))  # other transactions, scored by the restored version
+    assert more and {r.model_version for r in more.values()} == {"v1"}
+
+
 def test_versions_stay_and_come_back(spark, tmp_path):
     folder = str(tmp_path / "versions")
     rt.retraining_job(spark, sf_dir(), max_drop=9.0, psi_limit=99.0, versions=folder)
-    assert rt.version_in_use(spark, folder) is None
+    assert version_in_use(spark, folder) is None
     for expected in (1, 2):
         assert rt.retraining_job(spark, sf_dir(), psi_limit=-1.0, versions=folder).where("retrain = 1").count() == 3
-        assert rt.version_in_use(spark, folder).version == expected
-    rt.restore_version(spark, folder, 1)
-    assert rt.version_in_use(spark, folder).version == 1
-    assert rt.model_versions(spark, folder).where("version = 2").count() == 1
+        assert version_in_use(spark, folder).version == expected
+    restore_version(spark, folder, 1)
+    assert version_in_use(spark, folder).version == 1
+    assert model_versions(spark, folder).where("version = 2").count() == 1

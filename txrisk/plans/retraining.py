@@ -1,28 +1,21 @@
-"""When to retrain, and the versions of the saved model.
-
-A versions table records each model put to use, by appending a row; restoring
-an earlier version appends it again. Models themselves are never replaced.
-"""
+"""When to retrain, and scoring on schedule with the model version in use."""
 
 from __future__ import annotations
 
-import datetime as dt
 import hashlib
 
-from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, Row, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txrisk.operators import models as ml
 from txrisk.operators import monitoring as mon
 from txrisk.plans.behaviour import drift_psi_kl
-from txrisk.plans.training import best_model_name, saved_model_path, saved_threshold
+from txrisk.plans.training import best_model_name, model_training_job, prepared_inputs, saved_model_path, saved_threshold
+from txrisk.plans.versions import model_versions, use_version, version_in_use, versions_folder
 from txrisk.session import job_folder
 from txrisk.sources.tables import materialize, read_scored_transactions
 from txrisk.streaming.feed import path_exists
 
-VERSIONS = "version int, model_name string, path string, threshold double, in_use_since timestamp"
-
 
 def retraining_signals(health: DataFrame, drift: DataFrame, recent_days: int = 3, max_drop: float = 0.05,
                        psi_limit: float = 0.2) -> DataFrame:
@@ -45,35 +38,6 @@ def retraining_signals(health: DataFrame, drift: DataFrame, recent_days: int = 3
     return models.crossJoin(F.broadcast(most)).withColumn("retrain", F.when(due, 1).otherwise(0))  # most: one row
 
 
-def versions_folder(spark: SparkSession, data_dir: str) -> str:
-    return job_folder(spark, "model_versions", run_id=hashlib.sha256(data_dir.encode()).hexdigest()[:16])
-
-
-def model_versions(spark: SparkSession, folder: str) -> DataFrame:
-    """Every model put to use, by time."""
-    if not path_exists(spark, folder):
-        return spark.createDataFrame([], VERSIONS)
-    return spark.read.schema(VERSIONS).parquet(folder)
-
-
-def version_in_use(spark: SparkSession, folder: str) -> Row | None:
-    return model_versions(spark, folder).orderBy(F.col("in_use_since").desc()).first()
-
-
-def _use(spark: SparkSession, folder: str, version: int, name: str, path: str, threshold: float) -> None:
-    row = (version, name, path, threshold, dt.datetime.now(dt.timezone.utc))
-    spark.createDataFrame([row], VERSIONS).coalesce(1).write.mode("append").parquet(folder)
-
-
-def restore_version(spark: SparkSession, folder: str, version: int) -> PipelineModel:
-    """Put an earlier version back to use, and load it."""
-    row = model_versions(spark, folder).where(F.col("version") == version).first()
-    if row is None:
-        raise ValueError(f"no model version {version} in {folder}")
-    _use(spark, folder, version, row.model_name, row.path, row.threshold)
-    return ml.load(row.path)
-
-
 def retraining_job(spark: SparkSession, data_dir: str, max_drop: float = 0.05, psi_limit: float = 0.2,
                    versions: str | None = None) -> DataFrame:
     """Retrain when a model's F1 fell by more than ``max_drop`` or an input's
@@ -87,5 +51,29 @@ def retraining_job(spark: SparkSession, data_dir: str, max_drop: float = 0.05, p
     if not signals.where("retrain = 1").isEmpty():
         name = best_model_name(spark, data_dir)
         last = model_versions(spark, versions).agg(F.max("version")).first()[0] or 0
-        _use(spark, versions, last + 1, name, saved_model_path(spark, data_dir, name), saved_threshold(spark, data_dir))
+        use_version(spark, versions, last + 1, name, saved_model_path(spark, data_dir, name), saved_threshold(spark, data_dir))
     return signals
+
+
+def scheduled_scoring_job(spark: SparkSession, data_dir: str, versions: str | None = None, scores: str | None = None) -> DataFrame:
+    """Score the transactions that the model version in use has not scored yet, and return its scores of all.
+
+    Scores are kept by version in the table at ``scores``, by default below
+    ``spark.checkpoint.dir``, and never change: after an earlier version is
+    restored its scores are there again, and only newer transactions are added.
+    Where no model has been put to use yet, the training job provides the first.
+    """
+    versions = versions or versions_folder(spark, data_dir)
+    scores = scores or job_folder(spark, "scheduled_scores", run_id=hashlib.sha256(data_dir.encode()).hexdigest()[:16])
+    if version_in_use(spark, versions) is None:
+        model_training_job(spark, data_dir, versions)
+    version = version_in_use(spark, versions)
+    table = f"{scores}/version={version.version}"
+    rows = prepared_inputs(spark, data_dir)
+    wanted = rows.select("transaction_id")
+    if path_exists(spark, table):
+        rows = rows.join(spark.read.parquet(table).select("transaction_id"), "transaction_id", "left_anti")
+    new = ml.score(ml.load(version.path), rows, keep=("transaction_id",)).select("transaction_id", "fraud_probability")
+    new.withColumn("is_fraud", (F.col("fraud_probability") >= version.threshold).cast("int")).write.mode("append").parquet(table)
+    return spark.read.parquet(table).join(wanted, "transaction_id", "left_semi").select(
+        "transaction_id", F.lit(f"v{version.version}").alias("model_version"), "fraud_probability", "is_fraud")

@@ -24,6 +24,7 @@ from txrisk.operators import sampling as smp
 from txrisk.operators.features import MODEL_INPUTS
 from txrisk.operators.quantiles import exact_quantiles
 from txrisk.plans.features import training_feature_table
+from txrisk.plans.versions import model_versions, use_version, versions_folder
 from txrisk.session import job_folder
 from txrisk.sources.tables import input_tag, published, read_card_tx
 
@@ -129,15 +130,26 @@ def train_gbt(spark: SparkSession, data_dir: str) -> DataFrame:
     return _test_scores(spark, data_dir, "gradient_boosted_trees")
 
 
-def model_training_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_training_job(spark: SparkSession, data_dir: str, versions: str | None = None) -> DataFrame:
     """Fit the three models, compare them on the test split, mark the best
     (highest ROC AUC, earlier name on ties) and its cost-optimal threshold.
 
     Saves each pipeline, the comparison table and the threshold (with its
-    comparison, flag when score >= threshold) below the models folder.
+    comparison, flag when score >= threshold) below the models folder. A best
+    model that was never in use becomes the version in use, in the table ``versions``.
     """
-    folder = models_folder(spark, data_dir)
-    return spark.read.parquet(f"{_comparison(spark, data_dir, folder)}/summary")
+    summary = _summary(spark, data_dir)
+    versions = versions or versions_folder(spark, data_dir)
+    best = summary.where("is_best").first()
+    path = saved_model_path(spark, data_dir, best.model_name)
+    used = model_versions(spark, versions)
+    if used.where(F.col("path") == path).isEmpty():
+        use_version(spark, versions, (used.agg(F.max("version")).first()[0] or 0) + 1, best.model_name, path, best.threshold)
+    return summary
+
+
+def _summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{_comparison(spark, data_dir, models_folder(spark, data_dir))}/summary")
 
 
 def _comparison(spark: SparkSession, data_dir: str, folder: str) -> str:
@@ -171,8 +183,7 @@ def _compare(spark: SparkSession, data_dir: str, folder: str, output: str) -> No
 
 
 def best_model_name(spark: SparkSession, data_dir: str) -> str:
-    summary = model_training_job(spark, data_dir)
-    return summary.filter(F.col("is_best")).first()["model_name"]
+    return _summary(spark, data_dir).filter(F.col("is_best")).first()["model_name"]
 
 
 def saved_threshold(spark: SparkSession, data_dir: str) -> float:
