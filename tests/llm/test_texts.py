@@ -88,7 +88,7 @@ def test_languages_are_recognised_on_held_out_texts(spark):
     rows = [(k, invented(rng, lang, 40), lang) for k, lang in enumerate(list(SYLLABLES) * 30)]
     train = spark.createDataFrame(rows[:60] + [(900, None, "aa"), (901, "no label", None)], "doc_id long, text string, lang string")
     models = language_id.train(train)
-    assert models.languages == ["aa", "bb", "cc"]
+    assert [m.languages for m in models] == [["aa", "bb", "cc"]]
     odd = [(500, None), (501, "123 !!"), (502, "KATO miru"), (503, "zzqx wvvq xqzz " * 30), (504, "𐐀𐐁")]
     tests = spark.createDataFrame([(i, t, i < 60) for i, t, _ in rows] + [(i, t, False) for i, t in odd],
                                   "doc_id long, text string, labelled boolean")
@@ -97,11 +97,30 @@ def test_languages_are_recognised_on_held_out_texts(spark):
     assert [found[i].lang_pred for i in (500, 501, 502)] == ["und", "und", "aa"]
     assert not any(found[i].accepted for i in (500, 501, 503))
     assert all(0 <= r.score <= 1 for r in found.values())
+    blocks = language_id.train(train, table_cells=1)
+    assert [m.languages for m in blocks] == [["aa"], ["bb"], ["cc"]]
+    again = {r.doc_id: r for r in language_id.identify(tests, blocks).collect()}
+    assert all(again[i].lang_pred == r.lang_pred and again[i].score == pytest.approx(r.score, abs=1e-4) for i, r in found.items())
+
+
+def test_a_hundred_languages(spark):
+    """Made-up languages, each with its own dozen of syllables; every sequence counts."""
+    rng = np.random.default_rng(15)
+    syllables = [["".join(rng.choice(list("abdegiklmnoprstuvz"), 3)) for _ in range(12)] for _ in range(100)]
+    text = lambda k: " ".join("".join(rng.choice(syllables[k], 2)) for _ in range(60))
+    rows = [(k, text(k % 100), f"l{k % 100:02d}") for k in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    models = language_id.train(docs.where("doc_id < 300"), table_cells=100_000)
+    assert sum(len(m.languages) for m in models) == 100 and len(models) > 3
+    distinct = {(lang, int(k)) for i, t, lang in rows[:300] for k in language_id.sequence_keys(t)}
+    assert sum(len(m.orders[0][0]) for block in models for m in block.models) == len(distinct)
+    found = language_id.identify(docs.where("doc_id >= 300").selectExpr("doc_id", "text", "false labelled"), models).collect()
+    assert len(found) == 100 and np.mean([r.lang_pred == f"l{r.doc_id % 100:02d}" for r in found]) > 0.97
 
 
 def test_a_language_model_is_a_distribution():
     keys = np.unique(np.concatenate([language_id.sequence_keys("abba abab baba aabb")]))
-    model = language_id.KneserNey(keys, np.arange(1, len(keys) + 1))
+    model = language_id.KneserNey(keys, np.arange(1, len(keys) + 1), 1 / 4)
     symbols = np.array([ord("a"), ord("b"), 32], dtype=np.uint64)
     for context in np.unique(keys >> np.uint64(16)):
         total = model.probability(context << np.uint64(16) | symbols).sum()
@@ -110,6 +129,6 @@ def test_a_language_model_is_a_distribution():
 
 def test_no_labels_means_no_language(spark):
     docs = spark.createDataFrame([(1, "some text", None)], "doc_id long, text string, lang string")
-    assert language_id.train(docs) is None
-    found = language_id.identify(docs.selectExpr("doc_id", "text", "false labelled"), None).first()
+    assert language_id.train(docs) == []
+    found = language_id.identify(docs.selectExpr("doc_id", "text", "false labelled"), []).first()
     assert found.lang_pred == "und" and not found.accepted

@@ -5,11 +5,13 @@ before it. A text belongs to the language with the lowest cross-entropy per
 symbol. Texts are lower-cased and everything between letters counts as one
 space, so mark-up and digits carry no weight.
 
-Training counts four-symbol sequences over all labelled texts. A model keeps
-the ``MODEL_SEQUENCES`` most frequent of its language, fewer if there are so many
-languages that the joint table would pass ``TABLE_CELLS`` numbers; this bounds
-what is sent to tasks. The models are stored together as sorted arrays of
-64-bit keys, each with its log-probability in every language.
+Training counts four-symbol sequences over all labelled texts, and a model keeps
+every one of its language, so it grows with them until they hold all that the
+language's letters form. What no model knows costs the same in each: the least
+probability is one in all letters of all languages. Models are stored together as sorted arrays of
+64-bit keys, each with its log-probability in every language. Where that table
+would pass ``TABLE_CELLS`` numbers, languages go through in blocks, one pass over
+the texts each, so that tasks hold one block at a time.
 
 Rejection is calibrated on the labelled texts: a text is accepted if its
 cross-entropy is within ``TOLERANCE`` standard errors, for its length, and
@@ -36,7 +38,6 @@ from txrisk.llm.common import read_texts, written
 from txrisk.session import ship_package
 
 UNKNOWN = "und"
-MODEL_SEQUENCES = 100_000
 TABLE_CELLS = 20_000_000
 DISCOUNT = 0.75
 TOLERANCE, MARGIN = 6.0, 0.5
@@ -101,7 +102,7 @@ class KneserNey:
     contexts with the weight they leave to the next lower order.
     """
 
-    def __init__(self, keys: np.ndarray, counts: np.ndarray):
+    def __init__(self, keys: np.ndarray, counts: np.ndarray, floor: float):
         self.orders = []
         for symbols in (4, 3, 2, 1):
             context, where = np.unique(keys >> np.uint64(16), return_inverse=True)
@@ -110,7 +111,7 @@ class KneserNey:
             self.orders.append((keys, np.maximum(counts - DISCOUNT, 0) / total[where], context, weight))
             if symbols > 1:  # lower orders count the different symbols seen before a sequence
                 keys, counts = np.unique(keys & np.uint64((1 << 16 * (symbols - 1)) - 1), return_counts=True)
-        self.floor = 1 / (len(self.orders[-1][0]) + 1)
+        self.floor = floor
 
     def probability(self, wanted: np.ndarray) -> np.ndarray:
         result, left = np.zeros(len(wanted)), np.ones(len(wanted))
@@ -125,7 +126,7 @@ class KneserNey:
 
 @dataclass
 class LanguageModels:
-    """All languages' models, with a joint table of the sequences any of them holds."""
+    """The models of some languages, with a joint table of the sequences any of them holds."""
 
     languages: list[str]
     models: list[KneserNey]
@@ -143,60 +144,79 @@ class LanguageModels:
         return -total / len(keys)
 
 
-def train(labelled: DataFrame, model_sequences: int = MODEL_SEQUENCES) -> LanguageModels | None:
-    """Models of all languages in ``labelled`` (text, lang); None if there are none."""
+def train(labelled: DataFrame, table_cells: int = TABLE_CELLS) -> list[LanguageModels]:
+    """Models of all languages in ``labelled`` (text, lang), in blocks; none if there are none."""
     ship_package(labelled.sparkSession)
     counts = written(labelled.where("lang is not null and text is not null").select("text", "lang")
                      .mapInArrow(_count, "lang string, sequence bigint, n bigint")
                      .groupBy("lang", "sequence").agg(F.sum("n").alias("n")), "language-counts")
-    languages = sorted(r[0] for r in counts.select("lang").distinct().collect())
-    if not languages:
-        return None
-    size = max(1, min(model_sequences, TABLE_CELLS // len(languages) ** 2))
+    letters = counts.select(F.col("sequence").bitwiseAND(0xFFFF)).distinct().count()
+    blocks: list[list[str]] = []
+    size = 0
+    for lang, sequences in sorted(tuple(r) for r in counts.groupBy("lang").count().toLocalIterator()):
+        size += sequences
+        if not blocks or size * (len(blocks[-1]) + 1) > table_cells:
+            blocks.append([])
+            size = sequences
+        blocks[-1].append(lang)
+    return [_train_block(counts, languages, 1 / (letters + 1)) for languages in blocks]
+
+
+def _train_block(counts: DataFrame, languages: list[str], floor: float) -> LanguageModels:
     models = []
     for lang in languages:
-        top = (counts.where(F.col("lang") == lang).select("sequence", "n")
-               .orderBy(F.desc("n"), "sequence").limit(size).toArrow())
-        keys = top.column("sequence").to_numpy().view(np.uint64)
+        found = counts.where(F.col("lang") == lang).select("sequence", "n").toArrow()
+        keys = found.column("sequence").to_numpy().view(np.uint64)
         order = np.argsort(keys)
-        models.append(KneserNey(keys[order], top.column("n").to_numpy()[order]))
+        models.append(KneserNey(keys[order], found.column("n").to_numpy()[order], floor))
     keys = np.unique(np.concatenate([m.orders[0][0] for m in models]))
     logs = np.stack([np.log(m.probability(keys)) for m in models], axis=1).astype(np.float32)
     return LanguageModels(languages, models, keys, logs)
 
 
-def _classify(models: LanguageModels | None):
+def _cross_entropies(models: LanguageModels):
+    """Adds a block's cross-entropies to those of each text; a text without a letter has none."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for text in batch.column(1):
+            entropies, symbols = [], []
+            for text, before in zip(batch.column(1), batch.column(3).to_pylist()):
                 keys = sequence_keys(text.as_py())
-                if models is None or not len(keys):
-                    rows.append((UNKNOWN, 0.0, None, 0))
-                    continue
-                entropy = models.cross_entropy(keys)
-                best = int(entropy.argmin())
-                score = 1 / np.exp(EVIDENCE * (entropy[best] - entropy)).sum()
-                rows.append((models.languages[best], float(score), float(entropy[best]), len(keys)))
-            columns = zip(zip(*rows), (pa.string(), pa.float64(), pa.float64(), pa.int64()))
-            yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(c, t) for c, t in columns), batch.column(2)],
-                                             names=["doc_id", "lang_pred", "score", "cross_entropy", "symbols", "labelled"])
+                symbols.append(len(keys))
+                entropies.append(before + models.cross_entropy(keys).tolist() if len(keys) else [])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(entropies, pa.list_(pa.float64())), pa.array(symbols, pa.int64())],
+                                             names=["doc_id", "text", "labelled", "entropies", "symbols"])
     return run
 
 
-def identify(docs: DataFrame, models: LanguageModels | None) -> DataFrame:
+def _classified(docs: DataFrame, blocks: list[LanguageModels]) -> DataFrame:
+    """Each text's language of the lowest cross-entropy, and how far it leads the others."""
+    scored = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", "labelled", F.array().cast("array<double>").alias("entropies"),
+                         F.lit(0).cast("long").alias("symbols"))
+    for k, models in enumerate(blocks):
+        scored = scored.mapInArrow(_cross_entropies(models), "doc_id long, text string, labelled boolean, entropies array<double>, symbols long")
+        if k + 1 < len(blocks):
+            scored = written(scored, "language-entropies")
+    languages = F.array(*[F.lit(lang) for models in blocks for lang in models.languages]).cast("array<string>")
+    known = F.size("entropies") > 0
+    least = F.array_min("entropies")
+    lead = F.aggregate("entropies", F.lit(0.0), lambda total, e: total + F.exp(EVIDENCE * (F.col("cross_entropy") - e)))
+    return scored.withColumn("cross_entropy", least).select(
+        "doc_id", F.when(known, F.get(languages, (F.array_position("entropies", least) - 1).cast("int"))).otherwise(UNKNOWN).alias("lang_pred"),
+        F.when(known, 1 / lead).otherwise(0.0).alias("score"), "cross_entropy", "symbols", "labelled")
+
+
+def identify(docs: DataFrame, models: list[LanguageModels]) -> DataFrame:
     """(doc_id, lang_pred, score, cross_entropy, symbols, accepted, labelled) of each text.
 
     ``docs``: doc_id, text, and labelled, true for the texts that calibrate rejection.
     """
     ship_package(docs.sparkSession)
-    scored = written(docs.select(F.col("doc_id").cast("long"), "text", "labelled").mapInArrow(
-        _classify(models), "doc_id bigint, lang_pred string, score double, cross_entropy double, symbols bigint, labelled boolean"),
-        "languages")
+    scored = written(_classified(docs, models), "languages")
     fitted = scored.where("labelled and symbols > 0")
-    mean = fitted.groupBy("lang_pred").agg(F.avg("cross_entropy").alias("mean"))
-    spread = fitted.join(mean, "lang_pred").groupBy("lang_pred", "mean").agg(
-        F.avg(F.col("symbols") * (F.col("cross_entropy") - F.col("mean")) ** 2).alias("spread"))
+    # Both tables have one row a language, of those that the models list.
+    mean = F.broadcast(fitted.groupBy("lang_pred").agg(F.avg("cross_entropy").alias("mean")))
+    spread = F.broadcast(fitted.join(mean, "lang_pred").groupBy("lang_pred", "mean").agg(
+        F.avg(F.col("symbols") * (F.col("cross_entropy") - F.col("mean")) ** 2).alias("spread")))
     limit = F.col("mean") + MARGIN + TOLERANCE * F.sqrt(F.col("spread") / F.col("symbols"))
     accepted = F.coalesce((F.col("symbols") > 0) & (F.col("cross_entropy") <= F.when(F.col("symbols") > 0, limit)), F.lit(False))
     return scored.join(spread, "lang_pred", "left").withColumn("accepted", accepted).drop("mean", "spread")
