@@ -201,6 +201,22 @@ def test_quotes_of_a_part_of_an_item_are_leaks(spark):
     assert all(r.score < 0.5 for r in found)
 
 
+def test_very_long_items_and_larger_collections(spark):
+    rng = np.random.default_rng(25)
+    text = lambda n: invented_words(rng, n)
+    items = [text(20_000), text(30), text(30)]
+    docs = [(0, " ".join([*text(50), *items[0][:9000], *text(50)])), (1, " ".join([*text(3000), *items[1], *text(3000)])), (2, " ".join(text(4000)))]
+    # of the third item every other word is replaced but for five in a row
+    docs.append((3, " ".join(w if k % 2 or 10 <= k < 17 else "other" for k, w in enumerate(items[2]))))
+    wanted = spark.createDataFrame([(k, " ".join(words)) for k, words in enumerate(items)], "item_id long, text string")
+    table = spark.createDataFrame(docs, "doc_id long, text string").repartition(4)
+    found = {(r.doc_id, r.item_id) for r in decontaminate.find_leaks(table, wanted).collect()}
+    assert {(0, 0), (1, 1)} <= found and not {d for d, _ in found} & {2}
+    short, copies = wanted.where("item_id > 0"), table.where("doc_id > 0").join(spark.range(20).withColumnRenamed("id", "copy"))
+    again = {(r.doc_id, r.item_id) for r in decontaminate.find_leaks(copies.selectExpr("doc_id + 10 * copy doc_id", "text"), short).collect()}
+    assert again == {(d + 10 * k, i) for d, i in found if i for k in range(20)}
+
+
 def test_alignment_matches_a_plain_version():
     rng = np.random.default_rng(8)
     pairs = [(rng.integers(1, 6, rng.integers(1, 30)), rng.integers(1, 6, rng.integers(1, 20))) for _ in range(30)]

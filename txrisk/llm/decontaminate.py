@@ -6,10 +6,10 @@ Smith-Waterman alignment over words scores each pair: 1 is a perfect copy of
 the whole item, and ``MIN_SCORE`` or more is a leak. So is a quote of any part of
 an item whose equal words outnumber its edits by ``QUOTE_WORDS`` or more.
 
-A seed is rare if chance would hardly produce it, judged from how often its
-words occur in the whole collection; the number of its own occurrences plays
-no part, so a passage that leaked many times is still found. An item without a
-rare sequence is sought by its rarest one. Items go through in blocks of at
+A seed is rare if words drawn at random would form it with a probability of at most
+``RARE``, judged from their share of the whole collection. So the same seeds are
+chosen however large the collection is, and a passage that leaked many times is
+still found. An item without a rare sequence is sought by its rarest one. Items go through in blocks of at
 most ``BLOCK_WORDS`` words, which bounds what each task holds.
 
 Words are compared in lower case without surrounding punctuation. Defined
@@ -35,6 +35,7 @@ SEED_WORDS = 5
 MIN_SCORE = 0.5
 QUOTE_WORDS = 13
 BLOCK_WORDS = 1_000_000
+RARE = 1e-9
 MATCH, MISMATCH, GAP = 1, -1, -1
 PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~«»“”‘’…–—¡¿"
 MIX = 0x9E3779B97F4A7C15
@@ -71,8 +72,8 @@ def _count_words(vocabulary: dict[str, int]):
     return run
 
 
-def _passages(vocabulary: dict[str, int], seeds: np.ndarray, lengths: list[int], reach: int):
-    """Word numbers around the seeds found in each document."""
+def _passages(vocabulary: dict[str, int], seeds: np.ndarray, reach: np.ndarray, lengths: list[int]):
+    """Word numbers around the seeds found in each document, as far as the longest item with that seed reaches."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows: list[tuple] = []
@@ -82,16 +83,17 @@ def _passages(vocabulary: dict[str, int], seeds: np.ndarray, lengths: list[int],
                 for length in lengths:
                     keys = sequences(ids, length)
                     places = np.flatnonzero(keys)
-                    keys = keys[places]
-                    hit = seeds[np.searchsorted(seeds, keys) % len(seeds)] == keys
-                    found.append(keys[hit])
+                    seed = np.searchsorted(seeds, keys[places]) % len(seeds)
+                    hit = seeds[seed] == keys[places]
+                    found.append(seed[hit])
                     at.append(places[hit])
                 at, found = np.concatenate(at), np.concatenate(found)
-                order = np.argsort(at, kind="stable")
+                order = np.argsort(at - reach[found], kind="stable")
                 at, found = at[order], found[order]
-                for part in np.split(np.arange(len(at)), np.flatnonzero(np.diff(at) > reach) + 1) if len(at) else []:
-                    start, end = max(0, int(at[part[0]]) - reach), int(at[part[-1]]) + reach + SEED_WORDS
-                    rows.append((doc_id, start, ids[start:end].tolist(), np.unique(found[part]).view(np.int64).tolist()))
+                starts, ends = np.maximum(at - reach[found], 0), np.maximum.accumulate(at + reach[found] + SEED_WORDS)
+                for part in np.split(np.arange(len(at)), np.flatnonzero(starts[1:] > ends[:-1]) + 1) if len(at) else []:
+                    start = int(starts[part[0]])
+                    rows.append((doc_id, start, ids[start:ends[part[-1]]].tolist(), seeds[np.unique(found[part])].view(np.int64).tolist()))
             if rows:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.list_(pa.int32()), pa.list_(pa.int64())))],
@@ -167,25 +169,31 @@ def _matches(docs: DataFrame, block: list[tuple[int, list[str]]], min_score: flo
                 .groupBy("word").agg(F.sum("n").alias("n")).collect()):  # a row a word of the block
         seen[row["word"]] = row["n"]
     total = max(seen.sum(), 1.0)
-    rows, lengths = [], set()
+    numbers, wanted, sizes, lengths = [], [], [], set()  # one entry a seed of an item; the words stand in a table of their own
     for item, (_, words) in enumerate(block):
         ids = np.array([vocabulary[w] for w in words], dtype=np.int32)
         length = min(SEED_WORDS, len(ids))
-        by_chance = np.array([total * np.prod(np.maximum(seen[ids[k:k + length]], 1) / total)
-                              for k in range(len(ids) - length + 1)])
-        rare = by_chance <= max(1.0, by_chance.min())
+        share = np.lib.stride_tricks.sliding_window_view(np.maximum(seen[ids], 1) / total, length).prod(axis=1)
+        found = np.unique(sequences(ids, length)[share <= max(RARE, share.min())])
         lengths.add(length)
-        rows += [(item, ids.tolist(), int(s)) for s in np.unique(sequences(ids, length)[rare]).view(np.int64)]
-    seeds = np.unique(np.array([r[2] for r in rows], dtype=np.int64).view(np.uint64))
-    reach = max(len(words) for _, words in block)
+        wanted.append(found)
+        numbers.append(np.full(len(found), item))
+        sizes.append(np.full(len(found), len(ids)))
+    numbers, wanted, sizes = np.concatenate(numbers), np.concatenate(wanted), np.concatenate(sizes)
+    seeds, place = np.unique(wanted, return_inverse=True)
+    reach = np.zeros(len(seeds), dtype=np.int64)
+    np.maximum.at(reach, place, sizes)
     found = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        _passages(vocabulary, seeds, sorted(lengths), reach),
+        _passages(vocabulary, seeds, reach, sorted(lengths)),
         "doc_id bigint, start bigint, passage array<int>, seeds array<bigint>")
-    table = spark.createDataFrame(rows, "number bigint, item array<int>, seed bigint")
+    by_seed = spark.createDataFrame(pa.table({"number": numbers, "seed": wanted.view(np.int64)}))
+    by_item = spark.createDataFrame(pa.table({
+        "number": np.arange(len(block)), "item": pa.array([[vocabulary[w] for w in words] for _, words in block], pa.list_(pa.int32()))}))
     names = spark.createDataFrame([(k, item_id) for k, (item_id, _) in enumerate(block)], "number bigint, item_id bigint")
-    pairs = (written(found, "seeded-passages").withColumn("seed", F.explode("seeds")).drop("seeds")
-             .join(table.select("number", "seed"), "seed").drop("seed").dropDuplicates(["doc_id", "start", "passage", "number"])
-             .join(table.select("number", "item").dropDuplicates(["number"]), "number"))
+    # Only a key goes along with every seed; should two passages share it, their pairs are aligned for nothing.
+    passages = written(found.withColumn("key", F.xxhash64("doc_id", "start", "passage")), "seeded-passages")
+    hits = passages.select("key", F.explode("seeds").alias("seed")).join(by_seed, "seed").select("key", "number").distinct()
+    pairs = passages.drop("seeds").join(hits.withColumnRenamed("key", "of"), F.col("key") == F.col("of")).drop("key", "of").join(by_item, "number")
     scored = pairs.mapInArrow(_score, "doc_id bigint, number bigint, score double, matched bigint, last_word bigint")
     best = scored.where((F.col("score") >= min_score) | (F.col("matched") >= MATCH * QUOTE_WORDS)).join(names, "number").groupBy("doc_id", "item_id").agg(
         F.max(F.struct("score", "last_word")).alias("best"))
