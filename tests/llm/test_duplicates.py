@@ -120,6 +120,32 @@ def test_every_repeated_passage_goes_whole(spark):
         assert found[k + 1000] == rows[k + 400][1].replace(passage, "")
 
 
+def without_earlier_passages(texts, length):
+    """Each text without every character of a ``length``-character string that also starts at an earlier place."""
+    seen = set()
+    for text in texts:
+        gone = set()
+        for k in range(len(text) - length + 1):
+            if text[k:k + length] in seen:
+                gone.update(range(k, k + length))
+            seen.add(text[k:k + length])
+        yield "".join(c for k, c in enumerate(text) if k not in gone)
+
+
+def test_repeated_passages_match_all_strings(spark):
+    rng = np.random.default_rng(31)
+    letters = lambda n: "".join(rng.choice(list("abcdefgh ijklmnopé"), n))
+    passages = [letters(n) for n in range(90, 250, 2)] + [letters(30_000)]
+    marks = map(chr, range(0x4E00, 0x9000))  # no two places continue a passage alike
+    framed = lambda k: f"{next(marks)}{passages[k]}{next(marks)}"
+    texts = [letters(rng.integers(0, 200)) + framed(k) + letters(rng.integers(0, 200)) + framed(k - 7) + letters(rng.integers(0, 90))
+             for k in rng.permutation(np.repeat(np.arange(len(passages)), 3))]
+    texts += [framed(50) + letters(40) + framed(50), letters(500)]
+    found = {r.doc_id: r.text for r in substring_dedup.remove_repeats(
+        spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert found == dict(enumerate(without_earlier_passages(texts, substring_dedup.MIN_RUN)))
+
+
 def test_known_phrases_in_a_new_order_stay(spark):
     rng = np.random.default_rng(22)
     phrases = [" ".join(invented_words(rng, 16))[:90] for _ in range(12)]
