@@ -177,7 +177,8 @@ def repeated_runs(docs: DataFrame, min_run: int = MIN_RUN) -> DataFrame:
     ship_package(docs.sparkSession)
     doc_id, version = _place()
     texts = docs.select(doc_id.alias("doc_id"), version.alias("version"), "text").where(F.length("text") >= min_run)
-    chunks = written(texts.mapInArrow(_chunks, "doc_id bigint, version bigint, digest bigint, start int, length int"), "chunks")
+    # Both uses cut the texts anew: a table of all chunks would take about as much room as the texts do.
+    chunks = texts.mapInArrow(_chunks, "doc_id bigint, version bigint, digest bigint, start int, length int")
     place = F.struct("doc_id", "version", "start")
     # Written, so that Spark can split the copies of a very common chunk in the join.
     firsts = written(chunks.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("copies"))
