@@ -83,12 +83,17 @@ def chunk_ends(data: np.ndarray) -> list[int]:
     state = gear_hash(data)[GEAR_BYTES - 1:]
     if len(state) < SPAN:
         return [len(data)]
-    least = np.pad(_sliding(np.minimum, state, SPAN), SPAN - 1)
+    least = np.zeros(len(state) + SPAN - 1, dtype=state.dtype)
+    least[SPAN - 1:-SPAN + 1] = _sliding(np.minimum, state, SPAN)
     cuts = np.flatnonzero(state == _sliding(np.maximum, least, SPAN))
-    inside = np.append((data & 0xC0) == 0x80, False)
-    for _ in range(3):
-        cuts += inside[cuts]
-    return [*np.unique(cuts[cuts > 0]).tolist(), len(data)]
+    inside = (data & 0xC0) == 0x80
+    if inside.any():
+        inside = np.append(inside, False)
+        for _ in range(3):
+            cuts += inside[cuts]
+        cuts = cuts[np.append(True, cuts[1:] != cuts[:-1])]
+    ends = cuts.tolist()
+    return [*(ends if ends[0] else ends[1:]), len(data)]
 
 
 def split_chunks(raw: bytes) -> Iterator[tuple[int, int]]:
