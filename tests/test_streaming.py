@@ -5,7 +5,10 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same
 from tests.conftest import sf_dir
+from txrisk.schema import FEED
+from txrisk.session import ship_package
 from txrisk.streaming import jobs
+from txrisk.streaming.detector import current_minute_stats
 from txrisk.streaming.feed import table_stream
 from txrisk.streaming.profile import stateful_profile
 
@@ -151,3 +154,26 @@ def test_all_windows_join_counts(spark):
         "trans_count_1h", "sum_amount_1h", "avg_amount_1h", "std_amount_1h")
     assert win.count() == 13
     assert pl.velocity_join_all_windows(ev, win).count() == 37
+
+
+def test_feed_kept_in_a_folder_of_files_is_read(spark, tmp_path):
+    # Made-up messages: two files, the second repeats a value of the first.
+    def message(offset: int, card: int):
+        at = pd.Timestamp("2026-03-02 10:00:00") + pd.Timedelta(minutes=offset)
+        value = f'{{"transaction_id": "T{card}", "user_id": {card}, "timestamp": "2026-03-02T10:00:00", "amount": 5.0}}'
+        return 0, offset, at.to_pydatetime(), "transactions", bytearray(b"k"), bytearray(value.encode())
+
+    for rows in ([message(1, 1), message(2, 2)], [message(3, 1), message(4, 3)]):
+        spark.createDataFrame(rows, FEED).coalesce(1).write.mode("append").parquet(str(tmp_path / "tx_messages.parquet"))
+    found = {(r.msg_offset, r.copies) for r in jobs.dedup_messages(spark, str(tmp_path)).collect()}
+    assert found == {(1, 2), (2, 1), (4, 1)}
+
+
+def test_minute_statistics_are_empty_before_the_first_message(spark, tmp_path):
+    stats = current_minute_stats(spark, str(tmp_path / "new"))
+    assert stats.count() == 0 and "total_transactions" in stats.columns
+
+
+def test_package_reaches_the_process_that_prepares_streaming_state(spark):
+    ship_package(spark)
+    assert "txrisk.zip" in spark.sparkContext.environment["PYTHONPATH"]

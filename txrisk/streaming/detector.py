@@ -35,13 +35,15 @@ from txrisk.operators.monitoring import ALERT_THRESHOLD, alert_log_lines, minute
 from txrisk.session import ship_package
 from txrisk.sources.messages import DECODED_FIELDS, decode_value
 from txrisk.sources.tables import single_csv, use_utc
-from txrisk.streaming.feed import keyed_state, table_stream
+from txrisk.streaming.feed import keyed_state, path_exists, table_stream
 from txrisk.streaming.pipelines import usable
 from txrisk.streaming.profile import DATA_ORIGIN, stateful_profile
 from txrisk.streaming.sinks import ALERT_COLUMNS, console_alerts
 
 SCORES = ("msg_partition int, msg_offset long, transaction_id string, user_id long, event_ts timestamp, "
           "amount double, fraud_probability double, is_fraud int")
+MINUTES = ("model_name string, window_start timestamp, window_end timestamp, total_transactions long, fraud_count long, "
+           "avg_risk_score double, total_amount double, fraud_amount double")
 
 
 def _earliest_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -131,8 +133,10 @@ class Detector:
 
 
 def current_minute_stats(spark: SparkSession, folder: str) -> DataFrame:
-    """The detector's statistics per minute of event time: the latest state of each minute."""
+    """The detector's statistics per minute of event time: the latest state of each minute; none before the first message."""
     path = f"{folder}/minute_stats"
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], MINUTES)
     names = ["model_name", "window_start", "window_end", "total_transactions", "fraud_count", "avg_risk_score",
              "total_amount", "fraud_amount"]
     latest = spark.read.parquet(path).groupBy("window_start").agg(F.max_by(F.struct(*names), "batch_id").alias("m"))
