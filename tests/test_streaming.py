@@ -9,7 +9,7 @@ from txrisk.schema import FEED
 from txrisk.session import ship_package
 from txrisk.streaming import jobs
 from txrisk.streaming.detector import current_minute_stats
-from txrisk.streaming.feed import table_stream
+from txrisk.streaming.feed import keyed_state, table_stream
 from txrisk.streaming.profile import stateful_profile
 
 CASES = [
@@ -177,3 +177,20 @@ def test_minute_statistics_are_empty_before_the_first_message(spark, tmp_path):
 def test_package_reaches_the_process_that_prepares_streaming_state(spark):
     ship_package(spark)
     assert "txrisk.zip" in spark.sparkContext.environment["PYTHONPATH"]
+
+
+def test_numbers_that_pass_through_the_card_history_keep_their_nulls(spark, tmp_path):
+    # Made-up events.
+    schema = "user_id long, event_ts timestamp, msg_ts timestamp, msg_partition int, msg_offset long, v1 double, amount double, v2 double"
+    at = pd.Timestamp("2026-03-02 10:00:00").to_pydatetime()
+    rows = [(1, at, at, 0, 1, 1.5, 5.0, None), (1, at, at, 0, 2, None, None, 2.5), (2, at, at, 0, 3, 3.5, 7.0, 4.5)]
+    events = spark.createDataFrame(rows, schema)
+    events.write.parquet(str(tmp_path / "events"))
+    stream = stateful_profile(table_stream(spark, str(tmp_path / "events"), events.schema), lateness="1 hour")
+    assert stream.columns[:len(events.columns)] == events.columns
+    with keyed_state(spark):
+        query = (stream.writeStream.format("parquet").option("path", str(tmp_path / "out"))
+                 .option("checkpointLocation", str(tmp_path / "checkpoint")).trigger(availableNow=True).start())
+    query.awaitTermination()
+    found = spark.read.parquet(str(tmp_path / "out")).select("msg_offset", "v1", "amount", "v2").collect()
+    assert sorted(tuple(r) for r in found) == [(1, 1.5, 5.0, None), (2, None, None, 2.5), (3, 3.5, 7.0, 4.5)]

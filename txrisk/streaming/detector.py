@@ -33,10 +33,9 @@ from txrisk.operators import models as ml
 from txrisk.operators.features import MODEL_INPUTS
 from txrisk.operators.monitoring import ALERT_THRESHOLD, alert_log_lines, minute_stats
 from txrisk.session import ship_package
-from txrisk.sources.messages import DECODED_FIELDS, decode_value
+from txrisk.sources.messages import DECODED_FIELDS, with_decoded
 from txrisk.sources.tables import single_csv, use_utc
 from txrisk.streaming.feed import keyed_state, path_exists, table_stream
-from txrisk.streaming.pipelines import usable
 from txrisk.streaming.profile import DATA_ORIGIN, stateful_profile
 from txrisk.streaming.sinks import ALERT_COLUMNS, console_alerts
 
@@ -67,10 +66,11 @@ def new_events(feed: DataFrame, lateness: str) -> DataFrame:
     records = feed.where("msg_value is not null").select(
         "msg_partition", "msg_offset", "msg_ts", "msg_value", F.sha2("msg_value", 256).alias("value_hash"))
     first = records.repartition("value_hash").mapInArrow(_earliest_copies, records.schema)
-    cols = decode_value(F.col("msg_value"))
-    events = usable(first.select("msg_partition", "msg_offset", "msg_ts", "value_hash",
-                                 *[cols[c].alias(c) for c in DECODED_FIELDS]))
-    return events.withWatermark("event_ts", lateness).dropDuplicates(["value_hash", "event_ts"]).drop("value_hash")
+    events = with_decoded(first).select("msg_partition", "msg_offset", "msg_ts", "value_hash", *DECODED_FIELDS).withWatermark("event_ts", lateness)
+    # One condition that needs the event time stays behind the watermark. Spark would move others before
+    # the decoding and parse each value again for every use of a field in them.
+    usable = F.when(F.col("event_ts").isNotNull(), F.col("user_id")).isNotNull()
+    return events.where(usable).dropDuplicates(["value_hash", "event_ts"]).drop("value_hash")
 
 
 def model_inputs_from_profile(df: DataFrame, origin: str = DATA_ORIGIN) -> DataFrame:
