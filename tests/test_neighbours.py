@@ -40,6 +40,32 @@ def test_neighbours_equal_brute_force_within_the_probed_cells(spark, monkeypatch
         assert np.allclose([n.distance for n in found[f"r{k:04d}"]], distance[k])
 
 
+def test_nearest_of_many_points():
+    x = np.random.default_rng(5).normal(size=(3001, 8))
+    x[7] = x[2999]
+    places, distances = neighbours.nearest(x[:40], x, 6)
+    expected = np.sort(np.sqrt(((x[:40, None] - x[None]) ** 2).sum(axis=2)), axis=1)[:, :6]
+    assert np.allclose(distances, expected)
+    assert all(len(set(p)) == 6 for p in places.tolist())
+
+
+def test_a_row_is_sent_to_few_cells(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "CELL_ROWS", 20)
+    sent = spark.sparkContext.accumulator(0)
+    search = neighbours._search_block
+
+    def counted(k):
+        def run(rows):
+            sent.add(len(rows))
+            return search(k)(rows)
+        return run
+
+    monkeypatch.setattr(neighbours, "_search_block", counted)
+    x = np.random.default_rng(6).normal(size=(2000, 4))
+    assert neighbours.nearest_neighbours(frame(spark, x), 5).count() == len(x)
+    assert len(x) < sent.value <= 3 * len(x)
+
+
 def test_many_cells_find_nearly_all_neighbours(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "CELL_ROWS", 50)
     x = np.random.default_rng(4).normal(size=(2000, 4))
