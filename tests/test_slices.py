@@ -34,3 +34,12 @@ def test_history_is_the_same_in_slices_of_any_size(spark):
 
     whole = found(1_000_000)
     assert found(4) == whole and found(1) == whole
+
+
+def test_rows_are_not_looked_up_where_no_card_is_hot(spark, capsys):
+    def plan(target):
+        per_card_history(_cards(spark), SliceSpec(rows_per_slice=target), profile_rows=5).explain()
+        return capsys.readouterr().out
+
+    assert "Join" in plan(4)
+    assert "Join" not in plan(1_000_000)

@@ -78,3 +78,14 @@ def test_partial_dependence_grid(spark):
     assert [r.grid_index for r in out] == list(range(1, 20))
     assert all(0 <= r.mean_probability <= 1 for r in out)
     assert [r.value for r in out] == sorted(r.value for r in out)
+
+
+def test_models_take_assembled_inputs_as_they_take_columns(spark):
+    rows = tr.prepared_inputs(spark, sf_dir(DATA))
+    vectors = ml.input_vectors(rows, ["transaction_id", "label", "split", "weight"])
+    by_column = ml.fit(rows.where("split = 'train'"), "logistic_regression")
+    by_vector = ml.fit(vectors.where("split = 'train'"), "logistic_regression")
+    want = ml.score(by_column, rows).withColumnRenamed("fraud_probability", "want")
+    for model, scored in ((by_column, vectors), (by_vector, rows), (by_vector, vectors)):
+        both = ml.score(model, scored).join(want, "transaction_id")
+        assert both.count() == rows.count() and both.where("abs(fraud_probability - want) > 1e-9").isEmpty()

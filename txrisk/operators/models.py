@@ -58,13 +58,30 @@ def pipeline(name: str, inputs=MODEL_INPUTS, weight_col: str = "weight", seed: i
         classifier(name, weight_col, seed)])
 
 
+def input_vectors(rows: DataFrame, keep, inputs=MODEL_INPUTS) -> DataFrame:
+    """The columns ``keep`` and the inputs as one vector (``raw``), for rows whose inputs are all valid.
+
+    :func:`fit` and :func:`score` take such rows too. Learners pass over their
+    rows many times, so assembling the vectors once saves most of the reading.
+    """
+    return VectorAssembler(inputCols=list(inputs), outputCol="raw", handleInvalid="skip").transform(rows).select(*keep, "raw")
+
+
 def fit(train: DataFrame, name: str, seed: int = 42) -> PipelineModel:
-    return pipeline(name, seed=seed).fit(train)
+    """Fit ``name`` to rows that hold the inputs, or their vectors."""
+    whole = pipeline(name, seed=seed)
+    if "raw" not in train.columns:
+        return whole.fit(train)
+    assembler, *stages = whole.getStages()
+    return PipelineModel(stages=[assembler, *Pipeline(stages=stages).fit(train).stages])
 
 
 def score(model: PipelineModel, rows: DataFrame, keep=("transaction_id", "label")) -> DataFrame:
-    """fraud_probability = P(label 1); prediction = 1.0 only when it exceeds 0.5."""
-    out = model.transform(rows)
+    """fraud_probability = P(label 1); prediction = 1.0 only when it exceeds 0.5.
+
+    ``rows`` hold the inputs, or their vectors.
+    """
+    out = (PipelineModel(stages=model.stages[1:]) if "raw" in rows.columns else model).transform(rows)
     p = vector_to_array(F.col("probability"))[1]
     return out.select(*keep, p.alias("fraud_probability")).withColumn(
         "prediction", F.when(F.col("fraud_probability") > 0.5, 1.0).otherwise(0.0))

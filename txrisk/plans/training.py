@@ -94,12 +94,23 @@ def prepared_inputs(spark: SparkSession, data_dir: str, folder: str | None = Non
     return spark.read.parquet(f"{path}/rows").join(weights, ["label", "split"], "left").select(*columns, "weight")
 
 
+def prepared_vectors(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """The written model input table with the inputs as one vector, which fitting and scoring read."""
+    folder = folder or models_folder(spark, data_dir)
+
+    def write(path: str) -> None:
+        rows = prepared_inputs(spark, data_dir, folder)
+        ml.input_vectors(rows, ["transaction_id", "label", "split", "weight"]).write.parquet(f"{path}/rows")
+
+    return spark.read.parquet(f"{published(spark, f'{folder}/input_vectors', write)}/rows")
+
+
 def saved_model_path(spark: SparkSession, data_dir: str, name: str, folder: str | None = None) -> str:
     """Where ``name``, fitted once on the weighted training split, is saved."""
     folder = folder or models_folder(spark, data_dir)
 
     def write(path: str) -> None:
-        train = prepared_inputs(spark, data_dir, folder).filter(F.col("split") == "train")
+        train = prepared_vectors(spark, data_dir, folder).filter(F.col("split") == "train")
         ml.save(ml.fit(train, name, SEED), path)
 
     return published(spark, f"{folder}/{name}", write)
@@ -111,7 +122,7 @@ def trained_model(spark: SparkSession, data_dir: str, name: str, folder: str | N
 
 def _test_scores(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     model = trained_model(spark, data_dir, name)
-    test = prepared_inputs(spark, data_dir).filter(F.col("split") == "test")
+    test = prepared_vectors(spark, data_dir).filter(F.col("split") == "test")
     return ml.score(model, test)
 
 
@@ -158,10 +169,11 @@ def _comparison(spark: SparkSession, data_dir: str, folder: str) -> str:
 
 def _compare(spark: SparkSession, data_dir: str, folder: str, output: str) -> None:
     """Fit and compare the models; write test_scores, threshold and summary below ``output``."""
-    prepared_inputs(spark, data_dir, folder)
-    # The three fits are independent Spark jobs: submit them together.
+    prepared_vectors(spark, data_dir, folder)
+    # The forest keeps about as much in memory as the other two together, so those are fitted after it, at the same time.
+    saved_model_path(spark, data_dir, "random_forest", folder)
     with ThreadPoolExecutor(max_workers=len(ml.MODEL_NAMES)) as pool:
-        list(pool.map(lambda name: trained_model(spark, data_dir, name, folder), ml.MODEL_NAMES))
+        list(pool.map(lambda name: saved_model_path(spark, data_dir, name, folder), ml.MODEL_NAMES))
     scored = None
     for name in ml.MODEL_NAMES:
         s = _test_scores(spark, data_dir, name).withColumn("model_name", F.lit(name))
@@ -194,7 +206,7 @@ def saved_threshold(spark: SparkSession, data_dir: str) -> float:
 def score_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every model-input row scored by the best saved model."""
     model = trained_model(spark, data_dir, best_model_name(spark, data_dir))
-    return ml.score(model, prepared_inputs(spark, data_dir))
+    return ml.score(model, prepared_vectors(spark, data_dir))
 
 
 def linear_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
