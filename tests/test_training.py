@@ -89,3 +89,16 @@ def test_models_take_assembled_inputs_as_they_take_columns(spark):
     for model, scored in ((by_column, vectors), (by_vector, rows), (by_vector, vectors)):
         both = ml.score(model, scored).join(want, "transaction_id")
         assert both.count() == rows.count() and both.where("abs(fraud_probability - want) > 1e-9").isEmpty()
+
+
+@pytest.mark.parametrize("feature", ["amount", "v14", "risk_time_interaction"])
+def test_varied_inputs_score_like_rows_with_the_value_replaced(spark, feature):
+    model = tr.trained_model(spark, sf_dir(DATA), "random_forest")
+    rows = tr.prepared_inputs(spark, sf_dir(DATA))
+    values = spark.createDataFrame([(1, 0.5), (2, 90.0)], "grid_index int, value double")
+    found = ml.score(model, ml.varied_vectors(rows, feature, values), keep=("grid_index",))
+    found = {r.grid_index: (r.n, r.p) for r in found.groupBy("grid_index").agg(
+        F.count("*").alias("n"), F.avg("fraud_probability").alias("p")).collect()}
+    for at, value in ((1, 0.5), (2, 90.0)):
+        want = ml.score(model, rows.withColumn(feature, F.lit(value))).agg(F.count("*"), F.avg("fraud_probability")).first()
+        assert found[at] == (want[0], pytest.approx(want[1], abs=1e-12))

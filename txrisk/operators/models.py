@@ -67,6 +67,21 @@ def input_vectors(rows: DataFrame, keep, inputs=MODEL_INPUTS) -> DataFrame:
     return VectorAssembler(inputCols=list(inputs), outputCol="raw", handleInvalid="skip").transform(rows).select(*keep, "raw")
 
 
+def varied_vectors(rows: DataFrame, feature: str, values: DataFrame, inputs=MODEL_INPUTS) -> DataFrame:
+    """Input vectors of every row with ``feature`` set to each ``value`` of the short table ``values``, whose columns stay.
+
+    The other inputs are assembled once per row, not once per value.
+    """
+    at = list(inputs).index(feature)
+    parts = ["value"]
+    for name, columns, place in (("_before", inputs[:at], 0), ("_after", inputs[at + 1:], 2)):
+        if columns:
+            rows = VectorAssembler(inputCols=list(columns), outputCol=name, handleInvalid="skip").transform(rows)
+            parts.insert(place, name)
+    varied = rows.select(*[p for p in parts if p != "value"]).crossJoin(F.broadcast(values))
+    return input_vectors(varied, values.columns, parts)
+
+
 def fit(train: DataFrame, name: str, seed: int = 42) -> PipelineModel:
     """Fit ``name`` to rows that hold the inputs, or their vectors."""
     whole = pipeline(name, seed=seed)

@@ -229,8 +229,7 @@ def partial_dependence(spark: SparkSession, data_dir: str, feature: str = "amoun
         F.struct(F.lit(i).alias("grid_index"), F.col(f"p{i}").alias("value")) for i in range(1, 20)])).alias("g")
     ).select("g.*")
     # 19 grid points: each row is scored once per point.
-    varied = rows.crossJoin(F.broadcast(grid)).withColumn(feature, F.col("value"))
-    scored = ml.score(model, varied, keep=("grid_index", "value"))
+    scored = ml.score(model, ml.varied_vectors(rows, feature, grid), keep=("grid_index", "value"))
     return scored.groupBy("grid_index", "value").agg(F.avg("fraud_probability").alias("mean_probability")).select(
         F.col("grid_index").cast("int"), "value", "mean_probability")
 
