@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from txrisk.operators import models as ml
 from txrisk.operators import monitoring as mon
 from txrisk.plans.behaviour import drift_psi_kl
-from txrisk.plans.training import best_model_name, model_training_job, prepared_inputs, saved_model_path, saved_threshold
+from txrisk.plans.training import best_model_name, model_training_job, prepared_vectors, saved_model_path, saved_threshold
 from txrisk.plans.versions import model_versions, use_version, version_in_use, versions_folder
 from txrisk.session import job_folder
 from txrisk.sources.tables import materialize, read_scored_transactions
@@ -69,7 +69,7 @@ def scheduled_scoring_job(spark: SparkSession, data_dir: str, versions: str | No
         model_training_job(spark, data_dir, versions)
     version = version_in_use(spark, versions)
     table = f"{scores}/version={version.version}"
-    rows = prepared_inputs(spark, data_dir)
+    rows = prepared_vectors(spark, data_dir)
     wanted = rows.select("transaction_id")
     if path_exists(spark, table):
         rows = rows.join(spark.read.parquet(table).select("transaction_id"), "transaction_id", "left_anti")
