@@ -1,3 +1,4 @@
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -5,6 +6,7 @@ from tests.compare import assert_same, same_rows
 from tests.conftest import sf_dir
 from txrisk.operators import evaluation as ev
 from txrisk.operators import models as ml
+from txrisk.operators.dependence import Trees, tree_sums, varied_scores
 from txrisk.plans import training as tr
 
 DATA = "sf0.01"
@@ -102,3 +104,28 @@ def test_varied_inputs_score_like_rows_with_the_value_replaced(spark, feature):
     for at, value in ((1, 0.5), (2, 90.0)):
         want = ml.score(model, rows.withColumn(feature, F.lit(value))).agg(F.count("*"), F.avg("fraud_probability")).first()
         assert found[at] == (want[0], pytest.approx(want[1], abs=1e-12))
+
+
+@pytest.mark.parametrize("name", ml.MODEL_NAMES)
+@pytest.mark.parametrize("feature", ["amount", "v14"])
+def test_scores_with_one_input_varied_equal_those_of_changed_rows(spark, name, feature):
+    path = tr.saved_model_path(spark, sf_dir(DATA), name)
+    rows = tr.prepared_inputs(spark, sf_dir(DATA))
+    points = [(1, 90.0), (2, -2.5), (3, 0.5), (4, 0.5), (5, 700.0)]
+    values = spark.createDataFrame(points, "point int, value double")
+    found = varied_scores(path, rows, feature, values).groupBy("point", "value").agg(
+        F.count("*").alias("n"), F.avg("fraud_probability").alias("p"), F.sum(F.col("fraud_probability") ** 2).alias("squares"))
+    found = {(r.point, r.value): (r.n, r.p, r.squares) for r in found.collect()}
+    assert set(found) == set(points)
+    for point, value in points:
+        want = ml.score(ml.load(path), rows.withColumn(feature, F.lit(value))).agg(
+            F.count("*"), F.avg("fraud_probability"), F.sum(F.col("fraud_probability") ** 2)).first()
+        assert found[point, value] == (want[0], pytest.approx(want[1], abs=1e-12), pytest.approx(want[2], rel=1e-9))
+
+
+def test_each_tree_is_walked_once_for_all_values():
+    """A row goes on alone until a split on the varied input parts the values, however many there are."""
+    trees = Trees(roots=np.array([0]), feature=np.array([0, 1, -1, -1, -1]), threshold=np.array([1.0, 5.0, np.nan, np.nan, np.nan]),
+                  left=np.array([1, 2, 2, 3, 4]), right=np.array([4, 3, 2, 3, 4]), value=np.array([0, 0, 0.25, 0.5, 1.0]))
+    sums = tree_sums(trees, np.array([[1.0, 0.0], [2.0, 0.0]]), 1, np.array([4.0, 5.0, 5.5]))
+    assert sums.tolist() == [[0.25, 0.25, 0.5], [1.0, 1.0, 1.0]]

@@ -21,6 +21,7 @@ from txrisk.functions.hashing import uniform01
 from txrisk.operators import evaluation as ev
 from txrisk.operators import models as ml
 from txrisk.operators import sampling as smp
+from txrisk.operators.dependence import varied_scores
 from txrisk.operators.features import MODEL_INPUTS
 from txrisk.operators.quantiles import exact_quantiles
 from txrisk.plans.features import training_feature_table
@@ -221,15 +222,13 @@ def partial_dependence(spark: SparkSession, data_dir: str, feature: str = "amoun
     """Mean fraud probability with ``feature`` set to each of its 5th..95th
     percentiles (19 points) for every row, under a saved model."""
     name = model_name or best_model_name(spark, data_dir)
-    model = trained_model(spark, data_dir, name)
     rows = prepared_inputs(spark, data_dir)
     probs = [i / 20 for i in range(1, 20)]
     q = exact_quantiles(rows, [], feature, probs, [f"p{i}" for i in range(1, 20)])
     grid = q.select(F.explode(F.array(*[
         F.struct(F.lit(i).alias("grid_index"), F.col(f"p{i}").alias("value")) for i in range(1, 20)])).alias("g")
     ).select("g.*")
-    # 19 grid points: each row is scored once per point.
-    scored = ml.score(model, ml.varied_vectors(rows, feature, grid), keep=("grid_index", "value"))
+    scored = varied_scores(saved_model_path(spark, data_dir, name), rows, feature, grid)
     return scored.groupBy("grid_index", "value").agg(F.avg("fraud_probability").alias("mean_probability")).select(
         F.col("grid_index").cast("int"), "value", "mean_probability")
 
